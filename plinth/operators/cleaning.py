@@ -33,24 +33,25 @@ def normalize_events(events: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def _row_fingerprint(df: DataFrame, exclude: Sequence[str]) -> Column:
-    """Hash of the remaining columns: a deterministic last tie-break, so a
-    re-run or a retried task keeps the same copy."""
-    parts = []
+def _remaining_order(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
+    """The other columns in schema order, ascending with nulls first (maps as
+    their entry lists): a canonical last tie-break, so a re-run or a retried
+    task keeps the same copy."""
+    cols = []
     for field in df.schema.fields:
         if field.name in exclude:
             continue
+        c = F.col(field.name)
         if isinstance(field.dataType, T.MapType):
-            parts.append(F.map_entries(F.col(field.name)))
-        else:
-            parts.append(F.col(field.name))
-    return F.xxhash64(*parts) if parts else F.lit(0)
+            c = F.map_entries(c)
+        cols.append(c.asc_nulls_first())
+    return cols
 
 
 def dedup_earliest(events: DataFrame, keys: Sequence[str] = EVENT_IDENTITY,
                    order: Sequence[str] = ("st",), within: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per key: the lowest ``order`` value, ties broken by a
-    fingerprint of the other columns.
+    """Keep one row per key: the lowest ``order`` value, ties broken by the
+    other columns in schema order.
 
     ``row_number() == 1`` plans as a partial ``WindowGroupLimit`` before the
     shuffle, so a group with many re-deliveries is cut to one row per map task
@@ -58,8 +59,8 @@ def dedup_earliest(events: DataFrame, keys: Sequence[str] = EVENT_IDENTITY,
     partition keys, e.g. ``log_hour`` to clean each hour on its own.
     """
     part = list(within) + list(keys)
-    tie = _row_fingerprint(events, exclude=part + list(order))
-    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_last() for c in order], tie)
+    tie = _remaining_order(events, exclude=part + list(order) + ["event_type"])
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_last() for c in order], *tie)
     return (events.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
@@ -70,7 +71,12 @@ def events_of_type(events: DataFrame, kind: str, column: str = "type") -> DataFr
 
 
 def clean_events(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Completeness filter, normalization, then removal of re-delivered copies."""
+    """Completeness filter, normalization, then removal of re-delivered copies.
+
+    Among copies with the same lowest ``st`` the one filed first (lowest
+    ``log_hour``) is kept, when the hour is known.
+    """
+    order = ["st"] + (["log_hour"] if "log_hour" in raw.columns and "log_hour" not in within else [])
     return (raw.transform(drop_incomplete)
             .transform(normalize_events)
-            .transform(lambda df: dedup_earliest(df, within=within)))
+            .transform(lambda df: dedup_earliest(df, order=order, within=within)))

@@ -123,3 +123,83 @@ def country_set_job(spark: SparkSession, root: str) -> DataFrame:
 def dominant_country_by_app_job(spark: SparkSession, root: str) -> DataFrame:
     raw = read_event_table(spark, root, columns=["crystal_id", "device_id", "geo_id", "st", "time", "type"])
     return dominant_country_by_app(clean_events(raw))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+
+_CLEAN_CTE = """
+clean AS (
+  SELECT *, coalesce(geo_id, -321) AS geo
+  FROM ad_events
+  WHERE crystal_id IS NOT NULL AND device_id IS NOT NULL AND st IS NOT NULL
+    AND time IS NOT NULL AND type IS NOT NULL {type_filter}
+  QUALIFY row_number() OVER (
+    PARTITION BY {within} crystal_id, device_id, time, type, coalesce(geo_id, -321)
+    ORDER BY st, {order}) = 1
+)"""
+
+_REPORT_TAIL = """,
+payload AS (
+  SELECT {within} crystal_id, geo - geo % 1000000 AS country_geo_id,
+         try_cast(props['requests'] AS JSON) AS r
+  FROM clean
+), placements AS (
+  SELECT {within} crystal_id, country_geo_id,
+         unnest(map_entries(CAST(r AS MAP(VARCHAR, JSON)))) AS e
+  FROM payload
+  WHERE r IS NOT NULL AND json_type(r) = 'OBJECT'
+    AND list_bool_and(list_transform(map_values(CAST(r AS MAP(VARCHAR, JSON))),
+                                     lambda v: coalesce(json_type(v) = 'OBJECT', false))) IS NOT false
+)
+SELECT {within} crystal_id, country_geo_id, e.key AS placement,
+       CAST(sum(coalesce(list_sum(list_transform(
+           map_values(CAST(e.value AS MAP(VARCHAR, JSON))),
+           lambda v: CASE WHEN json_type(v) = 'ARRAY' THEN json_array_length(v)
+                          {numeric} ELSE 0 END)), 0)) AS BIGINT) AS request_count,
+       CAST(0 AS BIGINT) AS result_count
+FROM placements GROUP BY ALL
+"""
+_NUMERIC = "WHEN json_type(v) IN ('BIGINT', 'UBIGINT') THEN CAST(v AS BIGINT)"
+
+_ALL_TIES = ("log_hour, cat NULLS FIRST, version NULLS FIRST, nt NULLS FIRST, "
+             "app_version NULLS FIRST, sdk_version NULLS FIRST, map_entries(props) NULLS FIRST")
+_PROPS_TIES = "log_hour, map_entries(props) NULLS FIRST"
+_HOUR_TIES = "map_entries(props) NULLS FIRST"
+
+CLEAN_AD_EVENTS_SQL = "WITH " + _CLEAN_CTE.format(type_filter="", within="", order=_ALL_TIES) + """
+SELECT log_hour, crystal_id, device_id, geo AS geo_id, cat, version, nt, st * 1000 AS st,
+       time, type, type AS event_type, app_version, sdk_version, props
+FROM clean
+"""
+
+AD_REQUEST_REPORT_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_PROPS_TIES)
+                         + _REPORT_TAIL.format(within="", numeric=""))
+
+AD_REQUEST_REPORT_NUMERIC_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_PROPS_TIES)
+                                 + _REPORT_TAIL.format(within="", numeric=_NUMERIC))
+
+HOURLY_AD_REPORTS_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="log_hour,", order=_HOUR_TIES)
+                         + _REPORT_TAIL.format(within="log_hour,", numeric=""))
+
+MERGE_HOURLY_REPORTS_SQL = """
+SELECT crystal_id, country_geo_id, placement,
+       CAST(sum(request_count) AS BIGINT) AS request_count,
+       CAST(sum(result_count) AS BIGINT) AS result_count
+FROM (""" + HOURLY_AD_REPORTS_SQL + """) hourly
+GROUP BY ALL
+"""
+
+COUNTRY_SET_SQL = """
+SELECT DISTINCT geo_id - geo_id % 1000000 AS country_geo_id
+FROM ad_events WHERE geo_id IS NOT NULL
+"""
+
+DOMINANT_COUNTRY_BY_APP_SQL = "WITH " + _CLEAN_CTE.format(type_filter="", within="", order=_ALL_TIES) + """,
+per_country AS (
+  SELECT crystal_id, geo - geo % 1000000 AS country_geo_id, count(*) AS n
+  FROM clean GROUP BY ALL
+)
+SELECT crystal_id, arg_min(country_geo_id, (-n, country_geo_id)) AS country_geo_id,
+       100.0 * max(n) / sum(n) AS percent, CAST(sum(n) AS BIGINT) AS events
+FROM per_country GROUP BY crystal_id
+"""

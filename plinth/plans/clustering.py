@@ -291,3 +291,73 @@ def median_best_score_by_language_job(spark, root):
 
 def unanswered_questions_job(spark, root):
     return unanswered_questions(_postings(spark, root))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+
+_LANG_VALUES = """
+langs(tags, lang_idx) AS (VALUES ('JavaScript', 0), ('Java', 1), ('PHP', 2), ('Python', 3),
+  ('C#', 4), ('C++', 5), ('Ruby', 6), ('CSS', 7), ('Objective-C', 8), ('Perl', 9),
+  ('Scala', 10), ('Haskell', 11), ('MATLAB', 12), ('Clojure', 13), ('Groovy', 14))"""
+
+_QA_CTES = """
+q AS (SELECT DISTINCT id AS question_id, tags FROM postings WHERE posting_type = 1),
+a AS (SELECT DISTINCT id AS answer_id, parent_id AS question_id, score
+      FROM postings WHERE posting_type = 2 AND parent_id IS NOT NULL),
+best AS (
+  SELECT q.question_id, q.tags, CAST(greatest(max(a.score), 0) AS INTEGER) AS best_score
+  FROM q JOIN a USING (question_id) GROUP BY q.question_id, q.tags
+),""" + _LANG_VALUES + """,
+points AS (
+  SELECT question_id, CAST(lang_idx * 50000 AS INTEGER) AS x, best_score AS y
+  FROM best JOIN langs USING (tags)
+)"""
+
+_FIXED_CENTRES = """
+centres AS (
+  SELECT CAST(c AS INTEGER) AS cluster, (c // 3) * 50000 AS cx,
+         CASE c % 3 WHEN 0 THEN 0 WHEN 1 THEN 10 ELSE 100 END AS cy
+  FROM range(45) t(c)
+),
+assigned AS (
+  SELECT question_id, x, y,
+         arg_min(cluster, ((CAST(x AS DOUBLE) - cx) ** 2 + (CAST(y AS DOUBLE) - cy) ** 2, cluster)) AS cluster
+  FROM points, centres GROUP BY question_id, x, y
+)"""
+
+QUESTION_ANSWERS_SQL = "WITH" + _QA_CTES + """
+SELECT q.question_id, q.tags, list_sort(list(DISTINCT a.answer_id)) AS answer_ids,
+       CAST(count(DISTINCT a.answer_id) AS BIGINT) AS answer_count
+FROM q JOIN a USING (question_id) GROUP BY q.question_id, q.tags
+"""
+
+BEST_ANSWER_SCORE_SQL = "WITH" + _QA_CTES + "\nSELECT question_id, tags, best_score FROM best\n"
+
+SCORE_VECTORS_SQL = "WITH" + _QA_CTES + "\nSELECT question_id, x, y FROM points\n"
+
+ASSIGN_CLUSTERS_SQL = "WITH" + _QA_CTES + "," + _FIXED_CENTRES + """
+SELECT question_id, cluster FROM assigned
+"""
+
+KMEANS_STEP_SQL = "WITH" + _QA_CTES + "," + _FIXED_CENTRES + """,
+moved AS (
+  SELECT cluster, CAST(trunc(sum(x) / count(*)) AS BIGINT) AS x,
+         CAST(trunc(sum(y) / count(*)) AS BIGINT) AS y
+  FROM assigned GROUP BY cluster
+)
+SELECT c.cluster, coalesce(m.x, c.cx) AS x, coalesce(m.y, c.cy) AS y
+FROM centres c LEFT JOIN moved m USING (cluster)
+"""
+
+MEDIAN_BEST_SCORE_BY_LANGUAGE_SQL = "WITH" + _QA_CTES + """
+SELECT l.tags AS language, CAST(count(*) AS BIGINT) AS questions,
+       CAST(trunc(quantile_cont(p.y, 0.5)) AS BIGINT) AS median_score
+FROM points p JOIN langs l ON p.x = l.lang_idx * 50000
+GROUP BY l.tags
+"""
+
+UNANSWERED_QUESTIONS_SQL = """
+SELECT DISTINCT id AS question_id FROM postings WHERE posting_type = 1
+EXCEPT
+SELECT parent_id FROM postings WHERE posting_type = 2
+"""

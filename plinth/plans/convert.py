@@ -57,3 +57,24 @@ def backfill_hours(spark: SparkSession, src: str, dst: str, start: datetime | st
     out = converted(read_hour_range(spark, src, start, end))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*HOUR_PARTITIONS).parquet(dst))
+
+
+# ---- reference SQL (DuckDB dialect, over the stored event table) -------------------
+
+_CONVERTED_SELECT = """
+crystal_id, device_id, geo_id, geo_id - geo_id % 1000000 AS country_geo_id, cat, version, nt,
+st, time, type, app_version, sdk_version, idfa, creative_id, total_file_size, audience_tags, props"""
+
+CONVERT_HOUR_SQL = "SELECT" + _CONVERTED_SELECT + """
+FROM ad_events
+WHERE timezone('UTC', log_hour) = TIMESTAMP '2027-03-05 13:00:00'
+"""
+
+BACKFILL_HOURS_SQL = "SELECT" + _CONVERTED_SELECT + """,
+  strftime(timezone('UTC', log_hour), '%Y') AS year,
+  strftime(timezone('UTC', log_hour), '%m') AS month,
+  strftime(timezone('UTC', log_hour), '%d') AS day,
+  strftime(timezone('UTC', log_hour), '%H') AS hour
+FROM ad_events
+WHERE timezone('UTC', log_hour) BETWEEN TIMESTAMP '2027-03-01 00:00:00' AND TIMESTAMP '2027-03-16 00:00:00'
+"""

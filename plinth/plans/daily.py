@@ -59,3 +59,24 @@ def shifted_day_totals_job(spark, root):
 
 def marker_day_totals_job(spark, root):
     return marker_day_totals(read_table(spark, root, "hourly_counts"))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw hourly table) ---------------------
+
+SHIFTED_DAY_TOTALS_SQL = r"""
+SELECT series,
+       CAST(strptime(regexp_replace(day, '["\s]', '', 'g'), '%Y-%m-%d') AS DATE)
+         + CASE WHEN hour >= 22 THEN 1 ELSE 0 END AS day,
+       CAST(coalesce(sum(count), 0) AS BIGINT) AS count
+FROM hourly_counts GROUP BY ALL
+"""
+
+MARKER_DAY_TOTALS_SQL = """
+SELECT series, CAST(21 + markers AS INTEGER) AS day, CAST(coalesce(sum(count), 0) AS BIGINT) AS count
+FROM (
+  SELECT series, count,
+         sum(CASE WHEN hour = 22 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY series ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS markers
+  FROM hourly_counts
+) GROUP BY ALL
+"""

@@ -107,3 +107,51 @@ def devices_in_either_export_job(spark, root):
 
 def devices_in_both_exports_job(spark, root):
     return devices_in_both(_rows(spark, root))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw export table) ---------------------
+
+_ROWS = r"""
+rows AS (
+  SELECT platform, kind,
+         lower(regexp_replace(regexp_replace(idfa, '^\s+|\s+$', '', 'g'), '^"(.*)"$', '\1')) AS idfa,
+         CASE WHEN regexp_full_match(regexp_replace(_col1, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+              THEN try_cast(regexp_replace(_col1, '^\s+|\s+$', '', 'g') AS BIGINT) END AS count
+  FROM device_counts
+),
+opens AS (SELECT * FROM rows WHERE kind = 'app_open'),
+requests AS (SELECT * FROM rows WHERE kind = 'ad_request'),
+heavy AS (SELECT * FROM opens WHERE count > 20)"""
+
+HEAVY_DEVICES_SQL = "WITH" + _ROWS + "\nSELECT platform, idfa, count FROM heavy\n"
+
+REQUESTERS_WITHOUT_OPENS_SQL = "WITH" + _ROWS + """
+SELECT platform, idfa, count FROM requests r
+WHERE NOT EXISTS (SELECT 1 FROM opens o WHERE o.platform = r.platform AND o.idfa = r.idfa)
+"""
+
+DEVICE_LOOKUP_SQL = "WITH" + _ROWS + """
+SELECT platform, kind, idfa, count FROM rows
+WHERE idfa IN ('00000000-0000-0000-0000-000000000000')
+"""
+
+DEVICES_IN_EITHER_EXPORT_SQL = "WITH" + _ROWS + """
+SELECT DISTINCT platform, idfa FROM rows WHERE kind IN ('app_open', 'ad_request')
+"""
+
+DEVICES_IN_BOTH_EXPORTS_SQL = "WITH" + _ROWS + """
+SELECT platform, idfa FROM opens INTERSECT SELECT platform, idfa FROM requests
+"""
+
+DEVICE_AUDIT_SQL = "WITH" + _ROWS + """,
+platforms AS (SELECT DISTINCT platform FROM rows WHERE kind IN ('app_open', 'ad_request'))
+SELECT p.platform,
+  (SELECT count(*) FROM opens o WHERE o.platform = p.platform) AS opens,
+  (SELECT count(*) FROM requests r WHERE r.platform = p.platform) AS requests,
+  (SELECT count(*) FROM requests r WHERE r.platform = p.platform AND NOT EXISTS
+      (SELECT 1 FROM opens o WHERE o.platform = r.platform AND o.idfa = r.idfa)) AS requesters_without_opens,
+  (SELECT count(*) FROM heavy h WHERE h.platform = p.platform) AS heavy_openers,
+  (SELECT count(*) FROM heavy h WHERE h.platform = p.platform AND NOT EXISTS
+      (SELECT 1 FROM requests r WHERE r.platform = h.platform AND r.idfa = h.idfa)) AS heavy_without_requests
+FROM platforms p
+"""

@@ -201,3 +201,57 @@ def symbol_code_lengths_job(spark, root):
 
 def corpus_coded_size_job(spark, root):
     return corpus_coded_size(read_table(spark, root, "posts"))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+
+_SIGNATURES = """
+words AS (SELECT DISTINCT word FROM vocab),
+sigs AS (
+  SELECT word, array_to_string(list_sort(string_split(lower(word), '')), '') AS signature,
+         CAST(length(word) AS INTEGER) AS length
+  FROM words
+)"""
+
+LETTER_SIGNATURES_SQL = "WITH" + _SIGNATURES + "\nSELECT word, signature, length FROM sigs\n"
+
+ANAGRAM_CLASSES_SQL = "WITH" + _SIGNATURES + """
+SELECT signature, list_sort(list(word)) AS words, CAST(count(*) AS BIGINT) AS n
+FROM sigs GROUP BY signature
+"""
+
+ANAGRAM_LOOKUP_SQL = "WITH" + _SIGNATURES + """,
+probes AS (
+  SELECT DISTINCT probe FROM (SELECT unnest(string_split(text, ' ')) AS probe FROM posts)
+  WHERE probe <> ''
+)
+SELECT p.probe, s.word FROM probes p
+JOIN sigs s ON s.signature = array_to_string(list_sort(string_split(lower(p.probe), '')), '')
+"""
+
+SYMBOL_FREQUENCIES_SQL = """
+SELECT symbol, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(string_split(text, '')) AS symbol FROM posts WHERE text <> '')
+GROUP BY symbol ORDER BY n, symbol
+"""
+
+SPELLABLE_WORDS_SQL = r"""
+WITH phrases AS (
+  SELECT DISTINCT name AS phrase FROM staff
+), pchars AS (
+  SELECT phrase, c, count(*) AS n FROM (
+    SELECT phrase, unnest(string_split(lower(phrase), '')) AS c FROM phrases)
+  WHERE NOT regexp_matches(c, '^\s$') GROUP BY ALL
+), words AS (
+  SELECT DISTINCT word FROM vocab WHERE trim(word) <> ''
+), wchars AS (
+  SELECT word, c, count(*) AS n FROM (
+    SELECT word, unnest(string_split(lower(word), '')) AS c FROM words) GROUP BY ALL
+), wsize AS (
+  SELECT word, count(*) AS k FROM wchars GROUP BY word
+)
+SELECT p.phrase, w.word
+FROM wchars w JOIN pchars p ON p.c = w.c AND p.n >= w.n
+GROUP BY p.phrase, w.word
+HAVING count(*) = (SELECT k FROM wsize s WHERE s.word = w.word)
+"""

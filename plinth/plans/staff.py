@@ -76,3 +76,54 @@ def known_change_ids_job(spark, root):
 
 def team_age_quantifiers_job(spark, root):
     return team_age_quantifiers(_staff(spark, root))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+
+MATCH_AND_APPEND_SQL = """
+SELECT s.id, s.name, s.age, s.team, s.seniority
+FROM staff s JOIN staff_changes c ON s.id = c.id AND s.name = c.name
+UNION ALL
+SELECT id, name, age, team, seniority FROM staff_changes
+"""
+
+UNION_ALL_STAFF_SQL = """
+SELECT id, name, age, team, seniority FROM staff
+UNION ALL
+SELECT id, name, age, team, seniority FROM staff_changes
+"""
+
+MEAN_AGE_BY_TEAM_SQL = "SELECT team, avg(age) AS mean_age FROM staff GROUP BY team"
+
+ROUNDED_MEAN_AGE_SQL = """
+SELECT team, seniority, round(avg(age), 0) AS mean_age FROM staff
+GROUP BY team, seniority ORDER BY team NULLS FIRST, seniority NULLS FIRST
+"""
+
+COGROUP_NAMES_SQL = """
+WITH ids AS (SELECT id FROM staff UNION SELECT id FROM staff_changes)
+SELECT i.id,
+  coalesce((SELECT list_sort(list(name)) FROM staff s WHERE s.id = i.id), []) AS staff_names,
+  coalesce((SELECT list_sort(list(name)) FROM staff_changes c WHERE c.id = i.id), []) AS change_names
+FROM ids i
+"""
+
+NAMES_BY_TEAM_SQL = "SELECT team, list_sort(list(name)) AS names FROM staff GROUP BY team"
+
+STAFF_ID_UNION_SQL = "SELECT id FROM staff UNION SELECT id FROM staff_changes"
+
+STAFF_ID_INTERSECT_SQL = "SELECT id FROM staff INTERSECT SELECT id FROM staff_changes"
+
+STAFF_ID_DIFFERENCE_SQL = "SELECT id FROM staff EXCEPT SELECT id FROM staff_changes"
+
+KNOWN_CHANGE_IDS_SQL = """
+SELECT id, name, age, team, seniority FROM staff_changes c
+WHERE EXISTS (SELECT 1 FROM staff s WHERE s.id = c.id)
+"""
+
+TEAM_AGE_QUANTIFIERS_SQL = """
+SELECT team,
+       coalesce(bool_and(age BETWEEN 16 AND 100), true) AS all_plausible,
+       coalesce(bool_or(age > 65), false) AS any_over_65
+FROM staff GROUP BY team
+"""

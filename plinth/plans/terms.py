@@ -127,3 +127,59 @@ def rank_from_index_job(spark, root):
 
 def language_popularity_job(spark, root):
     return language_popularity(_pages(spark, root), read_table(spark, root, "postings"))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+
+_PAGES_CTE = """
+pages AS (
+  SELECT line_no,
+         substring(line, 14, instr(line, '</title><text>') - 14) AS title,
+         substring(line, instr(line, '</title><text>') + 14,
+                   length(line) - 14 - (instr(line, '</title><text>') + 14) + 1) AS text
+  FROM wiki_dump
+  WHERE starts_with(line, '<page><title>') AND ends_with(line, '</text></page>')
+    AND contains(line, '</title><text>')
+)"""
+
+_TERMS = """
+terms(language, list_pos) AS (VALUES ('JavaScript', 0), ('Java', 1), ('PHP', 2), ('Python', 3),
+  ('C#', 4), ('C++', 5), ('Ruby', 6), ('CSS', 7), ('Objective-C', 8), ('Perl', 9),
+  ('Scala', 10), ('Haskell', 11), ('MATLAB', 12), ('Clojure', 13), ('Groovy', 14))"""
+
+_MENTIONS = """
+mentions AS (
+  SELECT t.language, p.line_no FROM pages p, terms t
+  WHERE list_contains(string_split(p.text, ' '), t.language)
+),
+counts AS (SELECT language, count(*) AS doc_count FROM mentions GROUP BY language)"""
+
+PARSE_WIKI_DUMP_SQL = "WITH" + _PAGES_CTE + "\nSELECT line_no, title, text FROM pages\n"
+
+RANK_LANGUAGES_SQL = "WITH" + _PAGES_CTE + "," + _TERMS + "," + _MENTIONS + """
+SELECT t.language, CAST(coalesce(c.doc_count, 0) AS BIGINT) AS doc_count,
+       CAST(row_number() OVER (ORDER BY coalesce(c.doc_count, 0) DESC, t.list_pos) AS INTEGER) AS rank
+FROM terms t LEFT JOIN counts c USING (language)
+"""
+
+RANK_MENTIONED_LANGUAGES_SQL = "WITH" + _PAGES_CTE + "," + _TERMS + "," + _MENTIONS + """
+SELECT language, CAST(doc_count AS BIGINT) AS doc_count,
+       CAST(row_number() OVER (ORDER BY doc_count DESC, language) AS INTEGER) AS rank
+FROM counts
+"""
+
+LANGUAGE_INDEX_SQL = "WITH" + _PAGES_CTE + "," + _TERMS + "," + _MENTIONS + """
+SELECT language, list_sort(list(DISTINCT line_no)) AS line_nos FROM mentions GROUP BY language
+"""
+
+RANK_FROM_INDEX_SQL = RANK_MENTIONED_LANGUAGES_SQL
+
+LANGUAGE_POPULARITY_SQL = "WITH" + _PAGES_CTE + "," + _TERMS + "," + _MENTIONS + """,
+questions AS (
+  SELECT tags AS language, count(DISTINCT id) AS question_count
+  FROM postings WHERE posting_type = 1 GROUP BY tags
+)
+SELECT t.language, CAST(coalesce(c.doc_count, 0) AS BIGINT) AS doc_count,
+       CAST(coalesce(q.question_count, 0) AS BIGINT) AS question_count
+FROM terms t LEFT JOIN counts c USING (language) LEFT JOIN questions q USING (language)
+"""

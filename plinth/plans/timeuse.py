@@ -148,3 +148,52 @@ def mean_primary_needs_by_age_job(spark, root):
 
 def survey_column_classes_job(spark, root):
     return survey_column_classes(read_table(spark, root, "survey"))
+
+
+# ---- reference SQL (DuckDB dialect, over the raw survey table) ---------------------
+
+_PRIMARY = "t01|t03|t11|t1801|t1803"
+_WORK = "t05|t1805"
+_OTHER = "t02|t04|t06|t07|t08|t09|t10|t12|t13|t14|t15|t16|t18"
+
+
+def _class_hours(pattern: str, exclude: str | None) -> str:
+    cond = f"regexp_matches(c, '{pattern}')" + (f" AND NOT regexp_matches(c, '{exclude}')" if exclude else "")
+    return (f"coalesce(list_sum(list_transform(list_value(*COLUMNS(lambda c: {cond})), "
+            f"lambda v: coalesce(v, 0))), 0) / 60.0")
+
+
+TIME_USE_SUMMARY_SQL = f"""
+SELECT CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+       CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+       CASE WHEN teage >= 15 AND teage <= 22 THEN 'young'
+            WHEN teage >= 23 AND teage <= 55 THEN 'active' ELSE 'elder' END AS age,
+       {_class_hours(_PRIMARY, None)} AS primaryNeeds,
+       {_class_hours(_WORK, _PRIMARY)} AS work,
+       {_class_hours(_OTHER, _PRIMARY + '|' + _WORK)} AS other
+FROM survey WHERE telfs <= 4
+"""
+
+_GROUPED = """
+SELECT working, sex, age, {agg}(primaryNeeds){tail} AS primaryNeeds, {agg}(work){tail} AS work,
+       {agg}(other){tail} AS other
+FROM (""" + TIME_USE_SUMMARY_SQL + """) s
+GROUP BY working, sex, age ORDER BY working, sex, age
+"""
+
+TIME_USE_GROUPED_SQL = _GROUPED.format(agg="avg", tail="")
+TIME_USE_GROUPED_ROUNDED_1_SQL = _GROUPED.format(agg="round(avg", tail=", 1)")
+TIME_USE_ROUNDED_SQL = _GROUPED.format(agg="round(avg", tail=", 0)")
+
+MEAN_PRIMARY_NEEDS_BY_AGE_SQL = """
+SELECT age, avg(primaryNeeds) AS primaryNeeds FROM (""" + TIME_USE_SUMMARY_SQL + """) s GROUP BY age
+"""
+
+SURVEY_COLUMN_CLASSES_SQL = f"""
+SELECT column_name AS "column",
+       CASE WHEN regexp_matches(column_name, '{_PRIMARY}') THEN 'primaryNeeds'
+            WHEN regexp_matches(column_name, '{_WORK}') THEN 'work'
+            ELSE 'other' END AS class
+FROM (DESCRIBE survey)
+WHERE regexp_matches(column_name, '{_PRIMARY}|{_WORK}|{_OTHER}')
+"""
