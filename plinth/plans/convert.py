@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plinth.functions.geo import country_geo_id
 from plinth.functions.timeparts import YEAR_FIRST, hour_key, partition_hour_key
-from plinth.schemas import CONVERTED_COLUMNS, HOUR_PARTITION_SCHEMA, HOUR_PARTITIONS
+from plinth.schemas import (AD_EVENT_SCHEMA, CONVERTED_COLUMNS, HOUR_PARTITION_SCHEMA,
+                            HOUR_PARTITIONS)
+from pyspark.sql import types as T
 from plinth.sources.adlogs import read_hourly_json, write_hourly_parquet
 
 
@@ -26,6 +28,21 @@ def converted(events: DataFrame) -> DataFrame:
         *CONVERTED_COLUMNS, *extra)
 
 
+def converted_schema(with_partitions: bool = True) -> T.StructType:
+    """Schema of the converted table; hour partition values stay zero-padded text."""
+    by_name = {f.name: f for f in AD_EVENT_SCHEMA.fields}
+    fields = [by_name.get(c, T.StructField(c, T.LongType(), True)) for c in CONVERTED_COLUMNS]
+    if with_partitions:
+        fields += [T.StructField(p, T.StringType(), True) for p in HOUR_PARTITIONS]
+    return T.StructType(fields)
+
+
+def read_converted(spark: SparkSession, path: str, with_partitions: bool = True) -> DataFrame:
+    """Read a converted table (or one hour folder with ``with_partitions=False``)
+    without letting partition values such as ``month=03`` turn into numbers."""
+    return spark.read.schema(converted_schema(with_partitions)).parquet(path)
+
+
 def convert_hour(spark: SparkSession, src: str, dst: str, hour: datetime | str,
                  shift_hours: int = 0, order=YEAR_FIRST) -> str:
     """Convert one hour; the output goes to the same hour (``shift_hours``
@@ -58,23 +75,3 @@ def backfill_hours(spark: SparkSession, src: str, dst: str, start: datetime | st
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*HOUR_PARTITIONS).parquet(dst))
 
-
-# ---- reference SQL (DuckDB dialect, over the stored event table) -------------------
-
-_CONVERTED_SELECT = """
-crystal_id, device_id, geo_id, geo_id - geo_id % 1000000 AS country_geo_id, cat, version, nt,
-st, time, type, app_version, sdk_version, idfa, creative_id, total_file_size, audience_tags, props"""
-
-CONVERT_HOUR_SQL = "SELECT" + _CONVERTED_SELECT + """
-FROM ad_events
-WHERE timezone('UTC', log_hour) = TIMESTAMP '2027-03-05 13:00:00'
-"""
-
-BACKFILL_HOURS_SQL = "SELECT" + _CONVERTED_SELECT + """,
-  strftime(timezone('UTC', log_hour), '%Y') AS year,
-  strftime(timezone('UTC', log_hour), '%m') AS month,
-  strftime(timezone('UTC', log_hour), '%d') AS day,
-  strftime(timezone('UTC', log_hour), '%H') AS hour
-FROM ad_events
-WHERE timezone('UTC', log_hour) BETWEEN TIMESTAMP '2027-03-01 00:00:00' AND TIMESTAMP '2027-03-16 00:00:00'
-"""
