@@ -33,3 +33,8 @@ def sf_mid() -> str:
 @pytest.fixture
 def tmp_dir(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture
+def sf_small_root() -> str:
+    return os.path.join(data_root(), "sf0.001")
