@@ -16,8 +16,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plinth.operators.ranking import rank_small
-from plinth.operators.relational import dominant_value, group_median
+from plinth.operators.relational import group_median
 from plinth.operators.sampling import sample_per_group, sample_uniform
 from plinth.sources.tables import read_table
 
@@ -117,25 +116,40 @@ def fixed_centres(k: int = KMEANS_KERNELS, langs: int = len(LANGUAGES),
 
 def nearest_centre(centres: Sequence[tuple[int, int]], x: str = "x", y: str = "y") -> Column:
     """Index of the centre with the least squared distance, ties to the lowest
-    index.  Distances are computed in double, exact for coordinates below
-    2**26, and compared as (distance, index) structs."""
-    px, py = F.col(x).cast("double"), F.col(y).cast("double")
-    cands = [F.struct((F.pow(px - F.lit(float(cx)), 2) + F.pow(py - F.lit(float(cy)), 2)).alias("d"),
-                      F.lit(i).alias("i"))
-             for i, (cx, cy) in enumerate(centres)]
-    best = cands[0] if len(cands) == 1 else F.least(*cands)
-    return best.getField("i").cast("int")
+    index.  Distances are computed in double (exact for coordinates below
+    2**26) and compared as (distance, index) structs.  The expression is
+    passed as one SQL string, so building it costs one call however many
+    centres there are."""
+    terms = []
+    for i, (cx, cy) in enumerate(centres):
+        dx, dy = f"(CAST({x} AS DOUBLE) - {float(cx)!r}D)", f"(CAST({y} AS DOUBLE) - {float(cy)!r}D)"
+        terms.append(f"named_struct('d', {dx} * {dx} + {dy} * {dy}, 'i', {i})")
+    best = terms[0] if len(terms) == 1 else f"least({', '.join(terms)})"
+    return F.expr(f"CAST(({best}).i AS INT)")
 
 
 def assign_clusters(points: DataFrame, centres: Sequence[tuple[int, int]]) -> DataFrame:
     return points.withColumn("cluster", nearest_centre(centres))
 
 
+def compact_points(points: DataFrame) -> DataFrame:
+    """Distinct ``(x, y)`` with their multiplicity ``w``.  Assignment depends
+    only on the coordinates, so k-means over this table (with weights) is
+    exact, and the table is bounded by the distinct coordinates rather than
+    the number of questions."""
+    return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+
+
+def _weight(points: DataFrame) -> Column:
+    return F.col("w") if "w" in points.columns else F.lit(1).cast("long")
+
+
 def _cluster_sums(points: DataFrame, centres: Sequence[tuple[int, int]]) -> dict[int, tuple[int, int, int]]:
+    w = _weight(points)
     rows = (assign_clusters(points, centres).groupBy("cluster")
-            .agg(F.sum(F.col("x").cast("long")).alias("sx"),
-                 F.sum(F.col("y").cast("long")).alias("sy"),
-                 F.count(F.lit(1)).alias("n"))
+            .agg(F.sum(F.col("x").cast("long") * w).alias("sx"),
+                 F.sum(F.col("y").cast("long") * w).alias("sy"),
+                 F.sum(w).alias("n"))
             .collect())
     return {r["cluster"]: (r["sx"], r["sy"], r["n"]) for r in rows}
 
@@ -147,7 +161,8 @@ def _trunc_div(a: int, b: int) -> int:
 
 def update_centres(points: DataFrame, centres: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """One step: each centre moves to the truncated integer mean of its
-    points; a centre without points stays."""
+    points; a centre without points stays.  ``points`` may carry a weight
+    column ``w`` (see ``compact_points``)."""
     sums = _cluster_sums(points, centres)
     out = []
     for i, c in enumerate(centres):
@@ -163,27 +178,33 @@ def movement(old: Sequence[tuple[int, int]], new: Sequence[tuple[int, int]]) ->
     return float(sum((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 for a, b in zip(old, new)))
 
 
-def persist_points(points: DataFrame) -> DataFrame:
-    """Cut the lineage into the shared checkpoint folder and keep a cached copy;
-    a lost executor re-reads its share from the checkpoint."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage into the shared checkpoint folder and keep a cached
+    copy; a lost executor re-reads its share from the checkpoint."""
     from plinth.session import checkpoint_root
-    checkpoint_root(points.sparkSession)
-    return points.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def kmeans(points: DataFrame, centres: Sequence[tuple[int, int]], eta: float = KMEANS_ETA,
-           max_iter: int = KMEANS_MAX_ITERATIONS) -> list[tuple[int, int]]:
+           max_iter: int = KMEANS_MAX_ITERATIONS, compact: bool = True) -> list[tuple[int, int]]:
     """Repeat steps until the total squared movement is below ``eta`` or
     ``max_iter`` steps ran.  Duplicate centres stay separate clusters (the
-    lower index takes their points)."""
-    current = [tuple(c) for c in centres]
-    for _ in range(max_iter):
-        new = update_centres(points, current)
-        moved = movement(current, new)
-        current = new
-        if moved < eta:
-            break
-    return current
+    lower index takes their points).  Each step is one small aggregate job
+    over the cached compact points; only k rows return to the driver."""
+    table = materialize(compact_points(points)) if compact else points
+    try:
+        current = [tuple(c) for c in centres]
+        for _ in range(max_iter):
+            new = update_centres(table, current)
+            moved = movement(current, new)
+            current = new
+            if moved < eta:
+                break
+        return current
+    finally:
+        if compact:
+            table.unpersist()
 
 
 def centres_frame(spark: SparkSession, centres: Sequence[tuple[int, int]]) -> DataFrame:
@@ -191,19 +212,33 @@ def centres_frame(spark: SparkSession, centres: Sequence[tuple[int, int]]) -> Da
                                  "cluster int, x long, y long")
 
 
+def _language_name(langs: Sequence[str], spread: int) -> Column:
+    return F.element_at(F.array(*[F.lit(l) for l in langs]),
+                        (F.col("x") / F.lit(spread)).cast("int") + 1)
+
+
 def cluster_report(points: DataFrame, centres: Sequence[tuple[int, int]],
                    langs: Sequence[str] = LANGUAGES, spread: int = LANG_SPREAD) -> DataFrame:
     """Per non-empty cluster: centre, dominant language (ties to the earlier
-    language), its percentage, size and median score, ascending by median."""
-    assigned = assign_clusters(points, centres).select("cluster", "x", "y")
-    dom = dominant_value(assigned, "cluster", "x")
-    med = group_median(assigned, "cluster", "y", name="median_score").drop("n")
-    spark = points.sparkSession
-    cdf = centres_frame(spark, centres).withColumnRenamed("x", "centre_x").withColumnRenamed("y", "centre_y")
-    lang_name = F.element_at(F.array(*[F.lit(l) for l in langs]),
-                             (F.col("x") / F.lit(spread)).cast("int") + 1)
+    language), its percentage, size and median score, ascending by median.
+
+    Works on plain or compact (weighted) points: language counts add the
+    weights, and the median is an exact weighted ``percentile``.
+    """
+    w = _weight(points)
+    assigned = assign_clusters(points, centres).select("cluster", "x", "y", w.alias("w"))
+    per_lang = assigned.groupBy("cluster", "x").agg(F.sum("w").alias("_n"))
+    best = F.min_by(F.struct(F.col("x").alias("x"), F.col("_n").alias("n")),
+                    F.struct((-F.col("_n")).alias("neg_n"), F.col("x").alias("tie")))
+    dom = (per_lang.groupBy("cluster").agg(best.alias("_b"), F.sum("_n").alias("size"))
+           .select("cluster", F.col("_b.x").alias("x"),
+                   (F.lit(100.0) * F.col("_b.n") / F.col("size")).alias("percent"), "size"))
+    med = assigned.groupBy("cluster").agg(
+        F.expr("CAST(percentile(y, 0.5, w) AS BIGINT)").alias("median_score"))
+    cdf = (centres_frame(points.sparkSession, centres)
+           .withColumnRenamed("x", "centre_x").withColumnRenamed("y", "centre_y"))
     return (dom.join(med, "cluster").join(F.broadcast(cdf), "cluster")
-            .select("cluster", "centre_x", "centre_y", lang_name.alias("language"),
+            .select("cluster", "centre_x", "centre_y", _language_name(langs, spread).alias("language"),
                     "percent", "size", "median_score")
             .orderBy("median_score", "cluster"))
 
@@ -211,9 +246,8 @@ def cluster_report(points: DataFrame, centres: Sequence[tuple[int, int]],
 def median_score_by_language(points: DataFrame, langs: Sequence[str] = LANGUAGES,
                              spread: int = LANG_SPREAD) -> DataFrame:
     med = group_median(points, "x", "y", name="median_score")
-    lang_name = F.element_at(F.array(*[F.lit(l) for l in langs]),
-                             (F.col("x") / F.lit(spread)).cast("int") + 1)
-    return med.select(lang_name.alias("language"), F.col("n").alias("questions"), "median_score")
+    return med.select(_language_name(langs, spread).alias("language"), F.col("n").alias("questions"),
+                      "median_score")
 
 
 def unanswered_questions(postings: DataFrame) -> DataFrame:
@@ -262,23 +296,25 @@ def kmeans_step_job(spark, root):
 
 
 def kmeans_centres_job(spark, root):
-    points = persist_points(points_from_postings(_postings(spark, root)))
-    try:
-        return centres_frame(spark, kmeans(points, fixed_centres()))
-    finally:
-        points.unpersist()
+    return centres_frame(spark, kmeans(points_from_postings(_postings(spark, root)), fixed_centres()))
 
 
 def run_clustering(spark: SparkSession, postings: DataFrame, seed: int = 42,
                    k: int = KMEANS_KERNELS, eta: float = KMEANS_ETA,
                    max_iter: int = KMEANS_MAX_ITERATIONS) -> DataFrame:
-    """The whole job: points, per-language seeds, iteration, report."""
-    points = persist_points(points_from_postings(postings))
+    """The whole job: points, per-language seeds, iteration, report.
+
+    The points are materialized once; seeds are drawn from them and the
+    iteration and report run on their compact (weighted) form, which stays
+    cached for the report.
+    """
+    points = materialize(points_from_postings(postings))
     seeds = [(r["x"], r["y"]) for r in
              sample_seeds(points, k, seed=seed).orderBy("x", "question_id").collect()]
-    centres = kmeans(points, seeds, eta, max_iter)
-    report = cluster_report(points, centres)
-    return report
+    compact = materialize(compact_points(points))
+    points.unpersist()
+    centres = kmeans(compact, seeds, eta, max_iter, compact=False)
+    return cluster_report(compact, centres)
 
 
 def qa_cluster_report_job(spark, root):

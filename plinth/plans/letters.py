@@ -13,7 +13,7 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plinth.functions.text import char_counts, code_points, letter_signature, lower_code_points
 from plinth.sources.tables import read_table
@@ -78,16 +78,12 @@ def spellable_words(phrases: DataFrame, words: DataFrame, phrase: str = "phrase"
     # Rarity of each character: how many phrases hold it (bounded by the alphabet).
     freq = (ph.select(F.explode("_pset").alias("c")).groupBy("c")
             .agg(F.count(F.lit(1)).alias("_df")))
-    # Words: characters with their phrase frequency; a character no phrase holds
-    # rules the word out at once.
-    wchars = (wd.select("word", F.explode("_wset").alias("c"))
-              .join(freq, on="c", how="left"))
-    impossible = wchars.where(F.col("_df").isNull()).select("word").distinct()
-    ranked = (wchars.join(impossible, on="word", how="left_anti")
-              .withColumn("_r", F.row_number().over(
-                  Window.partitionBy("word").orderBy(F.col("_df"), F.col("c")))))
-    keys = (ranked.where(F.col("_r") <= 2).groupBy("word")
-            .agg(F.array_sort(F.collect_list("c")).alias("_key")))
+    # A word's key: its two rarest characters.  A character no phrase holds
+    # counts as rarest, so such a word keys on it and meets no phrase.
+    rarity = F.struct(F.coalesce(F.col("_df"), F.lit(-1)).alias("df"), F.col("c").alias("c"))
+    keys = (wd.select("word", F.explode("_wset").alias("c")).join(freq, on="c", how="left")
+            .groupBy("word").agg(F.slice(F.array_sort(F.collect_list(rarity)), 1, 2).alias("_r"))
+            .select("word", F.array_sort(F.transform("_r", lambda r: r["c"])).alias("_key")))
     single = keys.where(F.size("_key") == 1).select("word", F.col("_key")[0].alias("k1"),
                                                      F.lit("").alias("k2"))
     double = keys.where(F.size("_key") == 2).select("word", F.col("_key")[0].alias("k1"),
