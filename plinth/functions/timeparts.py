@@ -17,6 +17,12 @@ def hour_partition_columns(ts: Column | str) -> dict[str, Column]:
     return {name: F.date_format(t, fmt) for name, fmt in _FORMATS.items()}
 
 
+def with_hour_partition(df, ts: str = "log_hour", order=YEAR_FIRST, path_name: str = "hour_path"):
+    """Add zero-padded ``year, month, day, hour`` text columns of ``ts`` and
+    the relative hour folder in year-first or hour-first order."""
+    return df.withColumns({**hour_partition_columns(ts), path_name: hour_path_column(ts, order)})
+
+
 def hour_path_column(ts: Column | str, order=YEAR_FIRST) -> Column:
     """Relative hour directory of a timestamp, e.g. ``year=2027/month=03/...``."""
     parts = hour_partition_columns(ts)

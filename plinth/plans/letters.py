@@ -42,6 +42,9 @@ def anagram_classes(words: DataFrame) -> DataFrame:
             .select("signature", "words", F.size("words").cast("long").alias("n")))
 
 
+anagram_index = anagram_classes
+
+
 def text_pieces(texts: DataFrame, text: str = "text") -> DataFrame:
     """Distinct non-empty pieces of texts split on single spaces."""
     return (texts.select(F.explode(F.split(F.col(text), " ")).alias("probe"))

@@ -66,14 +66,21 @@ def label_demographics() -> dict[str, Column]:
     }
 
 
+def column_group_totals(df: DataFrame, classes=None, divisor: float = 60.0) -> dict[str, Column]:
+    """Per-row total of each column class divided by ``divisor`` (minutes to
+    hours), null cells counting 0 and an empty class giving 0.  Returns one
+    Column per class name."""
+    groups = classify_columns(df.columns) if classes is None else classes
+    return {name: balanced_sum([F.coalesce(F.col(c), F.lit(0.0)) for c in cols]) / F.lit(divisor)
+            for name, cols in groups.items()}
+
+
 def time_use_summary(survey: DataFrame) -> DataFrame:
     """One row per respondent with ``telfs <= 4``: labels and hours per class
     (null minutes count 0)."""
     typed = typed_survey(survey)
-    classes = classify_columns(typed.columns)
     labels = label_demographics()
-    hours = {name: balanced_sum([F.coalesce(F.col(c), F.lit(0.0)) for c in cols]) / F.lit(60.0)
-             for name, cols in classes.items()}
+    hours = column_group_totals(typed)
     return typed.where(F.col("telfs") <= 4).select(
         *[labels[k].alias(k) for k in GROUP_KEYS],
         *[hours[m].alias(m) for m in MEASURES])
@@ -146,6 +153,18 @@ def mean_primary_needs_by_age_job(spark, root):
     return mean_primary_needs_by_age(_summary(spark, root))
 
 
+def scaled_time_use_grouped_job(spark: SparkSession, root: str, copies: int = 11,
+                                dst: str | None = None) -> DataFrame:
+    """Grouped means over the survey enlarged to ``copies`` times its rows
+    (written as CSV, then read back through the header-typed reader): the
+    input the survey timings use.  Means equal those of the original."""
+    from plinth.session import scratch_path
+    from plinth.sources.csv import read_survey_csv, write_scaled_copy
+    out = dst or scratch_path(spark, "survey-scaled")
+    write_scaled_copy(read_table(spark, root, "survey"), out, copies)
+    return time_use_grouped(time_use_summary(read_survey_csv(spark, out)))
+
+
 def survey_column_classes_job(spark, root):
     return survey_column_classes(read_table(spark, root, "survey"))
 

@@ -3,11 +3,14 @@ exports and day,count reports."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from plinth.functions.ids import normalize_device_id, parse_count
 from plinth.schemas import DEVICE_EXPORT_SCHEMA, POSTING_SCHEMA
+from plinth.session import is_local_path, local_os_path
 
 
 def wide_numeric_schema(names: list[str]) -> T.StructType:
@@ -30,6 +33,20 @@ def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("mode", "PERMISSIVE").csv(path))
 
 
+def read_count_csv(spark: SparkSession, path: str, key: str = "idfa", count: str = "_col1",
+                   key_name: str = "idfa", count_name: str = "count") -> DataFrame:
+    """A quoted export with a header: the key trimmed, unquoted once and
+    lower-cased, the count typed (null unless a base-10 integer).  Other
+    columns, including partition folders, pass through."""
+    reader = spark.read.option("header", True)
+    if os.path.isdir(local_os_path(path)) if is_local_path(path) else not path.endswith(".csv"):
+        reader = reader.option("basePath", path)
+    raw = reader.csv(path)
+    rest = [c for c in raw.columns if c not in (key, count)]
+    return raw.select(*rest, normalize_device_id(F.col(key)).alias(key_name),
+                      parse_count(F.col(count)).alias(count_name))
+
+
 def read_device_exports(spark: SparkSession, root: str) -> DataFrame:
     """Quoted per-device count exports under ``platform=<P>/kind=<K>/``.
 
@@ -67,4 +84,5 @@ def write_scaled_copy(df: DataFrame, path: str, copies: int = 11) -> None:
     """Write the table ``copies`` times over as CSV with a header (the
     original plus ``copies - 1`` repeats), scanning the source once."""
     (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
-     .write.mode("errorifexists").option("header", True).csv(path))
+     .write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -101,3 +101,12 @@ def test_stream_restart_neither_repeats_nor_loses(spark, sf_small, tmp_dir):
     flat = lambda df: df.withColumn("props", F.to_json("props"))
     assert streamed.count() == batch.count() == expected(spark, sf_small)
     assert flat(streamed).exceptAll(flat(batch)).count() == 0
+
+
+def test_with_hour_partition(spark):
+    import datetime as dt
+    from plinth.functions.timeparts import HOUR_FIRST, with_hour_partition
+    df = spark.createDataFrame([(dt.datetime(2027, 3, 5, 7),)], "log_hour timestamp")
+    r = with_hour_partition(df, order=HOUR_FIRST).first()
+    assert (r["year"], r["month"], r["day"], r["hour"]) == ("2027", "03", "05", "07")
+    assert r["hour_path"] == "hour=07/year=2027/month=03/day=05"

@@ -49,3 +49,12 @@ def test_quoted_csv_exports_round_trip(spark, tmp_dir):
             f.write('"idfa","_col1"\n' + "\n".join(lines) + "\n")
     r = device_audit_from_exports(spark, root).first()
     assert (r["opens"], r["requests"], r["requesters_without_opens"], r["heavy_without_requests"]) == (3, 3, 2, 1)
+
+
+def test_generic_count_csv(spark, tmp_dir):
+    from plinth.sources.csv import read_count_csv
+    path = os.path.join(tmp_dir, "counts.csv")
+    with open(path, "w") as f:
+        f.write('"idfa","_col1"\n" AbC ","7"\n"x","12.0"\n')
+    got = [(r["idfa"], r["count"]) for r in read_count_csv(spark, path).collect()]
+    assert got == [("abc", 7), ("x", None)]

@@ -60,3 +60,15 @@ def test_balanced_sum_of_many_columns(spark):
     df = spark.range(1).select(*[F.lit(i).alias(f"c{i}") for i in range(300)])
     total = df.select(balanced_sum([F.col(f"c{i}") for i in range(300)]).alias("t")).first()["t"]
     assert total == sum(range(300))
+
+
+def test_scaled_copy_keeps_means(spark, survey, tmp_dir):
+    from plinth.sources.csv import write_scaled_copy
+    path = os.path.join(tmp_dir, "scaled")
+    write_scaled_copy(survey, path, copies=11)
+    big = read_survey_csv(spark, path)
+    assert big.count() == 11 * survey.count()
+    a = [tuple(r) for r in time_use_grouped(time_use_summary(survey)).collect()]
+    b = [tuple(r) for r in time_use_grouped(time_use_summary(big)).collect()]
+    assert [x[:3] for x in a] == [x[:3] for x in b]
+    assert all(abs(u - v) < 1e-9 for x, y in zip(a, b) for u, v in zip(x[3:], y[3:]))
