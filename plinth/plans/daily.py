@@ -8,7 +8,7 @@ series never sorts in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from plinth.functions.text import strip_space
 from plinth.operators.sequences import running_count

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plinth.operators.relational import missing_keys, present_keys
+from plinth.operators.relational import missing_keys
 from plinth.sources.csv import normalize_exports, read_device_exports
 from plinth.sources.tables import read_table
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from plinth.functions.text import char_counts, code_points, letter_signature, lower_code_points
 from plinth.sources.tables import read_table

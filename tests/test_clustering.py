@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators.relational import group_median
 from plinth.operators.sampling import sample_per_group, sample_uniform
-from plinth.plans.clustering import (assign_clusters, best_answer_score, cluster_report, kmeans,
+from plinth.plans.clustering import (assign_clusters, best_answer_score, kmeans,
                                      points_from_postings, question_answers, unanswered_questions,
                                      update_centres)
 from plinth.sources.csv import read_postings_csv
