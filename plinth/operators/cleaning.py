@@ -34,24 +34,38 @@ def normalize_events(events: DataFrame) -> DataFrame:
 
 
 def _remaining_order(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
-    """The other columns in schema order, ascending with nulls first (maps as
-    their entry lists): a canonical last tie-break, so a re-run or a retried
-    task keeps the same copy."""
-    cols = []
+    """A canonical last tie-break over the other columns, so a re-run or a
+    retried task keeps the same copy: scalar columns ascending (filled values
+    before nulls), then fuller maps and arrays first, then a 64-bit hash of
+    the nested values.  Nested values are sized and hashed rather than sorted
+    on, so the shuffle never carries a second copy of a large map."""
+    cols, nested = [], []
     for field in df.schema.fields:
         if field.name in exclude:
             continue
+        if isinstance(field.dataType, (T.MapType, T.ArrayType, T.StructType)):
+            nested.append(field)
+        else:
+            cols.append(F.col(field.name).asc_nulls_last())
+    hashed = []
+    for field in nested:
         c = F.col(field.name)
         if isinstance(field.dataType, T.MapType):
-            c = F.map_entries(c)
-        cols.append(c.asc_nulls_first())
+            cols.append(F.coalesce(F.size(c), F.lit(-1)).desc())
+            hashed.append(F.map_entries(c))
+        else:
+            if isinstance(field.dataType, T.ArrayType):
+                cols.append(F.coalesce(F.size(c), F.lit(-1)).desc())
+            hashed.append(c)
+    if hashed:
+        cols.append(F.xxhash64(*hashed).asc())
     return cols
 
 
 def dedup_earliest(events: DataFrame, keys: Sequence[str] = EVENT_IDENTITY,
                    order: Sequence[str] = ("st",), within: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key: the lowest ``order`` value, ties broken by the
-    other columns in schema order.
+    other columns (see ``_remaining_order``).
 
     ``row_number() == 1`` plans as a partial ``WindowGroupLimit`` before the
     shuffle, so a group with many re-deliveries is cut to one row per map task

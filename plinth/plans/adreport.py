@@ -27,7 +27,6 @@ from plinth.sources.adlogs import read_event_table
 
 REPORT_KEYS = ["crystal_id", "country_geo_id", "placement"]
 REPORT_MEASURES = ["request_count", "result_count"]
-_REQUEST_INPUT = ["log_hour", "crystal_id", "device_id", "geo_id", "st", "time", "type", "props"]
 
 
 def with_country_geo(events: DataFrame) -> DataFrame:
@@ -35,11 +34,16 @@ def with_country_geo(events: DataFrame) -> DataFrame:
     return events.withColumn("country_geo_id", country_geo_id("geo_id"))
 
 
+def request_payload(events: DataFrame) -> F.Column:
+    """The request payload: a ``requests`` column if present, else ``props['requests']``."""
+    return F.col("requests") if "requests" in events.columns else F.col("props")["requests"]
+
+
 def explode_requests(events: DataFrame, count_numeric: bool = False,
                      keep: Sequence[str] = ("crystal_id", "country_geo_id")) -> DataFrame:
     """One row per placement of each event's request payload with its
     request count; unusable payloads give no rows."""
-    parsed = events.select(*keep, F.explode(parse_requests(F.col("props")["requests"]))
+    parsed = events.select(*keep, F.explode(parse_requests(request_payload(events)))
                            .alias("placement", "slots"))
     return parsed.select(*keep, "placement",
                          placement_request_count(F.col("slots"), count_numeric).alias("request_count"))
@@ -67,9 +71,14 @@ def request_report_from_raw(raw: DataFrame, count_numeric: bool = False,
                             per_hour: bool = False) -> DataFrame:
     """Clean, then report.  Request events are selected before cleaning, which
     keeps the result (``type`` is part of the event identity) and shrinks the
-    shuffle; ``per_hour`` cleans and reports each ``log_hour`` on its own."""
+    shuffle; ``per_hour`` cleans and reports each ``log_hour`` on its own.
+    Only the request payload travels through the deduplication shuffle (as a
+    plain column, which also orders copies tied on ``st``), not the whole
+    property map."""
     within = ["log_hour"] if per_hour else []
-    requests = events_of_type(raw.select(*_REQUEST_INPUT), "ad_request")
+    requests = events_of_type(raw, "ad_request").select(
+        "log_hour", "crystal_id", "device_id", "geo_id", "st", "time", "type",
+        F.col("props")["requests"].alias("requests"))
     clean = clean_events(requests, within=within)
     return ad_request_report(clean, count_numeric, by=within)
 
@@ -161,10 +170,11 @@ FROM placements GROUP BY ALL
 """
 _NUMERIC = "WHEN json_type(v) IN ('BIGINT', 'UBIGINT') THEN CAST(v AS BIGINT)"
 
-_ALL_TIES = ("log_hour, cat NULLS FIRST, version NULLS FIRST, nt NULLS FIRST, "
-             "app_version NULLS FIRST, sdk_version NULLS FIRST, map_entries(props) NULLS FIRST")
-_PROPS_TIES = "log_hour, map_entries(props) NULLS FIRST"
-_HOUR_TIES = "map_entries(props) NULLS FIRST"
+# Copies tied on the lowest st: first filed, then filled values first.
+_ALL_TIES = ("log_hour, cat NULLS LAST, version NULLS LAST, nt NULLS LAST, "
+             "app_version NULLS LAST, sdk_version NULLS LAST, coalesce(cardinality(props), -1) DESC")
+_PROPS_TIES = "log_hour, props['requests'] NULLS LAST"
+_HOUR_TIES = "props['requests'] NULLS LAST"
 
 CLEAN_AD_EVENTS_SQL = "WITH " + _CLEAN_CTE.format(type_filter="", within="", order=_ALL_TIES) + """
 SELECT log_hour, crystal_id, device_id, geo AS geo_id, cat, version, nt, st * 1000 AS st,
