@@ -20,10 +20,11 @@ def drop_incomplete(events: DataFrame, required: Sequence[str] = REQUIRED_EVENT_
 
 def normalize_events(events: DataFrame) -> DataFrame:
     """Null ``geo_id`` becomes -321, ``event_type`` copies ``type`` and ``st``
-    turns from seconds into milliseconds."""
+    turns from seconds into milliseconds (null if that overflows, instead of
+    failing the job on one corrupt value)."""
     out = events.withColumns({
         "geo_id": F.coalesce(F.col("geo_id"), F.lit(UNKNOWN_GEO).cast("long")),
-        "st": F.col("st") * F.lit(1000),
+        "st": F.try_multiply(F.col("st"), F.lit(1000).cast("long")),
     })
     cols = []
     for name in out.columns:

@@ -20,16 +20,18 @@ FIRST_MARKER_DAY = 21
 
 
 def line_date(day: str = "day") -> F.Column:
-    """The date of a line: quotes and white space removed, then yyyy-MM-dd."""
+    """The date of a line: quotes and white space removed, then yyyy-MM-dd;
+    null (rather than a failed job) when the text is not such a date."""
     cleaned = F.regexp_replace(strip_space(F.col(day)), r'["\s]', "")
-    return F.to_date(cleaned, "yyyy-MM-dd")
+    return F.try_to_date(cleaned, "yyyy-MM-dd")
 
 
 def shifted_day_totals(lines: DataFrame, start_hour: int = DAY_START_HOUR) -> DataFrame:
     """Totals per (series, reporting day); hours from ``start_hour`` on roll
-    into the next calendar day.  Null counts add nothing."""
+    into the next calendar day.  Null counts add nothing; lines whose date
+    cannot be read belong to no day."""
     day = F.when(F.col("hour") >= start_hour, F.date_add(line_date(), 1)).otherwise(line_date())
-    return (lines.select("series", day.alias("day"), "count")
+    return (lines.select("series", day.alias("day"), "count").where(F.col("day").isNotNull())
             .groupBy("series", "day")
             .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count")))
 
@@ -65,10 +67,12 @@ def marker_day_totals_job(spark, root):
 
 SHIFTED_DAY_TOTALS_SQL = r"""
 SELECT series,
-       CAST(strptime(regexp_replace(day, '["\s]', '', 'g'), '%Y-%m-%d') AS DATE)
+       CAST(try_strptime(regexp_replace(day, '["\s]', '', 'g'), '%Y-%m-%d') AS DATE)
          + CASE WHEN hour >= 22 THEN 1 ELSE 0 END AS day,
        CAST(coalesce(sum(count), 0) AS BIGINT) AS count
-FROM hourly_counts GROUP BY ALL
+FROM hourly_counts
+WHERE try_strptime(regexp_replace(day, '["\s]', '', 'g'), '%Y-%m-%d') IS NOT NULL
+GROUP BY ALL
 """
 
 MARKER_DAY_TOTALS_SQL = """

@@ -20,6 +20,24 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_settings(total_cores: int, advisory_partition_mb: int = 256) -> dict[str, str]:
+    """Settings for a large cluster run: enough initial shuffle partitions for
+    AQE to coalesce down to ~``advisory_partition_mb`` partitions, matching
+    scan splits, and skew handling for hot keys in joins."""
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_partition_mb}m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(8, 4 * total_cores)),
+        "spark.sql.shuffle.partitions": str(max(8, 2 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": f"{advisory_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "plinth",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library defaults.

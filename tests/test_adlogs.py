@@ -126,3 +126,9 @@ def test_country_set_skips_null_geo(spark):
     rows = [event(geo_id=None), event(geo_id=-321), event(geo_id=1076000001)]
     got = sorted(r[0] for r in country_set(frame(spark, rows)).collect())
     assert got == [0, 1076000000]
+
+
+def test_overflowing_st_does_not_fail(spark):
+    rows = [event(st=2 ** 62), event(device_id="d2")]
+    kept = clean_events(frame(spark, rows)).collect()
+    assert sorted((r["device_id"], r["st"]) for r in kept) == [("d1", None), ("d2", 1700000100000)]

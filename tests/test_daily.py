@@ -42,3 +42,9 @@ def test_shifted_days_and_report(spark, tmp_dir):
     text = "".join(open(os.path.join(path, "series=s", f)).read() for f in sorted(files))
     lines = [l for l in text.splitlines() if l != "day,count"]
     assert text.startswith("day,count") and lines == ["2027-03-01,1", "2027-03-02,6", "2027-03-03,0"]
+
+
+def test_unreadable_dates_belong_to_no_day(spark):
+    data = [("s", 1, "not a date", 3, 5), ("s", 2, "2027-03-01", 3, 2)]
+    got = [(r["day"], r["count"]) for r in shifted_day_totals(spark.createDataFrame(data, LINES)).collect()]
+    assert got == [(dt.date(2027, 3, 1), 2)]
