@@ -19,11 +19,20 @@ from plinth.schemas import HOUR_PARTITION_SCHEMA, HOUR_PARTITIONS
 def start_incremental_conversion(spark: SparkSession, src: str, dst: str, checkpoint: str,
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True,
-                                 processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream; the caller decides how long it runs."""
+                                 processing_time: str | None = None,
+                                 max_file_age: str | None = None) -> StreamingQuery:
+    """Start the stream; the caller decides how long it runs.
+
+    ``max_files_per_trigger`` bounds a micro-batch (a backlog of many hours
+    is worked off in slices); ``max_file_age`` (e.g. ``"3d"``) bounds the set
+    of seen files the source keeps, which matters once the folder holds years
+    of hours.
+    """
     reader = spark.readStream.schema(HOUR_PARTITION_SCHEMA).option("basePath", src)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     events = reader.json(src)
     writer = (converted(events).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
