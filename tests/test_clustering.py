@@ -114,3 +114,11 @@ def test_sampling_exact_and_reproducible(spark):
     uni = sample_uniform(df, 45, seed=42, id_col="question_id")
     assert uni.count() == 45 and uni.select("question_id").distinct().count() == 45
     assert sample_uniform(df.limit(10), 45, id_col="question_id").count() == 10
+
+
+def test_duplicate_seeds_stay_separate(spark):
+    pts = spark.createDataFrame([(1, 0, 1), (2, 0, 3), (3, 50000, 5)], "question_id long, x int, y int")
+    centres = kmeans(pts, [(0, 2), (0, 2), (50000, 5)], eta=0.5, max_iter=5)
+    assert centres == [(0, 2), (0, 2), (50000, 5)]
+    assigned = {r["question_id"]: r["cluster"] for r in assign_clusters(pts, centres).collect()}
+    assert assigned == {1: 0, 2: 0, 3: 2}

@@ -110,3 +110,20 @@ def test_with_hour_partition(spark):
     r = with_hour_partition(df, order=HOUR_FIRST).first()
     assert (r["year"], r["month"], r["day"], r["hour"]) == ("2027", "03", "05", "07")
     assert r["hour_path"] == "hour=07/year=2027/month=03/day=05"
+
+
+def test_malformed_line_becomes_nulls_and_cleaning_drops_it(spark, tmp_dir):
+    from plinth.operators.cleaning import clean_events
+    folder = os.path.join(tmp_dir, "logs", "year=2027", "month=03", "day=01", "hour=00")
+    os.makedirs(folder)
+    # Made-up log lines; the second one is cut off on purpose.
+    good = {"crystal_id": "app1", "device_id": "d1", "geo_id": 1076000123, "st": 1700000100,
+            "time": 1700000000000, "type": "ad_request", "props": {"requests": "{}"}}
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write(__import__("json").dumps(good) + "\n" + '{"crystal_id": "app1", "device_id": "d2", "st": 17\n')
+    rows = read_hourly_json(spark, os.path.join(tmp_dir, "logs"), "2027-03-01 00:00")
+    assert rows.count() == 2
+    # The cut-off line yields a row without its later fields, so it is incomplete.
+    assert rows.where(F.col("st").isNull() & F.col("time").isNull()).count() == 1
+    raw = rows.withColumn("log_hour", F.lit("2027-03-01 00:00:00").cast("timestamp"))
+    assert [r["device_id"] for r in clean_events(raw).collect()] == ["d1"]

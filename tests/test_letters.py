@@ -86,3 +86,13 @@ def test_symbols_are_code_points(spark):
     total = sum(n * codes[s] for s, n in freq)
     assert sum(b for _, b in sizes.values()) == total
     assert symbol_counts(texts, by=["feed"]).where(F.col("feed") == "g").count() == 1
+
+
+def test_word_list_file(spark, tmp_dir):
+    import os
+    from plinth.sources.text import read_word_list
+    path = os.path.join(tmp_dir, "words.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("ate\nEat\n\nit's\nate\n")
+    sig = {r["word"]: r["signature"] for r in letter_signatures(read_word_list(spark, path)).collect()}
+    assert sig == {"ate": "aet", "Eat": "aet", "": "", "it's": "'ist"}
