@@ -122,8 +122,8 @@ def test_malformed_line_becomes_nulls_and_cleaning_drops_it(spark, tmp_dir):
     with open(os.path.join(folder, "part-0.json"), "w") as f:
         f.write(__import__("json").dumps(good) + "\n" + '{"crystal_id": "app1", "device_id": "d2", "st": 17\n')
     rows = read_hourly_json(spark, os.path.join(tmp_dir, "logs"), "2027-03-01 00:00")
-    assert rows.count() == 2
-    # The cut-off line yields a row without its later fields, so it is incomplete.
-    assert rows.where(F.col("st").isNull() & F.col("time").isNull()).count() == 1
+    got = rows.collect()
+    assert len(got) == 2
+    assert sum(1 for r in got if all(v is None for v in r)) == 1
     raw = rows.withColumn("log_hour", F.lit("2027-03-01 00:00:00").cast("timestamp"))
     assert [r["device_id"] for r in clean_events(raw).collect()] == ["d1"]
