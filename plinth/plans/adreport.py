@@ -116,6 +116,14 @@ def ad_request_report_numeric_job(spark: SparkSession, root: str) -> DataFrame:
     return request_report_from_raw(read_event_table(spark, root), count_numeric=True)
 
 
+def ad_request_report_self_merged_job(spark: SparkSession, root: str) -> DataFrame:
+    """The report as the original hourly job published it: the true report
+    merged with itself, so every count is doubled.  Kept for comparing
+    against figures produced by that job."""
+    report = request_report_from_raw(read_event_table(spark, root))
+    return merge_reports(report, report)
+
+
 def hourly_ad_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return request_report_from_raw(read_event_table(spark, root), per_hour=True)
 
@@ -191,6 +199,12 @@ AD_REQUEST_REPORT_NUMERIC_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND ty
 HOURLY_AD_REPORTS_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="log_hour,", order=_HOUR_TIES)
                          + _REPORT_TAIL.format(within="log_hour,", numeric=""))
 
+AD_REQUEST_REPORT_SELF_MERGED_SQL = """
+SELECT crystal_id, country_geo_id, placement, 2 * request_count AS request_count,
+       2 * result_count AS result_count
+FROM (""" + AD_REQUEST_REPORT_SQL + """) report
+"""
+
 MERGE_HOURLY_REPORTS_SQL = """
 SELECT crystal_id, country_geo_id, placement,
        CAST(sum(request_count) AS BIGINT) AS request_count,
