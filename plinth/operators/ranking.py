@@ -4,8 +4,10 @@
 Here the rows are range-partitioned on the sort key (sampled bounds keep the
 partitions balanced even when many rows share a leading key value), each row
 gets its position inside its partition, and a tiny table of partition sizes
-turns that into a global position.  The positioned rows are written once to
-the shared checkpoint folder so both uses read the same partition numbering.
+turns that into a global position (the same scheme as ``RDD.zipWithIndex``:
+only one count per partition reaches the driver).  The positioned rows are
+written once to the shared checkpoint folder so both uses read the same
+partition numbering.
 """
 
 from __future__ import annotations
@@ -36,11 +38,16 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     positioned.write.parquet(path)
     stored = spark.read.parquet(path).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    sizes = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    ranked = stored.join(F.broadcast(offsets), on="_pid", how="inner")
+    # One count per partition: bounded by the partition count, safe to collect
+    # and broadcast.
+    sizes = sorted((r["_pid"], r["_n"]) for r in
+                   stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, total))
+        total += n
+    offset_df = spark.createDataFrame(offsets, "_pid int, _off long")
+    ranked = stored.join(F.broadcast(offset_df), on="_pid", how="inner")
     return ranked.withColumn(name, F.col("_off") + F.col("_local") + F.lit(1)).drop(
         "_pid", "_mid", "_local", "_off")
 

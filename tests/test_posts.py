@@ -81,3 +81,8 @@ def test_export_is_valid_json_lines(spark, tmp_dir):
              for l in open(os.path.join(path, f)).read().splitlines()]
     objs = sorted((o["user"], o["text"], o["retweets"]) for o in map(json.loads, lines))
     assert objs == [("f", 'quote " and, comma', 3), ("g", "line\nbreak", 4)]
+
+
+def test_global_rank_of_empty_table(spark):
+    df = spark.createDataFrame([], "retweets int, text string")
+    assert global_rank(df, [F.desc("retweets"), F.asc("text")]).count() == 0
