@@ -23,8 +23,17 @@ def export(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind)
 
 
-def _ids(rows: DataFrame) -> DataFrame:
-    return rows.select("platform", "idfa").distinct()
+def device_presence(rows: DataFrame) -> DataFrame:
+    """One row per (platform, id): whether it occurs in the opens and in the
+    requests export.  Every membership question below is a lookup here, so
+    the exports are scanned once and joined once on (platform, idfa)."""
+    return rows.groupBy("platform", "idfa").agg(
+        F.bool_or(F.col("kind") == OPENS).alias("in_opens"),
+        F.bool_or(F.col("kind") == REQUESTS).alias("in_requests"))
+
+
+def _with_presence(rows: DataFrame) -> DataFrame:
+    return rows.join(device_presence(rows), on=["platform", "idfa"], how="inner")
 
 
 def heavy_devices(rows: DataFrame, threshold: int = HEAVY_THRESHOLD) -> DataFrame:
@@ -35,7 +44,8 @@ def heavy_devices(rows: DataFrame, threshold: int = HEAVY_THRESHOLD) -> DataFram
 
 def requesters_without_opens(rows: DataFrame) -> DataFrame:
     """Request rows whose id is absent from the same platform's opens."""
-    return missing_keys(export(rows, REQUESTS), _ids(export(rows, OPENS)),
+    return missing_keys(export(rows, REQUESTS),
+                        export(rows, OPENS).select("platform", "idfa").distinct(),
                         ["platform", "idfa"]).select("platform", "idfa", "count")
 
 
@@ -46,32 +56,31 @@ def device_lookup(rows: DataFrame, ids: list[str]) -> DataFrame:
 
 
 def devices_in_either(rows: DataFrame) -> DataFrame:
-    both = export(rows, OPENS).unionByName(export(rows, REQUESTS))
-    return _ids(both)
+    p = device_presence(rows)
+    return p.where(F.col("in_opens") | F.col("in_requests")).select("platform", "idfa")
 
 
 def devices_in_both(rows: DataFrame) -> DataFrame:
-    return _ids(export(rows, OPENS)).intersect(_ids(export(rows, REQUESTS)))
+    p = device_presence(rows)
+    return p.where(F.col("in_opens") & F.col("in_requests")).select("platform", "idfa")
 
 
 def device_audit(rows: DataFrame, threshold: int = HEAVY_THRESHOLD) -> DataFrame:
     """Per platform: export sizes, requesters missing from opens, heavy openers
-    and heavy openers missing from requests."""
-    opens, requests = export(rows, OPENS), export(rows, REQUESTS)
-    heavy = heavy_devices(rows, threshold)
-    parts = {
-        "opens": opens, "requests": requests,
-        "requesters_without_opens": missing_keys(requests, _ids(opens), ["platform", "idfa"]),
-        "heavy_openers": heavy,
-        "heavy_without_requests": missing_keys(heavy, _ids(requests), ["platform", "idfa"]),
-    }
-    tagged = None
-    for name, df in parts.items():
-        t = df.select("platform", F.lit(name).alias("measure"))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    counts = tagged.groupBy("platform").pivot("measure", list(parts)).agg(F.count(F.lit(1)))
-    return counts.select("platform", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
-                                       for n in parts])
+    and heavy openers missing from requests, as one conditional count over
+    the rows joined with their presence flags."""
+    kind = F.col("kind")
+    heavy = (kind == OPENS) & (F.col("count") > threshold)
+
+    def n(cond):
+        return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
+
+    return (_with_presence(rows.where(kind.isin(OPENS, REQUESTS))).groupBy("platform").agg(
+        n(kind == OPENS).alias("opens"),
+        n(kind == REQUESTS).alias("requests"),
+        n((kind == REQUESTS) & ~F.col("in_opens")).alias("requesters_without_opens"),
+        n(heavy).alias("heavy_openers"),
+        n(heavy & ~F.col("in_requests")).alias("heavy_without_requests")))
 
 
 # ---- jobs ----------------------------------------------------------------------

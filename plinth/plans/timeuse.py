@@ -49,21 +49,32 @@ def balanced_sum(terms: Sequence[Column]) -> Column:
     return items[0]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _balanced_sql_sum(terms: Sequence[str]) -> str:
+    """SQL text of a balanced addition tree; ``0D`` for no terms."""
+    if not terms:
+        return "0D"
+    items = list(terms)
+    while len(items) > 1:
+        items = [f"({items[i]} + {items[i + 1]})" if i + 1 < len(items) else items[i]
+                 for i in range(0, len(items), 2)]
+    return items[0]
+
+
 def typed_survey(df: DataFrame) -> DataFrame:
     """First column as string, every other column as double (by position)."""
     first, rest = df.columns[0], df.columns[1:]
-    return df.select(F.col(first).cast("string").alias(first),
-                     *[F.col(c).cast("double").alias(c) for c in rest])
+    return df.selectExpr(f"CAST({_quoted(first)} AS STRING) AS {_quoted(first)}",
+                         *[f"CAST({_quoted(c)} AS DOUBLE) AS {_quoted(c)}" for c in rest])
 
 
-def label_demographics() -> dict[str, Column]:
-    telfs, tesex, teage = F.col("telfs"), F.col("tesex"), F.col("teage")
-    return {
-        "working": F.when((telfs >= 1) & (telfs < 3), "working").otherwise("not working"),
-        "sex": F.when(tesex == 1, "male").otherwise("female"),
-        "age": F.when((teage >= 15) & (teage <= 22), "young")
-                .when((teage >= 23) & (teage <= 55), "active").otherwise("elder"),
-    }
+def _group_totals_sql(classes: dict[str, list[str]], divisor: float) -> dict[str, str]:
+    return {name: f"({_balanced_sql_sum([f'coalesce(CAST({_quoted(c)} AS DOUBLE), 0D)' for c in cols])})"
+                  f" / {float(divisor)!r}D"
+            for name, cols in classes.items()}
 
 
 def column_group_totals(df: DataFrame, classes=None, divisor: float = 60.0) -> dict[str, Column]:
@@ -71,19 +82,35 @@ def column_group_totals(df: DataFrame, classes=None, divisor: float = 60.0) -> d
     hours), null cells counting 0 and an empty class giving 0.  Returns one
     Column per class name."""
     groups = classify_columns(df.columns) if classes is None else classes
-    return {name: balanced_sum([F.coalesce(F.col(c), F.lit(0.0)) for c in cols]) / F.lit(divisor)
-            for name, cols in groups.items()}
+    return {name: F.expr(sql) for name, sql in _group_totals_sql(groups, divisor).items()}
+
+
+# Demographic labels by position-typed survey fields.
+_LABELS_SQL = {
+    "working": "CASE WHEN CAST(telfs AS DOUBLE) >= 1 AND CAST(telfs AS DOUBLE) < 3 "
+               "THEN 'working' ELSE 'not working' END",
+    "sex": "CASE WHEN CAST(tesex AS DOUBLE) = 1 THEN 'male' ELSE 'female' END",
+    "age": "CASE WHEN CAST(teage AS DOUBLE) >= 15 AND CAST(teage AS DOUBLE) <= 22 THEN 'young' "
+           "WHEN CAST(teage AS DOUBLE) >= 23 AND CAST(teage AS DOUBLE) <= 55 THEN 'active' "
+           "ELSE 'elder' END",
+}
+
+
+def label_demographics() -> dict[str, Column]:
+    return {k: F.expr(v) for k, v in _LABELS_SQL.items()}
 
 
 def time_use_summary(survey: DataFrame) -> DataFrame:
     """One row per respondent with ``telfs <= 4``: labels and hours per class
-    (null minutes count 0)."""
-    typed = typed_survey(survey)
-    labels = label_demographics()
-    hours = column_group_totals(typed)
-    return typed.where(F.col("telfs") <= 4).select(
-        *[labels[k].alias(k) for k in GROUP_KEYS],
-        *[hours[m].alias(m) for m in MEASURES])
+    (null minutes count 0; cells are typed as doubles by position).
+
+    The projection is handed over as SQL text in one call, so a survey with
+    hundreds of columns costs one plan-building step, not hundreds.
+    """
+    hours = _group_totals_sql(classify_columns(survey.columns[1:]), 60.0)
+    return (survey.where("CAST(telfs AS DOUBLE) <= 4")
+            .selectExpr(*[f"{_LABELS_SQL[k]} AS {k}" for k in GROUP_KEYS],
+                        *[f"{hours[m]} AS {m}" for m in MEASURES]))
 
 
 def time_use_grouped(summary: DataFrame) -> DataFrame:
