@@ -142,7 +142,7 @@ def dominant_country_by_app_job(spark: SparkSession, root: str) -> DataFrame:
     return dominant_country_by_app(clean_events(raw))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw tables as views) ------------------
 
 _CLEAN_CTE = """
 clean AS (

@@ -329,7 +329,7 @@ def unanswered_questions_job(spark, root):
     return unanswered_questions(_postings(spark, root))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw tables as views) ------------------
 
 _LANG_VALUES = """
 langs(tags, lang_idx) AS (VALUES ('JavaScript', 0), ('Java', 1), ('PHP', 2), ('Python', 3),

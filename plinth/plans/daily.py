@@ -63,7 +63,7 @@ def marker_day_totals_job(spark, root):
     return marker_day_totals(read_table(spark, root, "hourly_counts"))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw hourly table) ---------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw hourly table) ---------------------
 
 SHIFTED_DAY_TOTALS_SQL = r"""
 SELECT series,

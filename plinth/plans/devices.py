@@ -118,7 +118,7 @@ def devices_in_both_exports_job(spark, root):
     return devices_in_both(_rows(spark, root))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw export table) ---------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw export table) ---------------------
 
 _ROWS = r"""
 rows AS (

@@ -202,7 +202,7 @@ def corpus_coded_size_job(spark, root):
     return corpus_coded_size(read_table(spark, root, "posts"))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw tables as views) ------------------
 
 _SIGNATURES = """
 words AS (SELECT DISTINCT word FROM vocab),

@@ -78,7 +78,7 @@ def team_age_quantifiers_job(spark, root):
     return team_age_quantifiers(_staff(spark, root))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw tables as views) ------------------
 
 MATCH_AND_APPEND_SQL = """
 SELECT s.id, s.name, s.age, s.team, s.seniority

@@ -129,7 +129,7 @@ def language_popularity_job(spark, root):
     return language_popularity(_pages(spark, root), read_table(spark, root, "postings"))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw tables as views) ------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw tables as views) ------------------
 
 _PAGES_CTE = """
 pages AS (

@@ -196,7 +196,7 @@ def survey_column_classes_job(spark, root):
     return survey_column_classes(read_table(spark, root, "survey"))
 
 
-# ---- reference SQL (DuckDB dialect, over the raw survey table) ---------------------
+# ---- expected-result SQL (DuckDB dialect, over the raw survey table) ---------------------
 
 _PRIMARY = "t01|t03|t11|t1801|t1803"
 _WORK = "t05|t1805"
