@@ -122,3 +122,48 @@ def test_duplicate_seeds_stay_separate(spark):
     assert centres == [(0, 2), (0, 2), (50000, 5)]
     assigned = {r["question_id"]: r["cluster"] for r in assign_clusters(pts, centres).collect()}
     assert assigned == {1: 0, 2: 0, 3: 2}
+
+
+def _python_points(root):
+    """Points computed with pandas, independently of the Spark code."""
+    import pandas as pd
+    p = pd.read_parquet(os.path.join(root, "postings.parquet")).drop_duplicates()
+    langs = ["JavaScript", "Java", "PHP", "Python", "C#", "C++", "Ruby", "CSS", "Objective-C",
+             "Perl", "Scala", "Haskell", "MATLAB", "Clojure", "Groovy"]
+    q = p[p.posting_type == 1][["id", "tags"]].drop_duplicates()
+    a = p[(p.posting_type == 2) & p.parent_id.notna()]
+    best = a.groupby("parent_id").score.max().clip(lower=0)
+    q = q[q.id.isin(best.index) & q.tags.isin(langs)]
+    return {int(i): (langs.index(t) * 50000, int(best[i])) for i, t in zip(q.id, q.tags)}
+
+
+def test_kmeans_centres_job_matches_python(spark, sf_mid):
+    from plinth.plans.clustering import fixed_centres, kmeans_centres_job
+    pts = _python_points(sf_mid)
+    got = [(r["x"], r["y"]) for r in kmeans_centres_job(spark, sf_mid).orderBy("cluster").collect()]
+    assert got == _python_kmeans(list(pts.values()), fixed_centres(), 20.0, 120)
+
+
+def test_cluster_report_matches_python(spark, sf_mid):
+    import statistics
+    from plinth.plans.clustering import qa_cluster_report_job
+    rows = qa_cluster_report_job(spark, sf_mid).collect()
+    centres = {r["cluster"]: (r["centre_x"], r["centre_y"]) for r in rows}
+    pts = list(_python_points(sf_mid).values())
+    members = {}
+    for x, y in pts:
+        c = min(centres, key=lambda i: ((x - centres[i][0]) ** 2 + (y - centres[i][1]) ** 2, i))
+        members.setdefault(c, []).append((x, y))
+    langs = ["JavaScript", "Java", "PHP", "Python", "C#", "C++", "Ruby", "CSS", "Objective-C",
+             "Perl", "Scala", "Haskell", "MATLAB", "Clojure", "Groovy"]
+    for r in rows:
+        m = members[r["cluster"]]
+        counts = {}
+        for x, _ in m:
+            counts[x] = counts.get(x, 0) + 1
+        top = min(counts, key=lambda x: (-counts[x], x))
+        assert r["size"] == len(m)
+        assert r["language"] == langs[top // 50000]
+        assert abs(r["percent"] - 100.0 * counts[top] / len(m)) < 1e-9
+        assert r["median_score"] == int(statistics.median(y for _, y in m))
+    assert sum(r["size"] for r in rows) == len(pts)

@@ -96,3 +96,34 @@ def test_word_list_file(spark, tmp_dir):
         f.write("ate\nEat\n\nit's\nate\n")
     sig = {r["word"]: r["signature"] for r in letter_signatures(read_word_list(spark, path)).collect()}
     assert sig == {"ate": "aet", "Eat": "aet", "": "", "it's": "'ist"}
+
+
+def _python_code(counts):
+    """The merge procedure written plainly: a list of (weight, symbols) trees."""
+    trees = [(n, [s]) for s, n in sorted(counts.items(), key=lambda kv: (kv[1], kv[0]))]
+    depth = {s: 0 for s in counts}
+    while len(trees) > 1:
+        (w1, s1), (w2, s2) = trees[0], trees[1]
+        trees = trees[2:]
+        for s in s1 + s2:
+            depth[s] += 1
+        at = next((i for i, (w, _) in enumerate(trees) if w >= w1 + w2), len(trees))
+        trees.insert(at, (w1 + w2, s1 + s2))
+    return depth
+
+
+def test_code_jobs_match_python(spark, sf_mid):
+    import os
+    import pandas as pd
+    from plinth.plans.letters import corpus_coded_size_job, symbol_code_lengths_job
+    posts = pd.read_parquet(os.path.join(sf_mid, "posts.parquet"))
+    counts, per_feed = Counter(), {}
+    for feed, text in zip(posts.feed, posts.text):
+        counts.update(text)
+        per_feed.setdefault(feed, Counter()).update(text)
+    depth = _python_code(counts)
+    got = {r["symbol"]: (r["n"], r["n_bits"]) for r in symbol_code_lengths_job(spark, sf_mid).collect()}
+    assert got == {s: (n, depth[s]) for s, n in counts.items()}
+    sizes = {r["feed"]: (r["chars"], r["bits"]) for r in corpus_coded_size_job(spark, sf_mid).collect()}
+    want = {f: (sum(c.values()), sum(n * depth[s] for s, n in c.items())) for f, c in per_feed.items() if c}
+    assert sizes == want
