@@ -63,46 +63,56 @@ def spellable_words(phrases: DataFrame, words: DataFrame, phrase: str = "phrase"
     """(phrase, word) pairs where each character of the word occurs in the
     phrase at least as often (phrase white space removed, both lower-cased).
 
-    Candidate generation is exact: a word can only fit a phrase that holds all
-    of its distinct characters, in particular its two rarest ones (rarity
-    measured over the phrases).  Phrases emit one row per pair of their
-    distinct characters, words join on their rarest pair, and the surviving
-    candidates are checked count by count.
+    Work happens per distinct letter multiset (anagrams share the answer),
+    and candidate generation is exact: a word can only fit a phrase that
+    holds all of its distinct characters, in particular its two rarest ones
+    (rarity measured over the phrases), and that has at least as many
+    letters.  Phrases emit one row per pair of their distinct characters,
+    words join on their rarest pair with the length check in the join, and
+    the surviving candidates are checked count by count.
     """
     ph = (phrases.select(F.col(phrase).alias("phrase")).distinct()
           .withColumn("_pc", F.filter(lower_code_points(F.col("phrase")),
                                       lambda c: ~c.rlike(r"^\s$")))
-          .withColumn("_pcount", char_counts(F.col("_pc")))
-          .withColumn("_pset", F.array_sort(F.array_distinct("_pc"))))
+          .withColumn("_psig", F.array_join(F.array_sort("_pc"), "")))
     wd = (vocabulary(words).where(F.trim(F.col("word")) != "")
           .withColumn("_wc", lower_code_points(F.col("word")))
-          .withColumn("_wcount", char_counts(F.col("_wc")))
-          .withColumn("_wset", F.array_distinct("_wc")))
-    # Rarity of each character: how many phrases hold it (bounded by the alphabet).
-    freq = (ph.select(F.explode("_pset").alias("c")).groupBy("c")
+          .withColumn("_wsig", F.array_join(F.array_sort("_wc"), "")))
+    pm = (ph.groupBy("_psig").agg(F.first("_pc").alias("_pc"))
+          .select("_psig", char_counts(F.col("_pc")).alias("_pcount"),
+                  F.array_sort(F.array_distinct("_pc")).alias("_pset"),
+                  F.size("_pc").alias("_plen")))
+    wm = (wd.groupBy("_wsig").agg(F.first("_wc").alias("_wc"))
+          .select("_wsig", char_counts(F.col("_wc")).alias("_wcount"),
+                  F.array_distinct("_wc").alias("_wset"), F.size("_wc").alias("_wlen")))
+    # Rarity of each character: how many phrase multisets hold it (bounded by the alphabet).
+    freq = (pm.select(F.explode("_pset").alias("c")).groupBy("c")
             .agg(F.count(F.lit(1)).alias("_df")))
     # A word's key: its two rarest characters.  A character no phrase holds
     # counts as rarest, so such a word keys on it and meets no phrase.
     rarity = F.struct(F.coalesce(F.col("_df"), F.lit(-1)).alias("df"), F.col("c").alias("c"))
-    keys = (wd.select("word", F.explode("_wset").alias("c")).join(freq, on="c", how="left")
-            .groupBy("word").agg(F.slice(F.array_sort(F.collect_list(rarity)), 1, 2).alias("_r"))
-            .select("word", F.array_sort(F.transform("_r", lambda r: r["c"])).alias("_key")))
-    single = keys.where(F.size("_key") == 1).select("word", F.col("_key")[0].alias("k1"),
-                                                     F.lit("").alias("k2"))
-    double = keys.where(F.size("_key") == 2).select("word", F.col("_key")[0].alias("k1"),
-                                                     F.col("_key")[1].alias("k2"))
-    word_keys = single.unionByName(double)
+    keys = (wm.select("_wsig", "_wlen", F.explode("_wset").alias("c")).join(freq, on="c", how="left")
+            .groupBy("_wsig", "_wlen")
+            .agg(F.slice(F.array_sort(F.collect_list(rarity)), 1, 2).alias("_r"))
+            .select("_wsig", "_wlen", F.array_sort(F.transform("_r", lambda r: r["c"])).alias("_key")))
+    word_keys = keys.select("_wsig", "_wlen", F.col("_key")[0].alias("k1"),
+                            F.coalesce(F.get(F.col("_key"), 1), F.lit("")).alias("k2"))
     # Phrases: every character (k2 = "") and every ordered pair of distinct characters.
-    p_single = ph.select("phrase", F.explode("_pset").alias("k1"), F.lit("").alias("k2"))
-    p_pairs = (ph.select("phrase", F.posexplode("_pset").alias("i", "k1"), "_pset")
-               .select("phrase", "k1", F.explode(F.slice("_pset", F.col("i") + 2, 1 << 20)).alias("k2")))
-    phrase_keys = p_single.unionByName(p_pairs)
-    cands = phrase_keys.join(word_keys, on=["k1", "k2"], how="inner").select("phrase", "word")
-    checked = (cands.join(ph.select("phrase", "_pcount"), "phrase")
-               .join(wd.select("word", "_wcount"), "word")
-               .where(F.forall(F.map_entries("_wcount"),
-                               lambda e: F.coalesce(F.col("_pcount")[e["key"]], F.lit(0)) >= e["value"])))
-    return checked.select("phrase", "word")
+    p_single = pm.select("_psig", "_plen", F.explode("_pset").alias("k1"), F.lit("").alias("k2"))
+    p_pairs = (pm.select("_psig", "_plen", F.posexplode("_pset").alias("i", "k1"), "_pset")
+               .select("_psig", "_plen", "k1",
+                       F.explode(F.slice("_pset", F.col("i") + 2, 1 << 20)).alias("k2")))
+    pk = p_single.unionByName(p_pairs).alias("pk")
+    wk = word_keys.alias("wk")
+    cands = pk.join(wk, (F.col("pk.k1") == F.col("wk.k1")) & (F.col("pk.k2") == F.col("wk.k2"))
+                    & (F.col("wk._wlen") <= F.col("pk._plen")), "inner").select("_psig", "_wsig")
+    fits = (cands.join(pm.select("_psig", "_pcount"), "_psig")
+            .join(wm.select("_wsig", "_wcount"), "_wsig")
+            .where(F.forall(F.map_entries("_wcount"),
+                            lambda e: F.coalesce(F.col("_pcount")[e["key"]], F.lit(0)) >= e["value"]))
+            .select("_psig", "_wsig"))
+    return (fits.join(ph.select("_psig", "phrase"), "_psig")
+            .join(wd.select("_wsig", "word"), "_wsig").select("phrase", "word"))
 
 
 # ---- prefix codes -----------------------------------------------------------------
