@@ -31,12 +31,6 @@ KMEANS_MAX_ITERATIONS = 120
 
 # ---- postings -> points -------------------------------------------------------
 
-def distinct_postings(postings: DataFrame) -> DataFrame:
-    """Identical repeated rows are one posting.  Copies share every column, so
-    a plain ``distinct`` (a keys-only hash aggregate) removes them."""
-    return postings.distinct()
-
-
 def questions(postings: DataFrame) -> DataFrame:
     return (postings.where(F.col("posting_type") == 1)
             .select(F.col("id").alias("question_id"), "tags").distinct())

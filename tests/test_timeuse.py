@@ -72,3 +72,26 @@ def test_scaled_copy_keeps_means(spark, survey, tmp_dir):
     b = [tuple(r) for r in time_use_grouped(time_use_summary(big)).collect()]
     assert [x[:3] for x in a] == [x[:3] for x in b]
     assert all(abs(u - v) < 1e-9 for x, y in zip(a, b) for u, v in zip(x[3:], y[3:]))
+
+
+def test_labels_and_group_totals_as_columns(spark):
+    from pyspark.sql import functions as F
+    from plinth.plans.timeuse import column_group_totals, label_demographics, typed_survey
+    # Made-up respondents: a null age, a null minute cell and an id that looks numeric.
+    df = spark.createDataFrame([("7", 1.0, 2.0, None, 30.0, None), ("8", 4.0, 1.0, 60.0, None, 120.0)],
+                               "id string, telfs double, tesex double, teage double, t010101 double, t050101 double")
+    typed = typed_survey(df)
+    assert typed.dtypes[0] == ("id", "string")
+    labels = label_demographics()
+    hours = column_group_totals(typed, {"needs": ["t010101"], "work": ["t050101"], "none": []})
+    rows = typed.select(*[labels[k].alias(k) for k in ("working", "sex", "age")],
+                        *[hours[k].alias(k) for k in ("needs", "work", "none")]).collect()
+    assert [tuple(r) for r in rows] == [("working", "female", "elder", 0.5, 0.0, 0.0),
+                                        ("not working", "male", "elder", 0.0, 2.0, 0.0)]
+
+
+def test_cluster_settings_scale_with_cores():
+    from plinth.session import cluster_settings
+    conf = cluster_settings(4000)
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert int(conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 16000
