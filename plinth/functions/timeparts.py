@@ -12,9 +12,17 @@ _FORMATS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 
 def hour_partition_columns(ts: Column | str) -> dict[str, Column]:
-    """Zero-padded year, month, day and hour text of a timestamp (session zone)."""
+    """Zero-padded UTC year, month, day and hour text of a timestamp.
+
+    Derived from epoch seconds, so the result does not depend on the
+    session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return {name: F.date_format(t, fmt) for name, fmt in _FORMATS.items()}
+    secs = F.unix_seconds(t)
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+    hour = F.lpad(F.pmod(F.floor(secs / F.lit(3600)), F.lit(24)).cast("string"), 2, "0")
+    parts = {name: F.date_format(day, fmt) for name, fmt in _FORMATS.items() if name != "hour"}
+    parts["hour"] = hour
+    return parts
 
 
 def with_hour_partition(df, ts: str = "log_hour", order=YEAR_FIRST, path_name: str = "hour_path"):

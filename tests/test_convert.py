@@ -127,3 +127,16 @@ def test_malformed_line_becomes_nulls_and_cleaning_drops_it(spark, tmp_dir):
     assert sum(1 for r in got if all(v is None for v in r)) == 1
     raw = rows.withColumn("log_hour", F.lit("2027-03-01 00:00:00").cast("timestamp"))
     assert [r["device_id"] for r in clean_events(raw).collect()] == ["d1"]
+
+
+def test_hour_parts_ignore_session_zone(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(dt.datetime(2027, 3, 5, 23, 30),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = df.select(*[c.alias(n) for n, c in hour_partition_columns("t").items()]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = df.select(*[c.alias(n) for n, c in hour_partition_columns("t").items()]).first()
+    assert tuple(local) == tuple(utc) == ("2027", "03", "05", "23")
