@@ -29,9 +29,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     column) for the positions to be reproducible.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = (df.repartitionByRange(parts, *order)
-                  .sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # (merging neighbours keeps them in order).
+    ranged = (df.repartitionByRange(*order) if num_partitions is None
+              else df.repartitionByRange(num_partitions, *order))
+    positioned = (ranged.sortWithinPartitions(*order)
                   .select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mid")))
     path = scratch_path(spark, "rank")
