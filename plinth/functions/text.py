@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# One Unicode code point (a surrogate pair counts once); (?s) lets '.' match newlines.
-_CODE_POINT = "(?s)."
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
 def code_points(s: Column) -> Column:
-    """Array of the code points of a string, in order; [] for an empty string."""
-    return F.regexp_extract_all(s, F.lit(_CODE_POINT), 0)
+    """Array of the code points of a string, in order; [] for an empty string.
+
+    Splitting on the empty pattern cuts between code points (a surrogate pair
+    stays whole); it yields one empty piece for an empty string, hence the
+    guard."""
+    return F.when(s == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(s, ""))
 
 
 def lower_code_points(s: Column) -> Column:
