@@ -6,10 +6,12 @@ placements decoded from ``props['requests']`` -> request counts per app,
 country and placement.
 
 Scale notes: the type filter runs before the deduplication window because
-``type`` is part of the event identity, so only request events are shuffled;
-the window keeps one row per identity with a partial group limit before the
-shuffle; the report aggregate combines map-side, so the app holding a tenth of
-all rows does not gather in one task.
+``type`` is part of the event identity, so only request events are shuffled,
+and of their properties only the request payload rides along; the window
+keeps one row per identity with a partial group limit before the shuffle, so
+many copies of one event are cut down per map task; the JSON payload is
+parsed once, after deduplication; the report aggregate combines map-side, so
+the app holding a tenth of all rows does not gather in one task.
 """
 
 from __future__ import annotations

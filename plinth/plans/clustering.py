@@ -1,12 +1,15 @@
 """K-means clustering of answered questions by (language, best answer score).
 
 Points: each answered question becomes ``x = language index * spread`` and
-``y = best answer score`` (floored at 0).  Centres are few (k = 45 by
-default), so each step assigns every point with an unrolled expression over
-the current centres, written into the plan as literals, and reduces the points
-to k sums and counts with a map-side combined aggregate; only those k rows
-reach the driver.  Points are materialized once (checkpointed and cached) and
-reused by every step, and the plan never grows with the iteration count.
+``y = best answer score`` (floored at 0).  Iteration runs over the distinct
+``(x, y)`` points with their multiplicity, which is exact (assignment depends
+only on the coordinates) and bounded by the distinct coordinates rather than
+the number of questions.  That compact table is checkpointed and cached
+once.  Centres are few (k = 45 by default): each step assigns points with
+one unrolled nearest-centre expression over the current centres (passed as
+SQL text in one call) and reduces them to k weighted sums and counts with a
+map-side combined aggregate; only those k rows reach the driver, and the
+plan never grows with the iteration count.
 """
 
 from __future__ import annotations

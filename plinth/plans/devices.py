@@ -2,8 +2,9 @@
 
 An export is the rows of one platform and kind.  Ids are normalized (trimmed,
 unquoted once, lower-cased) and counts typed before any comparison; rows are
-counted as rows, so a device listed twice counts twice.  Membership tests are
-anti/semi joins against the distinct ids of the other export.
+counted as rows, so a device listed twice counts twice.  Membership comes
+from one presence table per (platform, id), built by a single aggregate and
+joined back once; the audit is then a single conditional count per platform.
 """
 
 from __future__ import annotations

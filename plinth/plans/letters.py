@@ -4,8 +4,9 @@ optimal prefix-code sizes of a text corpus.
 Anagram work keys every word by its signature (lower-cased code points,
 sorted), so lookups are equi-joins.  Containment ("which words can be spelled
 from a phrase's letters") is exact without pairing every phrase with every
-word: each word joins only the phrases holding its two rarest letters, and
-the letter counts of those candidates are then compared in full.
+word: work happens per distinct letter multiset, each word joins only the
+phrases holding its two rarest letters and at least as many letters, and the
+letter counts of those candidates are then compared in full.
 """
 
 from __future__ import annotations
