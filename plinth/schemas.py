@@ -46,8 +46,9 @@ POSTING_SCHEMA = T.StructType([
 # Per-device count export: the device id and the count as exported text.
 DEVICE_EXPORT_SCHEMA = T.StructType([T.StructField("idfa", _S), T.StructField("_col1", _S)])
 
-# One record of a post feed file.
+# One record of a post feed file; ``seq`` is optional (array position otherwise).
 POST_RECORD_SCHEMA = T.StructType([
     T.StructField("user", _S), T.StructField("text", _S),
     T.StructField("retweets", _D), T.StructField("retweet_count", _D),
+    T.StructField("seq", _L),
 ])

@@ -86,3 +86,13 @@ def test_export_is_valid_json_lines(spark, tmp_dir):
 def test_global_rank_of_empty_table(spark):
     df = spark.createDataFrame([], "retweets int, text string")
     assert global_rank(df, [F.desc("retweets"), F.asc("text")]).count() == 0
+
+
+def test_feed_records_keep_their_own_seq(spark, tmp_dir):
+    with open(os.path.join(tmp_dir, "gamma.json"), "w") as f:
+        json.dump([{"seq": 10, "user": "z", "text": "t", "retweets": 1.0},
+                   {"seq": 4, "user": "z", "text": "t", "retweets": 2.0}], f)
+    recs = sorted((r["seq"], r["retweets"]) for r in read_post_feeds(spark, tmp_dir).collect())
+    assert recs == [(4, 2.0), (10, 1.0)]
+    assert [tuple(r) for r in dedup_posts(feed_records(read_post_feeds(spark, tmp_dir))).collect()] == \
+        [("gamma", "t", 2, 4)]
