@@ -265,3 +265,42 @@ FROM wchars w JOIN pchars p ON p.c = w.c AND p.n >= w.n
 GROUP BY p.phrase, w.word
 HAVING count(*) = (SELECT k FROM wsize s WHERE s.word = w.word)
 """
+
+# The merge procedure as a recursive query: the state is the list of trees
+# in weight order plus each symbol's depth so far.
+_CODE_CTES = """
+RECURSIVE counts AS (
+  SELECT symbol, count(*) AS n
+  FROM (SELECT unnest(string_split(text, '')) AS symbol FROM posts WHERE text <> '')
+  GROUP BY symbol
+), start AS (
+  SELECT list(struct_pack(w := n, syms := [symbol]) ORDER BY n, symbol) AS trees,
+         list(struct_pack(s := symbol, d := 0)) AS depths
+  FROM counts
+), merging(trees, depths) AS (
+  SELECT trees, depths FROM start
+  UNION ALL
+  SELECT list_concat(list_filter(rest, lambda t: t.w < nw),
+                     [struct_pack(w := nw, syms := ns)],
+                     list_filter(rest, lambda t: t.w >= nw)),
+         list_transform(depths, lambda x: struct_pack(
+             s := x.s, d := x.d + CASE WHEN list_contains(ns, x.s) THEN 1 ELSE 0 END))
+  FROM (SELECT trees[3:] AS rest, trees[1].w + trees[2].w AS nw,
+               list_concat(trees[1].syms, trees[2].syms) AS ns, depths
+        FROM merging WHERE len(trees) > 1)
+), lengths AS (
+  SELECT x.s AS symbol, x.d AS n_bits
+  FROM (SELECT unnest(depths) AS x FROM merging WHERE len(trees) = 1)
+)"""
+
+SYMBOL_CODE_LENGTHS_SQL = "WITH" + _CODE_CTES + """
+SELECT c.symbol, CAST(c.n AS BIGINT) AS n, CAST(l.n_bits AS INTEGER) AS n_bits
+FROM counts c JOIN lengths l USING (symbol)
+"""
+
+CORPUS_CODED_SIZE_SQL = "WITH" + _CODE_CTES + """
+SELECT feed, CAST(count(*) AS BIGINT) AS chars, CAST(sum(l.n_bits) AS BIGINT) AS bits
+FROM (SELECT feed, unnest(string_split(text, '')) AS symbol FROM posts WHERE text <> '') p
+JOIN lengths l USING (symbol)
+GROUP BY feed
+"""
