@@ -394,3 +394,39 @@ SELECT DISTINCT id AS question_id FROM postings WHERE posting_type = 1
 EXCEPT
 SELECT parent_id FROM postings WHERE posting_type = 2
 """
+
+# The iteration as a recursive query over the weighted distinct points: each
+# step recomputes the 45 centres from the previous ones until the movement
+# drops below 20 or 120 steps ran.
+KMEANS_CENTRES_SQL = "WITH RECURSIVE" + _QA_CTES + """,
+weighted AS (SELECT x, y, count(*) AS w FROM points GROUP BY x, y),
+iter(step, centres, moved) AS (
+  SELECT 0, list(struct_pack(x := CAST((c // 3) * 50000 AS BIGINT),
+                             y := CAST(CASE c % 3 WHEN 0 THEN 0 WHEN 1 THEN 10 ELSE 100 END AS BIGINT))
+                 ORDER BY c), CAST(NULL AS DOUBLE)
+  FROM range(45) t(c)
+  UNION ALL
+  SELECT step + 1, new_centres,
+         list_sum(list_transform(list_zip(centres, new_centres),
+             lambda p: CAST((p[1].x - p[2].x) AS DOUBLE) ** 2 + CAST((p[1].y - p[2].y) AS DOUBLE) ** 2))
+  FROM (
+    SELECT i.step, i.centres,
+      (SELECT list(CASE WHEN s.n IS NULL THEN i.centres[k]
+                        ELSE struct_pack(x := CAST(trunc(s.sx / s.n) AS BIGINT),
+                                         y := CAST(trunc(s.sy / s.n) AS BIGINT)) END
+                   ORDER BY k)
+       FROM range(1, 46) r(k)
+       LEFT JOIN (
+         SELECT cl, sum(x * w) AS sx, sum(y * w) AS sy, sum(w) AS n FROM (
+           SELECT x, y, w,
+             list_sort(list_transform(list_zip(i.centres, range(1, 46)),
+               lambda p: struct_pack(d := CAST(x - p[1].x AS DOUBLE) ** 2 + CAST(y - p[1].y AS DOUBLE) ** 2,
+                                     k := p[2])))[1].k AS cl
+           FROM weighted) GROUP BY cl) s ON s.cl = r.k) AS new_centres
+    FROM iter i
+    WHERE i.step < 120 AND (i.moved IS NULL OR i.moved >= 20.0)
+  )
+)
+SELECT CAST(k - 1 AS INTEGER) AS cluster, centres[k].x AS x, centres[k].y AS y
+FROM (SELECT centres FROM iter ORDER BY step DESC LIMIT 1), range(1, 46) r(k)
+"""
