@@ -1,7 +1,8 @@
 """Seeded sampling without replacement, reproducible for a given seed.
 
-A row's draw order is a hash of the seed and its id, which behaves as a random
-permutation; the same seed always draws the same rows.
+A row's draw order is the MD5 digest of ``"<seed>:<id>"``, which behaves as a
+random permutation; the same seed always draws the same rows, and any engine
+with MD5 can reproduce the draw.
 """
 
 from __future__ import annotations
@@ -9,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
+def draw_key(seed: int, id_col: str):
+    """The draw key of a row: hex MD5 of ``"<seed>:<id>"``."""
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col).cast("string")))
+
+
 def _draw_order(seed: int, id_col: str):
-    return [F.xxhash64(F.lit(seed), F.col(id_col)), F.col(id_col)]
+    return [draw_key(seed, id_col), F.col(id_col)]
 
 
 def sample_uniform(points: DataFrame, n: int, seed: int = 42, id_col: str = "id") -> DataFrame:

@@ -395,16 +395,20 @@ EXCEPT
 SELECT parent_id FROM postings WHERE posting_type = 2
 """
 
-# The iteration as a recursive query over the weighted distinct points: each
-# step recomputes the 45 centres from the previous ones until the movement
-# drops below 20 or 120 steps ran.
-KMEANS_CENTRES_SQL = "WITH RECURSIVE" + _QA_CTES + """,
-weighted AS (SELECT x, y, count(*) AS w FROM points GROUP BY x, y),
-iter(step, centres, moved) AS (
+_FIXED_START = """
   SELECT 0, list(struct_pack(x := CAST((c // 3) * 50000 AS BIGINT),
                              y := CAST(CASE c % 3 WHEN 0 THEN 0 WHEN 1 THEN 10 ELSE 100 END AS BIGINT))
                  ORDER BY c), CAST(NULL AS DOUBLE)
-  FROM range(45) t(c)
+  FROM range(45) t(c)"""
+
+
+def _kmeans_iteration_sql(start: str) -> str:
+    """CTEs ``weighted`` and ``iter``: the iteration as a recursive query over
+    the weighted distinct points; each step recomputes every centre from the
+    previous ones until the movement drops below 20 or 120 steps ran."""
+    return """,
+weighted AS (SELECT x, y, count(*) AS w FROM points GROUP BY x, y),
+iter(step, centres, moved) AS (""" + start + """
   UNION ALL
   SELECT step + 1, new_centres,
          list_sum(list_transform(list_zip(centres, new_centres),
@@ -415,18 +419,57 @@ iter(step, centres, moved) AS (
                         ELSE struct_pack(x := CAST(trunc(s.sx / s.n) AS BIGINT),
                                          y := CAST(trunc(s.sy / s.n) AS BIGINT)) END
                    ORDER BY k)
-       FROM range(1, 46) r(k)
+       FROM range(1, len(i.centres) + 1) r(k)
        LEFT JOIN (
          SELECT cl, sum(x * w) AS sx, sum(y * w) AS sy, sum(w) AS n FROM (
            SELECT x, y, w,
-             list_sort(list_transform(list_zip(i.centres, range(1, 46)),
+             list_sort(list_transform(list_zip(i.centres, range(1, len(i.centres) + 1)),
                lambda p: struct_pack(d := CAST(x - p[1].x AS DOUBLE) ** 2 + CAST(y - p[1].y AS DOUBLE) ** 2,
                                      k := p[2])))[1].k AS cl
            FROM weighted) GROUP BY cl) s ON s.cl = r.k) AS new_centres
     FROM iter i
     WHERE i.step < 120 AND (i.moved IS NULL OR i.moved >= 20.0)
   )
-)
+),
+final AS (SELECT centres FROM iter ORDER BY step DESC LIMIT 1)"""
+
+
+KMEANS_CENTRES_SQL = "WITH RECURSIVE" + _QA_CTES + _kmeans_iteration_sql(_FIXED_START) + """
 SELECT CAST(k - 1 AS INTEGER) AS cluster, centres[k].x AS x, centres[k].y AS y
-FROM (SELECT centres FROM iter ORDER BY step DESC LIMIT 1), range(1, 46) r(k)
+FROM final, range(1, len(centres) + 1) r(k)
+"""
+
+_DRAW_KEY = "md5(concat_ws(':', '42', CAST(question_id AS VARCHAR)))"
+
+SAMPLE_PER_LANGUAGE_SQL = "WITH" + _QA_CTES + f"""
+SELECT question_id, x, y FROM points
+QUALIFY row_number() OVER (PARTITION BY x ORDER BY {_DRAW_KEY}, question_id) <= 3
+"""
+
+SAMPLE_UNIFORM_SQL = "WITH" + _QA_CTES + f"""
+SELECT question_id, x, y FROM points ORDER BY {_DRAW_KEY}, question_id LIMIT 45
+"""
+
+_SEEDED_START = f"""
+  SELECT 0, list(struct_pack(x := CAST(x AS BIGINT), y := CAST(y AS BIGINT)) ORDER BY x, question_id),
+         CAST(NULL AS DOUBLE)
+  FROM (SELECT question_id, x, y FROM points
+        QUALIFY row_number() OVER (PARTITION BY x ORDER BY {_DRAW_KEY}, question_id) <= 3)"""
+
+QA_CLUSTER_REPORT_SQL = "WITH RECURSIVE" + _QA_CTES + _kmeans_iteration_sql(_SEEDED_START) + """,
+assigned AS (
+  SELECT p.x, p.y,
+         list_sort(list_transform(list_zip(f.centres, range(1, len(f.centres) + 1)),
+           lambda c: struct_pack(d := CAST(p.x - c[1].x AS DOUBLE) ** 2 + CAST(p.y - c[1].y AS DOUBLE) ** 2,
+                                 k := c[2])))[1].k AS k
+  FROM points p, final f
+),
+per_lang AS (SELECT k, x, count(*) AS n FROM assigned GROUP BY k, x),
+dom AS (SELECT k, arg_min(x, (-n, x)) AS lx, max(n) AS ln, sum(n) AS size FROM per_lang GROUP BY k),
+med AS (SELECT k, CAST(trunc(quantile_cont(y, 0.5)) AS BIGINT) AS median_score FROM assigned GROUP BY k)
+SELECT CAST(d.k - 1 AS INTEGER) AS cluster, f.centres[d.k].x AS centre_x, f.centres[d.k].y AS centre_y,
+       l.tags AS language, 100.0 * d.ln / d.size AS percent, CAST(d.size AS BIGINT) AS size,
+       m.median_score
+FROM dom d JOIN med m USING (k) JOIN langs l ON l.lang_idx * 50000 = d.lx, final f
+ORDER BY m.median_score, cluster
 """
