@@ -302,16 +302,22 @@ def run_clustering(spark: SparkSession, postings: DataFrame, seed: int = 42,
     """The whole job: points, per-language seeds, iteration, report.
 
     The points are materialized once; seeds are drawn from them and the
-    iteration and report run on their compact (weighted) form, which stays
-    cached for the report.
+    iteration and report run on their compact (weighted) form.  The report
+    (at most k rows) is checkpointed so every cache can be released before
+    returning.
     """
     points = materialize(points_from_postings(postings))
-    seeds = [(r["x"], r["y"]) for r in
-             sample_seeds(points, k, seed=seed).orderBy("x", "question_id").collect()]
-    compact = materialize(compact_points(points))
-    points.unpersist()
-    centres = kmeans(compact, seeds, eta, max_iter, compact=False)
-    return cluster_report(compact, centres)
+    try:
+        seeds = [(r["x"], r["y"]) for r in
+                 sample_seeds(points, k, seed=seed).orderBy("x", "question_id").collect()]
+        compact = materialize(compact_points(points))
+    finally:
+        points.unpersist()
+    try:
+        centres = kmeans(compact, seeds, eta, max_iter, compact=False)
+        return cluster_report(compact, centres).checkpoint(eager=True)
+    finally:
+        compact.unpersist()
 
 
 def qa_cluster_report_job(spark, root):
