@@ -111,10 +111,12 @@ def clean_ad_events_job(spark: SparkSession, root: str, dst: str | None = None)
 
 
 def ad_request_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per app, country and placement over the whole cleaned log."""
     return request_report_from_raw(read_event_table(spark, root))
 
 
 def ad_request_report_numeric_job(spark: SparkSession, root: str) -> DataFrame:
+    """The request report where a whole-number slot counts as that many requests."""
     return request_report_from_raw(read_event_table(spark, root), count_numeric=True)
 
 
@@ -127,19 +129,23 @@ def ad_request_report_self_merged_job(spark: SparkSession, root: str) -> DataFra
 
 
 def hourly_ad_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """One request report per hour folder, each hour cleaned on its own."""
     return request_report_from_raw(read_event_table(spark, root), per_hour=True)
 
 
 def merge_hourly_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly reports added up key by key into one report."""
     hourly = request_report_from_raw(read_event_table(spark, root), per_hour=True)
     return merge_reports(hourly.drop("log_hour"))
 
 
 def country_set_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct country ids of all events with a geo id."""
     return country_set(read_event_table(spark, root, columns=["geo_id"]))
 
 
 def dominant_country_by_app_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per app, the country sending the most cleaned events, with its share."""
     raw = read_event_table(spark, root, columns=["crystal_id", "device_id", "geo_id", "st", "time", "type"])
     return dominant_country_by_app(clean_events(raw))
 

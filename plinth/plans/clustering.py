@@ -261,38 +261,46 @@ def _postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_answers_job(spark, root):
+    """Each answered question with the sorted ids of its answers."""
     return question_answers(_postings(spark, root))
 
 
 def best_answer_score_job(spark, root):
+    """Highest answer score per answered question, floored at zero."""
     return best_answer_score(_postings(spark, root))
 
 
 def score_vectors_job(spark, root):
+    """Clustering points: language index times the spread, and best score."""
     return points_from_postings(_postings(spark, root))
 
 
 def sample_per_language_job(spark, root):
+    """Seeded draw of three points per language (the clustering seeds)."""
     points = points_from_postings(_postings(spark, root))
     return sample_per_group(points, "x", KMEANS_KERNELS // len(LANGUAGES), 42, id_col="question_id")
 
 
 def sample_uniform_job(spark, root):
+    """Seeded draw of 45 points from all points."""
     return sample_uniform(points_from_postings(_postings(spark, root)), KMEANS_KERNELS, 42,
                           id_col="question_id")
 
 
 def assign_clusters_job(spark, root):
+    """Nearest of the 45 grid centres for every point."""
     points = points_from_postings(_postings(spark, root))
     return assign_clusters(points, fixed_centres()).select("question_id", "cluster")
 
 
 def kmeans_step_job(spark, root):
+    """One k-means update of the 45 grid centres."""
     points = points_from_postings(_postings(spark, root))
     return centres_frame(spark, update_centres(points, fixed_centres()))
 
 
 def kmeans_centres_job(spark, root):
+    """K-means from the grid centres until they stop moving (at most 120 steps)."""
     return centres_frame(spark, kmeans(points_from_postings(_postings(spark, root)), fixed_centres()))
 
 
@@ -321,14 +329,17 @@ def run_clustering(spark: SparkSession, postings: DataFrame, seed: int = 42,
 
 
 def qa_cluster_report_job(spark, root):
+    """The whole clustering job: seeds per language, iteration and per-cluster report."""
     return run_clustering(spark, _postings(spark, root))
 
 
 def median_best_score_by_language_job(spark, root):
+    """Per language, answered questions and their median best score."""
     return median_score_by_language(points_from_postings(_postings(spark, root)))
 
 
 def unanswered_questions_job(spark, root):
+    """Question ids that no answer names as its parent."""
     return unanswered_questions(_postings(spark, root))
 
 

@@ -56,10 +56,12 @@ def write_day_reports(totals: DataFrame, path: str) -> None:
 # ---- jobs ----------------------------------------------------------------------
 
 def shifted_day_totals_job(spark, root):
+    """Hourly counts per series rolled into days that start at 22:00."""
     return shifted_day_totals(read_table(spark, root, "hourly_counts"))
 
 
 def marker_day_totals_job(spark, root):
+    """Hourly counts per series rolled into days advanced by each 22:00 line."""
     return marker_day_totals(read_table(spark, root, "hourly_counts"))
 
 

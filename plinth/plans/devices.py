@@ -91,6 +91,7 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_audit_job(spark, root):
+    """Per platform: export sizes, requesters without opens, heavy openers without requests."""
     return device_audit(_rows(spark, root))
 
 
@@ -100,22 +101,27 @@ def device_audit_from_exports(spark: SparkSession, exports_root: str) -> DataFra
 
 
 def heavy_devices_job(spark, root):
+    """App-open rows whose count is above 20."""
     return heavy_devices(_rows(spark, root))
 
 
 def requesters_without_opens_job(spark, root):
+    """Ad-request rows whose device never appears among the platform's opens."""
     return requesters_without_opens(_rows(spark, root))
 
 
 def device_lookup_job(spark, root):
+    """Every export row of the opted-out (all-zero) device id."""
     return device_lookup(_rows(spark, root), [OPTED_OUT_ID])
 
 
 def devices_in_either_export_job(spark, root):
+    """Distinct devices per platform in the open or the request export."""
     return devices_in_either(_rows(spark, root))
 
 
 def devices_in_both_exports_job(spark, root):
+    """Distinct devices per platform in both exports."""
     return devices_in_both(_rows(spark, root))
 
 

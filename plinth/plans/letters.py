@@ -185,31 +185,38 @@ def corpus_coded_size(texts: DataFrame, by: str = "feed", text: str = "text") ->
 # ---- jobs ----------------------------------------------------------------------
 
 def letter_signatures_job(spark, root):
+    """Every distinct vocabulary word with its sorted-letter signature and length."""
     return letter_signatures(read_table(spark, root, "vocab"))
 
 
 def anagram_classes_job(spark, root):
+    """The vocabulary grouped into anagram classes."""
     return anagram_classes(read_table(spark, root, "vocab"))
 
 
 def anagram_lookup_job(spark, root):
+    """For every word used in posts, the vocabulary words with the same letters."""
     return anagram_lookup(text_pieces(read_table(spark, root, "posts")), read_table(spark, root, "vocab"))
 
 
 def spellable_words_job(spark, root):
+    """For each staff name, the vocabulary words its letters can spell."""
     return spellable_words(read_table(spark, root, "staff").select(F.col("name").alias("phrase")),
                            read_table(spark, root, "vocab"))
 
 
 def symbol_frequencies_job(spark, root):
+    """Every character of the post corpus with its count, rarest first."""
     return symbol_frequencies(read_table(spark, root, "posts"))
 
 
 def symbol_code_lengths_job(spark, root):
+    """Optimal prefix-code length of every character of the post corpus."""
     return symbol_code_lengths(read_table(spark, root, "posts"))
 
 
 def corpus_coded_size_job(spark, root):
+    """Characters and coded bits per feed under the corpus-wide code."""
     return corpus_coded_size(read_table(spark, root, "posts"))
 
 

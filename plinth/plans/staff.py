@@ -31,50 +31,61 @@ def team_age_quantifiers(staff: DataFrame) -> DataFrame:
 
 
 def match_and_append_job(spark, root):
+    """Roster rows confirmed by a change row, followed by all change rows."""
     return match_and_append(_staff(spark, root), _changes(spark, root), ["id", "name"])
 
 
 def union_all_staff_job(spark, root):
+    """Roster and change rows together, repeats kept."""
     return union_all(_staff(spark, root), _changes(spark, root))
 
 
 def mean_age_by_team_job(spark, root):
+    """Unrounded mean age per team."""
     return mean_by_key(_staff(spark, root), "team", "age", name="mean_age").select(
         "team", F.col("mean_age").cast("double"))
 
 
 def rounded_mean_age_job(spark, root):
+    """Mean age per team and seniority, rounded and sorted."""
     return rounded_means(_staff(spark, root).withColumnRenamed("age", "mean_age"),
                          ["team", "seniority"], ["mean_age"]).select(
         "team", "seniority", F.col("mean_age").cast("double"))
 
 
 def cogroup_names_job(spark, root):
+    """For every id, the roster names and the change names."""
     return cogroup_values(_staff(spark, root), _changes(spark, root), "id", "name", "name",
                           left_name="staff_names", right_name="change_names")
 
 
 def names_by_team_job(spark, root):
+    """All roster names per team, sorted."""
     return group_values(_staff(spark, root), "team", "name", name="names")
 
 
 def staff_id_union_job(spark, root):
+    """Ids on the roster or in the changes."""
     return set_union(_staff(spark, root).select("id"), _changes(spark, root).select("id"))
 
 
 def staff_id_intersect_job(spark, root):
+    """Ids both on the roster and in the changes."""
     return set_intersect(_staff(spark, root).select("id"), _changes(spark, root).select("id"))
 
 
 def staff_id_difference_job(spark, root):
+    """Roster ids no change row mentions."""
     return set_difference(_staff(spark, root).select("id"), _changes(spark, root).select("id"))
 
 
 def known_change_ids_job(spark, root):
+    """Change rows about people already on the roster."""
     return present_keys(_changes(spark, root), _staff(spark, root).select("id"), "id")
 
 
 def team_age_quantifiers_job(spark, root):
+    """Per team, whether all ages are plausible and whether anyone is over 65."""
     return team_age_quantifiers(_staff(spark, root))
 
 

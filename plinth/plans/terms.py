@@ -105,27 +105,33 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_wiki_dump_job(spark, root):
+    """Page lines of the article dump split into title and text."""
     return _pages(spark, root).select("line_no", "title", "text")
 
 
 def rank_languages_job(spark, root):
+    """All 15 languages ranked by article mentions, zeros kept."""
     return rank_terms(_pages(spark, root), LANGUAGES)
 
 
 def rank_mentioned_languages_job(spark, root):
+    """Mentioned languages ranked by article mentions."""
     return rank_mentioned_terms(_pages(spark, root), LANGUAGES)
 
 
 def language_index_job(spark, root):
+    """Inverted index from language to the article line numbers mentioning it."""
     return (inverted_index(_pages(spark, root), LANGUAGES)
             .select(F.col("term").alias("language"), F.col("ids").alias("line_nos")))
 
 
 def rank_from_index_job(spark, root):
+    """Languages ranked by the size of their index entries."""
     return rank_from_index(language_index_job(spark, root))
 
 
 def language_popularity_job(spark, root):
+    """Article mentions beside tagged question counts per language."""
     return language_popularity(_pages(spark, root), read_table(spark, root, "postings"))
 
 

@@ -161,22 +161,27 @@ def _summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_use_summary_job(spark, root):
+    """Each respondent reduced to labels and hours of needs, work and other."""
     return _summary(spark, root)
 
 
 def time_use_grouped_job(spark, root):
+    """Unrounded mean hours per labour status, sex and age group."""
     return time_use_grouped(_summary(spark, root))
 
 
 def time_use_grouped_sql_job(spark, root):
+    """The grouped means through SQL over a view, to one decimal."""
     return time_use_grouped_sql(_summary(spark, root))
 
 
 def time_use_rounded_job(spark, root):
+    """The grouped means rounded to whole hours."""
     return time_use_rounded(_summary(spark, root))
 
 
 def mean_primary_needs_by_age_job(spark, root):
+    """Mean hours of primary needs per age group."""
     return mean_primary_needs_by_age(_summary(spark, root))
 
 
@@ -193,6 +198,7 @@ def scaled_time_use_grouped_job(spark: SparkSession, root: str, copies: int = 11
 
 
 def survey_column_classes_job(spark, root):
+    """Which survey columns feed each activity class."""
     return survey_column_classes(read_table(spark, root, "survey"))
 
 
