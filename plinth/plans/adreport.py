@@ -121,9 +121,11 @@ def ad_request_report_numeric_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_request_report_self_merged_job(spark: SparkSession, root: str) -> DataFrame:
-    """The report as the original hourly job published it: the true report
-    merged with itself, so every count is doubled.  Kept for comparing
-    against figures produced by that job."""
+    """The request report merged with itself, every count doubled.
+
+    Hourly reports that were produced by merging a report with itself carry
+    doubled counts; this gives the same figures for reconciling with them.
+    """
     report = request_report_from_raw(read_event_table(spark, root))
     return merge_reports(report, report)
 
