@@ -30,6 +30,7 @@ def test_feed_files_with_either_count_field(spark, tmp_dir):
     assert dd == [("alpha", "a body", 20, 0), ("beta", "b body", 51, 0)]
 
 
+# Feed names, users and texts in these tests are made up.
 def test_later_feed_wins_first_record_within(spark):
     df = spark.createDataFrame([("x", 0, "u", "t", 1.0), ("x", 1, "u", "t", 2.0),
                                 ("y", 0, "v", "t", 3.0), ("y", 1, "v", "t", 4.0)], POSTS)

@@ -11,6 +11,7 @@ from plinth.operators.relational import (cogroup_values, dominant_value, group_q
 PEOPLE = "id long, name string, age int, team string, seniority string"
 
 
+# The roster rows below are made up for the tests.
 @pytest.fixture
 def left(spark):
     return spark.createDataFrame([(1, "Ann", 20, "APP", "new"), (2, "Bo", 150, "WEB", "old"),

@@ -9,6 +9,7 @@ from plinth.plans.terms import (inverted_index, rank_from_index, rank_mentioned_
                                 term_doc_count)
 from plinth.sources.text import non_pages, parse_pages, read_tagged_pages
 
+# Made-up articles.
 ARTICLES = [
     ("1", "Groovy is pretty interesting, and so is Erlang"),
     ("2", "Scala and Java run on the JVM"),
