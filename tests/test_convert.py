@@ -140,3 +140,14 @@ def test_hour_parts_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     utc = df.select(*[c.alias(n) for n, c in hour_partition_columns("t").items()]).first()
     assert tuple(local) == tuple(utc) == ("2027", "03", "05", "23")
+
+
+def test_hour_first_layout(spark, sf_small, tmp_dir):
+    from plinth.functions.timeparts import HOUR_FIRST
+    src, dst = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "dst")
+    lines = read_table(spark, sf_small, "ad_events")
+    lines = lines.withColumns(hour_partition_columns("log_hour")).drop("log_hour")
+    lines.write.partitionBy("hour", "year", "month", "day").json(src)
+    path = convert_hour(spark, src, dst, "2027-03-05 13:00", order=HOUR_FIRST)
+    assert path.endswith("hour=13/year=2027/month=03/day=05")
+    assert read_converted(spark, path, with_partitions=False).count() == expected(spark, sf_small, "2027-03-05 13:00:00")
