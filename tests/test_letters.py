@@ -127,3 +127,9 @@ def test_code_jobs_match_python(spark, sf_mid):
     sizes = {r["feed"]: (r["chars"], r["bits"]) for r in corpus_coded_size_job(spark, sf_mid).collect()}
     want = {f: (sum(c.values()), sum(n * depth[s] for s, n in c.items())) for f, c in per_feed.items() if c}
     assert sizes == want
+
+
+def test_signature_lowercases_each_code_point_alone(spark):
+    # A word-final capital sigma lower-cases to the plain sigma when taken alone.
+    got = letter_signatures(words(spark, ["ΟΔΟΣ"])).first()["signature"]
+    assert got == "".join(sorted("οδοσ"))
