@@ -151,3 +151,22 @@ def test_hour_first_layout(spark, sf_small, tmp_dir):
     path = convert_hour(spark, src, dst, "2027-03-05 13:00", order=HOUR_FIRST)
     assert path.endswith("hour=13/year=2027/month=03/day=05")
     assert read_converted(spark, path, with_partitions=False).count() == expected(spark, sf_small, "2027-03-05 13:00:00")
+
+
+def test_stream_stopped_mid_run_then_finished(spark, sf_small, tmp_dir):
+    import time
+    from plinth.streaming.convert import start_incremental_conversion
+    src, dst, ckpt, full = (os.path.join(tmp_dir, n) for n in ("src", "dst", "ckpt", "full"))
+    stage(spark, sf_small, src)
+    query = start_incremental_conversion(spark, src, dst, ckpt, max_files_per_trigger=5,
+                                         available_now=False, processing_time="200 milliseconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 2):
+        time.sleep(0.2)
+    query.stop()
+    partial = read_converted(spark, dst).count()
+    assert 0 < partial < expected(spark, sf_small)
+    convert_incremental(spark, src, dst, ckpt, max_files_per_trigger=50)
+    backfill_hours(spark, src, full, "2027-03-01 00:00:00", "2027-03-16 00:00:00")
+    rows = lambda df: Counter(tuple(r) for r in df.withColumn("props", F.to_json("props")).collect())
+    assert rows(read_converted(spark, dst)) == rows(read_converted(spark, full))
