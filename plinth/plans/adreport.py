@@ -195,7 +195,8 @@ _PROPS_TIES = "log_hour, props['requests'] NULLS LAST"
 _HOUR_TIES = "props['requests'] NULLS LAST"
 
 CLEAN_AD_EVENTS_SQL = "WITH " + _CLEAN_CTE.format(type_filter="", within="", order=_ALL_TIES) + """
-SELECT log_hour, crystal_id, device_id, geo AS geo_id, cat, version, nt, st * 1000 AS st,
+SELECT timezone('UTC', log_hour) AS log_hour, crystal_id, device_id, geo AS geo_id, cat, version,
+       nt, st * 1000 AS st,
        time, type, type AS event_type, app_version, sdk_version, props
 FROM clean
 """
@@ -206,8 +207,16 @@ AD_REQUEST_REPORT_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad
 AD_REQUEST_REPORT_NUMERIC_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_PROPS_TIES)
                                  + _REPORT_TAIL.format(within="", numeric=_NUMERIC))
 
-HOURLY_AD_REPORTS_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="log_hour,", order=_HOUR_TIES)
-                         + _REPORT_TAIL.format(within="log_hour,", numeric=""))
+_HOURLY_REPORTS = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="log_hour,",
+                                               order=_HOUR_TIES)
+                   + _REPORT_TAIL.format(within="log_hour,", numeric=""))
+
+# The hour as a plain UTC timestamp, the way Spark returns it.
+HOURLY_AD_REPORTS_SQL = """
+SELECT timezone('UTC', log_hour) AS log_hour, crystal_id, country_geo_id, placement, request_count,
+       result_count
+FROM (""" + _HOURLY_REPORTS + """) hourly
+"""
 
 AD_REQUEST_REPORT_SELF_MERGED_SQL = """
 SELECT crystal_id, country_geo_id, placement, 2 * request_count AS request_count,
@@ -219,7 +228,7 @@ MERGE_HOURLY_REPORTS_SQL = """
 SELECT crystal_id, country_geo_id, placement,
        CAST(sum(request_count) AS BIGINT) AS request_count,
        CAST(sum(result_count) AS BIGINT) AS result_count
-FROM (""" + HOURLY_AD_REPORTS_SQL + """) hourly
+FROM (""" + _HOURLY_REPORTS + """) hourly
 GROUP BY ALL
 """
 
