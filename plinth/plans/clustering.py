@@ -369,10 +369,13 @@ centres AS (
          CASE c % 3 WHEN 0 THEN 0 WHEN 1 THEN 10 ELSE 100 END AS cy
   FROM range(45) t(c)
 ),
+grid AS (SELECT list(struct_pack(cx := cx, cy := cy) ORDER BY cluster) AS cs FROM centres),
 assigned AS (
   SELECT question_id, x, y,
-         arg_min(cluster, ((CAST(x AS DOUBLE) - cx) ** 2 + (CAST(y AS DOUBLE) - cy) ** 2, cluster)) AS cluster
-  FROM points, centres GROUP BY question_id, x, y
+         CAST(list_sort(list_transform(list_zip((SELECT cs FROM grid), range(45)),
+           lambda c: struct_pack(d := (CAST(x AS DOUBLE) - c[1].cx) ** 2 + (CAST(y AS DOUBLE) - c[1].cy) ** 2,
+                                 k := c[2])))[1].k AS INTEGER) AS cluster
+  FROM points
 )"""
 
 QUESTION_ANSWERS_SQL = "WITH" + _QA_CTES + """
@@ -452,8 +455,8 @@ final AS (SELECT centres FROM iter ORDER BY step DESC LIMIT 1)"""
 
 
 KMEANS_CENTRES_SQL = "WITH RECURSIVE" + _QA_CTES + _kmeans_iteration_sql(_FIXED_START) + """
-SELECT CAST(k - 1 AS INTEGER) AS cluster, centres[k].x AS x, centres[k].y AS y
-FROM final, range(1, len(centres) + 1) r(k)
+SELECT CAST(k - 1 AS INTEGER) AS cluster, c.x, c.y
+FROM (SELECT unnest((SELECT centres FROM final)) AS c, generate_subscripts((SELECT centres FROM final), 1) AS k)
 """
 
 _DRAW_KEY = "md5(concat_ws(':', '42', CAST(question_id AS VARCHAR)))"
@@ -476,17 +479,18 @@ _SEEDED_START = f"""
 QA_CLUSTER_REPORT_SQL = "WITH RECURSIVE" + _QA_CTES + _kmeans_iteration_sql(_SEEDED_START) + """,
 assigned AS (
   SELECT p.x, p.y,
-         list_sort(list_transform(list_zip(f.centres, range(1, len(f.centres) + 1)),
+         list_sort(list_transform(list_zip((SELECT centres FROM final), range(1, (SELECT len(centres) FROM final) + 1)),
            lambda c: struct_pack(d := CAST(p.x - c[1].x AS DOUBLE) ** 2 + CAST(p.y - c[1].y AS DOUBLE) ** 2,
                                  k := c[2])))[1].k AS k
-  FROM points p, final f
+  FROM points p
 ),
 per_lang AS (SELECT k, x, count(*) AS n FROM assigned GROUP BY k, x),
 dom AS (SELECT k, arg_min(x, (-n, x)) AS lx, max(n) AS ln, sum(n) AS size FROM per_lang GROUP BY k),
 med AS (SELECT k, CAST(trunc(quantile_cont(y, 0.5)) AS BIGINT) AS median_score FROM assigned GROUP BY k)
-SELECT CAST(d.k - 1 AS INTEGER) AS cluster, f.centres[d.k].x AS centre_x, f.centres[d.k].y AS centre_y,
+SELECT CAST(d.k - 1 AS INTEGER) AS cluster, (SELECT centres FROM final)[d.k].x AS centre_x,
+       (SELECT centres FROM final)[d.k].y AS centre_y,
        l.tags AS language, 100.0 * d.ln / d.size AS percent, CAST(d.size AS BIGINT) AS size,
        m.median_score
-FROM dom d JOIN med m USING (k) JOIN langs l ON l.lang_idx * 50000 = d.lx, final f
+FROM dom d JOIN med m USING (k) JOIN langs l ON l.lang_idx * 50000 = d.lx
 ORDER BY m.median_score, cluster
 """

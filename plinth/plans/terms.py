@@ -155,8 +155,10 @@ terms(language, list_pos) AS (VALUES ('JavaScript', 0), ('Java', 1), ('PHP', 2),
 
 _MENTIONS = """
 mentions AS (
-  SELECT t.language, p.line_no FROM pages p, terms t
-  WHERE list_contains(string_split(p.text, ' '), t.language)
+  SELECT line_no, unnest(list_distinct(list_intersect(string_split(text, ' '),
+           ['JavaScript', 'Java', 'PHP', 'Python', 'C#', 'C++', 'Ruby', 'CSS', 'Objective-C', 'Perl',
+            'Scala', 'Haskell', 'MATLAB', 'Clojure', 'Groovy']))) AS language
+  FROM pages
 ),
 counts AS (SELECT language, count(*) AS doc_count FROM mentions GROUP BY language)"""
 
