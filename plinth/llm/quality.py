@@ -21,6 +21,8 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 # A document is rejected when failed lines hold more than this share of its words.
 MAX_LOST_PERCENT = 40
+# Longer lines are prose even if they hold a phrase of site chrome.
+MAX_BOILERPLATE_CHARS = 160
 
 # Phrases of site chrome, as they stand in lower-case text.
 BOILERPLATE = [
@@ -41,66 +43,77 @@ def _words(text: Column) -> Column:
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """Number of words inside any run of ``window`` words that occurs twice or more."""
+    """Number of words inside any run of ``window`` words that occurs twice or more.
+
+    ``words`` is read once per run, so it should be a column or a bound value.
+    """
     def covered(at: Column) -> Column:
         steps = F.transform(at, lambda x, k: F.coalesce(F.least(F.get(at, k + 1) - x, F.lit(window)), F.lit(window)))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
 
     def places(rows: Column) -> Column:
-        return F.array_sort(F.transform(
+        return F.sort_array(F.transform(
             F.filter(rows, lambda x, i: F.coalesce(x["h"] == F.get(rows, i + 1)["h"], F.lit(False))
                      | F.coalesce((i > 0) & (x["h"] == F.get(rows, i - 1)["h"]), F.lit(False))),
             lambda x: x["i"]))
 
     def count(hashes: Column) -> Column:
-        ranked = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        ranked = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
             _let(_let(ranked, places), covered))
 
-    return F.when(F.size(words) <= window, F.lit(0).cast("long")).otherwise(_let(
-        words, lambda w: _let(F.transform(F.sequence(F.lit(1), F.size(w) - (window - 1)),
-                                          lambda i: F.xxhash64(F.slice(w, i, window))), count)))
+    def runs(hashed: Column) -> Column:
+        return F.transform(F.slice(hashed, 1, F.size(hashed) - (window - 1)),
+                           lambda x, i: F.xxhash64(x, *(F.get(hashed, i + k) for k in range(1, window))))
+
+    return F.when(F.size(words) <= window, F.lit(0).cast("long")).otherwise(
+        _let(_let(F.transform(words, lambda x: F.xxhash64(x)), runs), count))
 
 
 def bad_line(line: Column) -> Column:
     """Whether one line fails the rules on punctuation, navigation, shouting or boilerplate."""
-    count = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
-    marks = F.regexp_count(line, F.lit(r"[#*$%&|<>~^=_\\{}!]"))
-    crumbs = F.regexp_count(line, F.lit("\\x20[|»›>•·]\\x20"))
-    shouted = (count >= 4) & (F.upper(line) == line) & (F.lower(line) != line)
-    phrases = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (marks * 5 > count) | (crumbs >= 2) | shouted | ((count <= 25) & phrases)
+    length = F.length(line)
+    marks = F.length(F.regexp_replace(line, r"[^#*$%&|<>~^=_\\{}!]+", ""))
+    crumbs = line.rlike("(?:\\x20[|»›>•·]\\x20.*){2}")
+    # The first test ends at the first small letter, so that prose costs nothing.
+    shouted = (~line.rlike("^[^a-z]*[a-z]")) & (length >= 20) & (F.upper(line) == line) & (F.lower(line) != line)
+    phrases = (length <= MAX_BOILERPLATE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    return shouted | (marks * 20 > length) | crumbs | phrases
 
 
 def quality(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a ``quality`` struct of counts and verdicts for every row.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    lost_words (words of failed lines), base_failed, kept and clean_text (the
-    lines that passed).  Null and empty texts have no words, so they fail the
-    length rule.  Repeated rows are judged alike; an existing column named
-    ``quality`` is replaced.
+    lost_words (words of failed lines), base_failed and kept.  Null and empty
+    texts have no words, so they fail the length rule.  Repeated rows are judged
+    alike; an existing column named ``quality`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    good = F.filter(lines, lambda x: ~bad_line(x))
-    words = _words(whole)
-    facts = F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(words).alias("n_repeat_words"),
-        F.array_join(good, "\n").alias("clean_text"))
+    by_line = _let(lines, lambda x: F.struct(
+        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        F.size(_words(F.array_join(F.filter(x, bad_line), "\n"))).cast("long").alias("lost_words")))
+    by_word = _let(_words(whole), lambda x: F.struct(
+        F.size(x).cast("long").alias("n_words"), repeated_words(x).alias("n_repeat_words")))
 
     def judge(x: Column) -> Column:
-        lost = x["n_words"] - F.regexp_count(x["clean_text"], F.lit(r"[^\x20\x09-\x0D]+"))
-        failed = (x["n_words"] < MIN_WORDS) | (x["n_repeat_words"] * 100 > x["n_words"] * MAX_REPEATED_PERCENT)
-        return F.struct(*(x[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text")),
-                        lost.alias("lost_words"), failed.alias("base_failed"),
-                        (~failed & (lost * 100 <= x["n_words"] * MAX_LOST_PERCENT)).alias("kept"))
-
-    return docs.withColumn("quality", _let(facts, judge))
+        n, lost = x["words"]["n_words"], x["lines"]["lost_words"]
+        repeated = x["words"]["n_repeat_words"]
+        failed = (n < MIN_WORDS) | (repeated * 100 > n * MAX_REPEATED_PERCENT)
+        return F.struct(
+            n.alias("n_words"),
+            (F.length(whole) - F.length(F.regexp_replace(whole, r"[^\x20\x09-\x0D]+", ""))).cast("long").alias("word_chars"),
+            F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            x["lines"]["n_dup_lines"].alias("n_dup_lines"), repeated.alias("n_repeat_words"), lost.alias("lost_words"),
+            failed.alias("base_failed"), (~failed & (lost * 100 <= n * MAX_LOST_PERCENT)).alias("kept"))
+
+    return docs.withColumn("quality", _let(F.struct(by_word.alias("words"), by_line.alias("lines")), judge))
+
+
+def clean_text(text: Column) -> Column:
+    """The lines of ``text`` that pass the line rules."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda x: ~bad_line(x)), "\n")
 
 
 def drop_low_quality(docs: DataFrame, text: str = "text") -> DataFrame:
