@@ -16,7 +16,7 @@ from plinth.llm.decontaminate import remove_contaminated
 from plinth.llm.mixing import mixed_corpus
 from plinth.llm.ngram_join import drop_near_duplicates
 from plinth.llm.quality import drop_low_quality
-from plinth.llm.toxicity import drop_toxic, fit_weights, held_out
+from plinth.llm.toxicity import drop_toxic, held_out, learn_toxicity
 from plinth.session import scratch_path
 from plinth.sources.tables import read_table
 
@@ -24,7 +24,7 @@ from plinth.sources.tables import read_table
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the clause grammar does not find toxic."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out())
-    return drop_toxic(docs, fit_weights(docs, labels))
+    return drop_toxic(docs, *learn_toxicity(docs, labels))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

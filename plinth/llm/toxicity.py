@@ -5,20 +5,25 @@ one a negation that reaches over the next words, one reported speech.  Composed,
 they decide what an insult or threat means where it stands: aimed at someone,
 plain, negated or reported.  A document's score is a weighted sum over its matched
 clauses, and the weights are fitted to labelled documents, starting from given ones.
+
+Insults come from a word list and, for languages and slang that it lacks, from word
+stems that labelled documents show to be toxic.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm.words import ALPHANUMERIC, hash_words, text_slices
+from plinth.session import checkpoint_root
 from plinth.sources.tables import read_table
 
 INSULTS = """
@@ -38,11 +43,16 @@ NEGATION_REACH = 3
 EVENTS = ("aimed_insult", "insult", "threat", "negated", "reported")
 # Log odds of a document without events, and what each kind of clause adds, before any label is seen.
 PRIOR = {"base": -3.5, "aimed_insult": 4.5, "insult": 3.5, "threat": 4.5, "negated": 0.5, "reported": 0.8}
-# Labelled documents used to fit the weights.
+# Labelled documents used to learn stems and fit the weights.
 FIT_ROWS = 10_000
 # Clauses of one kind beyond this number add nothing to a score.
 MOST_CLAUSES = 20
 THRESHOLD = 0.7
+# Lengths of word stems, and how many toxic documents must show one that the list leaves unexplained.
+STEM_CHARS = range(3, 9)
+STEM_DOCUMENTS = 3
+# A stem must be so many times as common among toxic documents as among others.
+STEM_RATIO = 15
 
 _TOKEN = re.compile(r"[^\W_]+|[.!?;\n]")
 
@@ -68,13 +78,13 @@ def compose_grammar(reach: int = NEGATION_REACH) -> dict[tuple[tuple[bool, int,
     return moves
 
 
-def clause_events(text: str, classes: Mapping[str, str], moves: Mapping) -> list[int]:
-    """How many clauses of ``text`` have each of EVENTS as their gravest event."""
+def clause_events(text: str, classes: Mapping[str, str], stems: tuple[str, ...], moves: Mapping) -> list[int]:
+    """How often ``text`` has each of EVENTS, clause by clause."""
     counts = [0] * len(EVENTS)
     clause: list[str] = []
     for token in [*_TOKEN.findall(text.lower()), "."]:
         if token not in ".!?;\n":
-            clause.append(classes.get(token, "word"))
+            clause.append(classes.get(token) or ("insult" if token.startswith(stems) else "word"))
             continue
         if "insult" in clause or "threat" in clause:
             state = ("target" in clause, 0, False)
@@ -86,56 +96,102 @@ def clause_events(text: str, classes: Mapping[str, str], moves: Mapping) -> list
     return counts
 
 
-def match_clauses(docs: DataFrame, text: str = "text", insults: Sequence[str] = INSULTS) -> DataFrame:
+def match_clauses(docs: DataFrame, text: str = "text", stems: Sequence[str] = ()) -> DataFrame:
     """``docs`` with ``text`` replaced by an ``events`` array: matches of each of EVENTS.
 
-    Whole texts are scanned for the words of insults and threats; only texts with
-    one run through the grammar.  Null and empty texts have no events.
+    Whole texts are searched for insults, ``stems`` of further ones, and threats;
+    texts with one run through the grammar.  Null and empty texts have no events.
     """
     classes = {w: kind for kind, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS),
-                                           ("threat", THREATS), ("insult", insults)) for w in words}
+                                           ("threat", THREATS), ("insult", INSULTS)) for w in words}
     names = [c for c in docs.columns if c != text]
     moves = compose_grammar()
+    whole = "|".join(re.escape(w) for w, kind in classes.items() if kind in ("insult", "threat"))
+    grave = rf"(?:^|[^\pL\pN])(?:(?:{whole})(?:[^\pL\pN]|$)" + "".join("|" + re.escape(x) for x in stems) + ")"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grave = " ".join(w for w, kind in classes.items() if kind in ("insult", "threat")).encode()
-        wanted = np.unique(hash_words(np.frombuffer(grave, np.uint8), np.array([0, len(grave)]), ALPHANUMERIC)[0])
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
             events = [[0] * len(EVENTS)] * len(column)
-            for row, data, offsets in text_slices(column):
-                words, bounds = hash_words(data, offsets, ALPHANUMERIC)
-                found = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, words), len(wanted) - 1)] == words)
-                for i in np.unique(np.searchsorted(bounds, found, "right") - 1).tolist():
-                    events[row + i] = clause_events(column[row + i].as_py(), classes, moves)
+            found = pc.match_substring_regex(column, grave, ignore_case=True).fill_null(False)
+            for i in np.flatnonzero(found.to_numpy(zero_copy_only=False)).tolist():
+                events[i] = clause_events(column[i].as_py(), classes, tuple(stems), moves)
             yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in names), pa.array(events, pa.list_(pa.int32()))],
                                              [*names, "events"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    return docs.select(*names, text).mapInArrow(scan, f"{fields}, events array<int>")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != text)
+    return docs.select(*names, text).mapInArrow(scan, f"{fields}events array<int>")
 
 
 def _clauses(event: int) -> Column:
     return F.least(F.col("events")[event], F.lit(MOST_CLAUSES))
 
 
-def fit_weights(docs: DataFrame, labels: DataFrame, ident: str = "doc_id", text: str = "text",
-                label: str = "toxic", rows: int = FIT_ROWS) -> dict[str, float]:
-    """Weights fitted to at most ``rows`` labelled documents, chosen by a hash of their ids.
+def repeated_stems(text: str, among: frozenset[str] | None = None) -> set[str]:
+    """Stems of STEM_CHARS letters with which two or more words of ``text`` begin."""
+    seen = Counter()
+    for word, times in Counter(x for x in _TOKEN.findall(text.lower()) if len(x) > 2).items():
+        for stem in {word[:k] for k in STEM_CHARS}:
+            if among is None or stem in among:
+                seen[stem] += times
+    return {stem for stem, times in seen.items() if times > 1}
+
 
-    Logistic regression held near PRIOR, so that kinds of clauses which no label
-    shows keep their given weight.  Null labels and ids are left out; without
-    labels the result is PRIOR.
+def learn_stems(sample: DataFrame) -> list[str]:
+    """Stems that mark toxic documents which the word list leaves without events.
+
+    ``sample`` has text and label.  A stem counts for a document if two words begin
+    with it.  Of the stems that others hardly show, those that explain the most
+    documents not yet explained are taken, so words that merely recur in copies of
+    one document add nothing.
+    """
+    def stems_of(among: frozenset[str] | None):
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [sorted(repeated_stems(x or "", among)) for x in batch.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["stems"])
+        return scan
+
+    unexplained = match_clauses(sample.filter("label = 1").withColumn("own", F.col("text"))).filter(F.aggregate("events", F.lit(0), lambda n, x: n + x) == 0)
+    unexplained = unexplained.select("own").mapInArrow(stems_of(None), "stems array<string>").checkpoint()
+    toxic = {r[0]: r[1] for r in unexplained.select(F.explode("stems").alias("stem")).groupBy("stem").agg(F.count("*").alias("n"))
+             .filter(F.col("n") >= STEM_DOCUMENTS).collect()}
+    if not toxic:
+        return []
+    sizes = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
+    clean = {r[0]: r[1] for r in sample.filter("label = 0").select("text").mapInArrow(stems_of(frozenset(toxic)), "stems array<string>")
+             .select(F.explode("stems").alias("stem")).groupBy("stem").count().collect()}
+    marks = {x for x, n in toxic.items() if n * sizes.get(0, 0) >= STEM_RATIO * clean.get(x, 0) * sizes[1]}
+    open_documents = [marks.intersection(r[0]) for r in unexplained.collect()]
+    stems = []
+    while True:
+        gain = Counter(x for found in open_documents for x in found)
+        best = max(gain, key=lambda x: (gain[x], len(x), x), default=None)
+        if best is None or gain[best] < STEM_DOCUMENTS:
+            return sorted(stems)
+        stems.append(best)
+        open_documents = [found for found in open_documents if best not in found]
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, ident: str = "doc_id", text: str = "text",
+                   label: str = "toxic", rows: int = FIT_ROWS) -> tuple[list[str], dict[str, float]]:
+    """Stems and weights learned from at most ``rows`` labelled documents, chosen by a hash of their ids.
+
+    The weights come from a logistic regression held near PRIOR, so that kinds of
+    clauses which no label shows keep their given weight.  Null labels and ids are
+    left out; without labels the result is no stem and PRIOR.
     """
-    chosen = (labels.select(F.col(ident).alias("_id"), F.col(label).alias("_label")).dropna()
+    checkpoint_root(docs.sparkSession)
+    chosen = (labels.select(F.col(ident).alias("_id"), F.col(label).alias("label")).dropna()
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
-    seen = match_clauses(docs.join(F.broadcast(chosen), docs[ident] == chosen["_id"]).select("_label", F.col(text).alias("text")))
-    table = (seen.groupBy("_label", *(_clauses(i).alias(e) for i, e in enumerate(EVENTS)))
+    sample = docs.join(F.broadcast(chosen), docs[ident] == chosen["_id"]).select("label", F.col(text).alias("text")).checkpoint()
+    stems = learn_stems(sample)
+    table = (match_clauses(sample, stems=stems).groupBy("label", *(_clauses(i).alias(e) for i, e in enumerate(EVENTS)))
              .agg(F.count("*").alias("n")).toArrow())
     start = np.array(list(PRIOR.values()))
     if not len(table):
-        return dict(PRIOR)
-    y, n = (table.column(c).to_numpy().astype(float) for c in ("_label", "n"))
+        return stems, dict(PRIOR)
+    y, n = (table.column(c).to_numpy().astype(float) for c in ("label", "n"))
     x = np.column_stack([np.ones(len(y)), *(table.column(e).to_numpy() for e in EVENTS)]).astype(float)
     weights = start.copy()
     for _ in range(50):
@@ -143,7 +199,7 @@ def fit_weights(docs: DataFrame, labels: DataFrame, ident: str = "doc_id", text:
         slope = x.T @ (n * (p - y)) + (weights - start)
         step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.eye(len(start)), slope)
         weights -= np.clip(step, -1, 1)
-    return dict(zip(PRIOR, weights.tolist(), strict=True))
+    return stems, dict(zip(PRIOR, weights.tolist(), strict=True))
 
 
 def toxicity_score(weights: Mapping[str, float]) -> Column:
@@ -157,16 +213,17 @@ def held_out(ident: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(ident).cast("string")) % 3 == 1, F.lit(False))
 
 
-def drop_toxic(docs: DataFrame, weights: Mapping[str, float], text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, stems: Sequence[str], weights: Mapping[str, float], text: str = "text",
+               threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, as they are."""
-    scored = match_clauses(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_scan")), "_scan")
+    scored = match_clauses(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_scan")), "_scan", stems)
     return scored.filter(toxicity_score(weights) < threshold).select("_row.*")
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of the documents table, with weights learned from two thirds of its labels."""
+    """Toxicity of the documents table, learned from two thirds of its labels."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    weights = fit_weights(docs, read_table(spark, root, "labels").filter(~held_out()))
+    stems, weights = learn_toxicity(docs, read_table(spark, root, "labels").filter(~held_out()))
     score = toxicity_score(weights)
-    return match_clauses(docs).select("doc_id", held_out().alias("held_out"), score.alias("score"),
-                                      (score >= THRESHOLD).cast("int").alias("predicted"), "events")
+    return match_clauses(docs, stems=stems).select("doc_id", held_out().alias("held_out"), score.alias("score"),
+                                                   (score >= THRESHOLD).cast("int").alias("predicted"), "events")
