@@ -36,7 +36,7 @@ FREQUENT_NGRAMS = 1 << 17
 FRAGMENTS = 8
 # Rows of the broadcast table that preselects texts for verification.
 ID_SLOTS = 1 << 18
-SKETCH_WORDS = 8
+SKETCH_WORDS = 32
 
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
