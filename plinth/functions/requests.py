@@ -2,8 +2,9 @@
 
 The payload is JSON text: an object from placement to an object from slot to a
 value.  It is parsed once into ``map<string, map<string, variant>>``; a payload
-that is missing, malformed or not an object of objects parses to null and so
-yields no placements.
+that is missing, not strictly valid JSON or not an object of objects parses to
+null and so yields no placements.  So does one that names a key twice: which of
+the two values is meant can't be told.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ REQUESTS_TYPE = "map<string,map<string,variant>>"
 
 def parse_requests(payload: Column) -> Column:
     """Placement -> slot -> value map, or null for an unusable payload."""
-    return F.from_json(payload, REQUESTS_TYPE)
+    # The parser stops after one value, so a second one behind the payload shows
+    # that it was read to its end.
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",{}]"))).try_cast(f"array<{REQUESTS_TYPE}>")
+    return F.get(F.filter(F.slice(pair, 1, 1), lambda placements: (F.size(pair) == 2) & ~F.exists(
+        F.map_values(placements), lambda slots: slots.isNull())), 0)
 
 
 def slot_requests(count_numeric: bool = False):

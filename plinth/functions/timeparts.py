@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, functions as F
 
 YEAR_FIRST = ("year", "month", "day", "hour")
-HOUR_FIRST = ("hour", "year", "month", "day")
+HOUR_FIRST = ("hour", "day", "month", "year")
 _FORMATS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 

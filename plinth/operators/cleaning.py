@@ -15,7 +15,10 @@ EVENT_IDENTITY = ("crystal_id", "device_id", "time", "type", "geo_id")
 
 def drop_incomplete(events: DataFrame, required: Sequence[str] = REQUIRED_EVENT_FIELDS) -> DataFrame:
     """Drop rows with a null in any required field (pushed into the scan)."""
-    return events.dropna(subset=list(required))
+    complete = F.lit(True)
+    for name in required:
+        complete = complete & F.col(name).isNotNull()
+    return events.where(complete)
 
 
 def normalize_events(events: DataFrame) -> DataFrame:
@@ -34,12 +37,12 @@ def normalize_events(events: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def _remaining_order(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
-    """A canonical last tie-break over the other columns, so a re-run or a
-    retried task keeps the same copy: scalar columns ascending (filled values
-    before nulls), then fuller maps and arrays first, then a 64-bit hash of
-    the nested values.  Nested values are sized and hashed rather than sorted
-    on, so the shuffle never carries a second copy of a large map."""
+def tie_values(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
+    """Values whose ascending order (nulls last) decides between copies that
+    tie otherwise, so a re-run or a retried task keeps the same one: scalar
+    columns, fuller maps and arrays first, then a 64-bit hash of the nested
+    values.  Nested values are sized and hashed rather than sorted on, so the
+    shuffle never carries a second copy of a large map."""
     cols, nested = [], []
     for field in df.schema.fields:
         if field.name in exclude:
@@ -47,26 +50,27 @@ def _remaining_order(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
         if isinstance(field.dataType, (T.MapType, T.ArrayType, T.StructType)):
             nested.append(field)
         else:
-            cols.append(F.col(field.name).asc_nulls_last())
+            cols.append(F.col(field.name))
     hashed = []
     for field in nested:
         c = F.col(field.name)
         if isinstance(field.dataType, T.MapType):
-            cols.append(F.coalesce(F.size(c), F.lit(-1)).desc())
+            cols.append(-F.coalesce(F.size(c), F.lit(-1)))
             hashed.append(F.map_entries(c))
         else:
             if isinstance(field.dataType, T.ArrayType):
-                cols.append(F.coalesce(F.size(c), F.lit(-1)).desc())
+                cols.append(-F.coalesce(F.size(c), F.lit(-1)))
             hashed.append(c)
     if hashed:
-        cols.append(F.xxhash64(*hashed).asc())
+        cols.append(F.xxhash64(*hashed))
     return cols
 
 
 def dedup_earliest(events: DataFrame, keys: Sequence[str] = EVENT_IDENTITY,
-                   order: Sequence[str] = ("st",), within: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per key: the lowest ``order`` value, ties broken by the
-    other columns (see ``_remaining_order``).
+                   order: Sequence[str] = ("st",), within: Sequence[str] = (),
+                   ties: Sequence[Column] | None = None) -> DataFrame:
+    """Keep one row per key: the lowest ``order`` value, ties broken by ``ties``,
+    by default by the other columns (see ``tie_values``).
 
     ``row_number() == 1`` plans as a partial ``WindowGroupLimit`` before the
     shuffle, so a group with many re-deliveries is cut to one row per map task
@@ -74,8 +78,10 @@ def dedup_earliest(events: DataFrame, keys: Sequence[str] = EVENT_IDENTITY,
     partition keys, e.g. ``log_hour`` to clean each hour on its own.
     """
     part = list(within) + list(keys)
-    tie = _remaining_order(events, exclude=part + list(order) + ["event_type"])
-    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_last() for c in order], *tie)
+    if ties is None:
+        ties = tie_values(events, exclude=part + list(order) + ["event_type"])
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_last() for c in order],
+                                          *[c.asc_nulls_last() for c in ties])
     return (events.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
@@ -85,7 +91,8 @@ def events_of_type(events: DataFrame, kind: str, column: str = "type") -> DataFr
     return events.where(F.col(column) == F.lit(kind))
 
 
-def clean_events(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def clean_events(raw: DataFrame, within: Sequence[str] = (),
+                 ties: Sequence[Column] | None = None) -> DataFrame:
     """Completeness filter, normalization, then removal of re-delivered copies.
 
     Among copies with the same lowest ``st`` the one filed first (lowest
@@ -94,4 +101,4 @@ def clean_events(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     order = ["st"] + (["log_hour"] if "log_hour" in raw.columns and "log_hour" not in within else [])
     return (raw.transform(drop_incomplete)
             .transform(normalize_events)
-            .transform(lambda df: dedup_earliest(df, order=order, within=within)))
+            .transform(lambda df: dedup_earliest(df, order=order, within=within, ties=ties)))

@@ -6,8 +6,9 @@ partitions balanced even when many rows share a leading key value), each row
 gets its position inside its partition, and a tiny table of partition sizes
 turns that into a global position (the same scheme as ``RDD.zipWithIndex``:
 only one count per partition reaches the driver).  The positioned rows are
-written once to the shared checkpoint folder so both uses read the same
-partition numbering.
+checkpointed once so both uses read the same partition numbering, and the rows
+stay in order.  Spark removes the checkpoint with the result if
+``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from plinth.session import scratch_path
+from plinth.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row within partition
 
@@ -36,9 +37,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     positioned = (ranged.sortWithinPartitions(*order)
                   .select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mid")))
-    path = scratch_path(spark, "rank")
-    positioned.write.parquet(path)
-    stored = spark.read.parquet(path).withColumn(
+    checkpoint_root(spark)
+    stored = positioned.checkpoint().withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
     # One count per partition: bounded by the partition count, safe to collect
     # and broadcast.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plinth.functions.geo import country_geo_id
 from plinth.functions.requests import parse_requests, placement_request_count
-from plinth.operators.cleaning import clean_events, events_of_type
+from plinth.operators.cleaning import EVENT_IDENTITY, clean_events, events_of_type, tie_values
 from plinth.operators.relational import dominant_value, merge_counts
 from plinth.session import scratch_path
 from plinth.sources.adlogs import read_event_table
@@ -74,14 +74,17 @@ def request_report_from_raw(raw: DataFrame, count_numeric: bool = False,
     """Clean, then report.  Request events are selected before cleaning, which
     keeps the result (``type`` is part of the event identity) and shrinks the
     shuffle; ``per_hour`` cleans and reports each ``log_hour`` on its own.
-    Only the request payload travels through the deduplication shuffle (as a
-    plain column, which also orders copies tied on ``st``), not the whole
-    property map."""
+    Only the request payload travels through the deduplication shuffle, with the
+    values that decide between tied copies, not the whole property map; so the
+    copies kept are those of ``clean_events`` over the full events."""
     within = ["log_hour"] if per_hour else []
-    requests = events_of_type(raw, "ad_request").select(
-        "log_hour", "crystal_id", "device_id", "geo_id", "st", "time", "type",
-        F.col("props")["requests"].alias("requests"))
-    clean = clean_events(requests, within=within)
+    requests = events_of_type(raw, "ad_request")
+    own = [*EVENT_IDENTITY, "st", "log_hour"]
+    values = tie_values(requests, exclude=own)
+    ties = [f"_tie{i}" for i in range(len(values))]
+    narrow = requests.select(*own, F.col("props")["requests"].alias("requests"),
+                             *[v.alias(t) for v, t in zip(values, ties, strict=True)])
+    clean = clean_events(narrow, within=within, ties=[F.col(t) for t in ties])
     return ad_request_report(clean, count_numeric, by=within)
 
 
@@ -191,8 +194,6 @@ _NUMERIC = "WHEN json_type(v) IN ('BIGINT', 'UBIGINT') THEN CAST(v AS BIGINT)"
 # Copies tied on the lowest st: first filed, then filled values first.
 _ALL_TIES = ("log_hour, cat NULLS LAST, version NULLS LAST, nt NULLS LAST, "
              "app_version NULLS LAST, sdk_version NULLS LAST, coalesce(cardinality(props), -1) DESC")
-_PROPS_TIES = "log_hour, props['requests'] NULLS LAST"
-_HOUR_TIES = "props['requests'] NULLS LAST"
 
 CLEAN_AD_EVENTS_SQL = "WITH " + _CLEAN_CTE.format(type_filter="", within="", order=_ALL_TIES) + """
 SELECT timezone('UTC', log_hour) AS log_hour, crystal_id, device_id, geo AS geo_id, cat, version,
@@ -201,14 +202,14 @@ SELECT timezone('UTC', log_hour) AS log_hour, crystal_id, device_id, geo AS geo_
 FROM clean
 """
 
-AD_REQUEST_REPORT_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_PROPS_TIES)
+AD_REQUEST_REPORT_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_ALL_TIES)
                          + _REPORT_TAIL.format(within="", numeric=""))
 
-AD_REQUEST_REPORT_NUMERIC_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_PROPS_TIES)
+AD_REQUEST_REPORT_NUMERIC_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_ALL_TIES)
                                  + _REPORT_TAIL.format(within="", numeric=_NUMERIC))
 
 _HOURLY_REPORTS = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="log_hour,",
-                                               order=_HOUR_TIES)
+                                               order=_ALL_TIES)
                    + _REPORT_TAIL.format(within="log_hour,", numeric=""))
 
 # The hour as a plain UTC timestamp, the way Spark returns it.

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plinth.operators.relational import group_median
+from plinth.operators.relational import group_median, set_image
 from plinth.operators.sampling import sample_per_group, sample_uniform
 from plinth.sources.tables import read_table
 
@@ -338,6 +338,12 @@ def median_best_score_by_language_job(spark, root):
     return median_score_by_language(points_from_postings(_postings(spark, root)))
 
 
+def squared_scores_job(spark, root):
+    """The squares of the distinct question scores."""
+    score = F.col("score").cast("long")
+    return set_image(_postings(spark, root), score * score, where=F.col("posting_type") == 1)
+
+
 def unanswered_questions_job(spark, root):
     """Question ids that no answer names as its parent."""
     return unanswered_questions(_postings(spark, root))
@@ -409,6 +415,10 @@ FROM points p JOIN langs l ON p.x = l.lang_idx * 50000
 GROUP BY l.tags
 """
 
+SQUARED_SCORES_SQL = """
+SELECT DISTINCT CAST(score AS BIGINT) * score AS value FROM postings WHERE posting_type = 1
+"""
+
 UNANSWERED_QUESTIONS_SQL = """
 SELECT DISTINCT id AS question_id FROM postings WHERE posting_type = 1
 EXCEPT

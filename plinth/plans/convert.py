@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plinth.functions.geo import country_geo_id
-from plinth.functions.timeparts import YEAR_FIRST, hour_key, partition_hour_key
+from plinth.functions.timeparts import HOUR_FIRST, YEAR_FIRST, hour_key, partition_hour_key
 from plinth.schemas import (AD_EVENT_SCHEMA, CONVERTED_COLUMNS, HOUR_PARTITION_SCHEMA,
                             HOUR_PARTITIONS)
 from pyspark.sql import types as T
@@ -43,20 +44,43 @@ def read_converted(spark: SparkSession, path: str, with_partitions: bool = True)
     return spark.read.schema(converted_schema(with_partitions)).parquet(path)
 
 
+def refuse_stream_folder(spark: SparkSession, dst: str) -> None:
+    """Fail if a streaming conversion owns ``dst``: readers of such a folder see
+    only what the stream wrote, so batch output in it would be lost."""
+    try:
+        spark.read.text(f"{dst.rstrip('/')}/_spark_metadata/*")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        raise ValueError(f"{dst} belongs to a streaming conversion; choose another folder")
+
+
+def convert_all_hours(spark: SparkSession, src: str, dst: str, order=HOUR_FIRST) -> None:
+    """Convert every source hour into folders nested in ``order``, in one job.
+
+    Hour first, one hour of the day is read across all days from one folder.  The
+    job fails if ``dst`` exists, so no hour is ever converted twice.
+    """
+    events = spark.read.schema(HOUR_PARTITION_SCHEMA).option("basePath", src).json(src)
+    converted(events).write.mode("errorifexists").partitionBy(*order).parquet(dst)
+
+
 def convert_hour(spark: SparkSession, src: str, dst: str, hour: datetime | str,
                  shift_hours: int = 0, order=YEAR_FIRST) -> str:
     """Convert one hour; the output goes to the same hour (``shift_hours``
-    moves it) under ``dst`` and the job fails if that hour already exists.
-    Returns the written hour path."""
-    events = read_hourly_json(spark, src, hour, order=order)
+    moves it) under ``dst``.  The job fails, and writes nothing, if that hour
+    already exists or the source hour does not.  Returns the written hour path."""
+    refuse_stream_folder(spark, dst)
+    events = read_hourly_json(spark, src, hour, order=order, missing_ok=False)
     return write_hourly_parquet(converted(events), dst, hour, order, shift_hours)
 
 
 def read_hour_range(spark: SparkSession, src: str, start: datetime | str,
                     end: datetime | str) -> DataFrame:
     """All source hours from ``start`` (floored to the hour) to ``end``,
-    inclusive, with their text partition values; folders outside the range
-    are never listed into the scan."""
+    inclusive, with their text partition values; only the files of those
+    folders are read."""
     events = (spark.read.schema(HOUR_PARTITION_SCHEMA)
               .option("basePath", src).json(src))
     key = partition_hour_key()
@@ -71,6 +95,7 @@ def backfill_hours(spark: SparkSession, src: str, dst: str, start: datetime | st
     table.  There is no shuffle: source splits come from one hour folder
     each, so every task writes into one or two hour folders.
     """
+    refuse_stream_folder(spark, dst)
     out = converted(read_hour_range(spark, src, start, end))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*HOUR_PARTITIONS).parquet(dst))

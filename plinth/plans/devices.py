@@ -2,9 +2,8 @@
 
 An export is the rows of one platform and kind.  Ids are normalized (trimmed,
 unquoted once, lower-cased) and counts typed before any comparison; rows are
-counted as rows, so a device listed twice counts twice.  Membership comes
-from one presence table per (platform, id), built by a single aggregate and
-joined back once; the audit is then a single conditional count per platform.
+counted as rows, so a device listed twice counts twice.  The audit counts rows
+per (platform, id) first, which also tells membership, and then adds them up.
 """
 
 from __future__ import annotations
@@ -26,17 +25,12 @@ def export(rows: DataFrame, kind: str) -> DataFrame:
 
 def device_presence(rows: DataFrame) -> DataFrame:
     """One row per (platform, id): whether it occurs in the opens and in the
-    requests export.  Every membership question below is a lookup here, so
-    the exports are scanned once and joined once on (platform, idfa)."""
+    requests export."""
     return rows.groupBy("platform", "idfa").agg(
         F.bool_or(F.col("kind") == OPENS).alias("in_opens"),
         F.bool_or(F.col("kind") == REQUESTS).alias("in_requests"))
 
 
-def _with_presence(rows: DataFrame) -> DataFrame:
-    return rows.join(device_presence(rows), on=["platform", "idfa"], how="inner")
-
-
 def heavy_devices(rows: DataFrame, threshold: int = HEAVY_THRESHOLD) -> DataFrame:
     """App-open rows whose known count is strictly above the threshold."""
     return (export(rows, OPENS).where(F.col("count") > threshold)
@@ -68,20 +62,19 @@ def devices_in_both(rows: DataFrame) -> DataFrame:
 
 def device_audit(rows: DataFrame, threshold: int = HEAVY_THRESHOLD) -> DataFrame:
     """Per platform: export sizes, requesters missing from opens, heavy openers
-    and heavy openers missing from requests, as one conditional count over
-    the rows joined with their presence flags."""
+    and heavy openers missing from requests, from one scan without a join."""
     kind = F.col("kind")
-    heavy = (kind == OPENS) & (F.col("count") > threshold)
+    per_device = rows.where(kind.isin(OPENS, REQUESTS)).groupBy("platform", "idfa").agg(
+        F.count_if(kind == OPENS).alias("o"), F.count_if(kind == REQUESTS).alias("r"),
+        F.count_if((kind == OPENS) & (F.col("count") > threshold)).alias("h"))
 
-    def n(cond):
-        return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
+    def only(n: str, missing: str):
+        return F.sum(F.when(F.col(missing) == 0, F.col(n)).otherwise(0))
 
-    return (_with_presence(rows.where(kind.isin(OPENS, REQUESTS))).groupBy("platform").agg(
-        n(kind == OPENS).alias("opens"),
-        n(kind == REQUESTS).alias("requests"),
-        n((kind == REQUESTS) & ~F.col("in_opens")).alias("requesters_without_opens"),
-        n(heavy).alias("heavy_openers"),
-        n(heavy & ~F.col("in_requests")).alias("heavy_without_requests")))
+    return per_device.groupBy("platform").agg(
+        F.sum("o").alias("opens"), F.sum("r").alias("requests"),
+        only("r", "o").alias("requesters_without_opens"),
+        F.sum("h").alias("heavy_openers"), only("h", "r").alias("heavy_without_requests"))
 
 
 # ---- jobs ----------------------------------------------------------------------

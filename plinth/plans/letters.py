@@ -19,9 +19,6 @@ from pyspark.sql import DataFrame, functions as F
 from plinth.functions.text import char_counts, code_points, letter_signature, lower_code_points
 from plinth.sources.tables import read_table
 
-# Alphabet bound above which code lengths are joined instead of broadcast.
-BROADCAST_SYMBOLS = 1 << 20
-
 
 # ---- anagrams -------------------------------------------------------------------
 
@@ -102,7 +99,7 @@ def spellable_words(phrases: DataFrame, words: DataFrame, phrase: str = "phrase"
     p_single = pm.select("_psig", "_plen", F.explode("_pset").alias("k1"), F.lit("").alias("k2"))
     p_pairs = (pm.select("_psig", "_plen", F.posexplode("_pset").alias("i", "k1"), "_pset")
                .select("_psig", "_plen", "k1",
-                       F.explode(F.slice("_pset", F.col("i") + 2, 1 << 20)).alias("k2")))
+                       F.explode(F.slice("_pset", F.col("i") + 2, F.size("_pset"))).alias("k2")))
     pk = p_single.unionByName(p_pairs).alias("pk")
     wk = word_keys.alias("wk")
     cands = pk.join(wk, (F.col("pk.k1") == F.col("wk.k1")) & (F.col("pk.k2") == F.col("wk.k2"))
@@ -176,7 +173,6 @@ def corpus_coded_size(texts: DataFrame, by: str = "feed", text: str = "text") ->
     lengths = code_lengths(rows)
     spark = texts.sparkSession
     table = spark.createDataFrame([(s, int(b)) for s, b in lengths.items()], "symbol string, n_bits int")
-    table = F.broadcast(table) if len(lengths) <= BROADCAST_SYMBOLS else table
     return (per_group.join(table, "symbol")
             .groupBy(by).agg(F.sum("n").cast("long").alias("chars"),
                              F.sum(F.col("n") * F.col("n_bits")).cast("long").alias("bits")))

@@ -20,6 +20,10 @@ from plinth.sources.tables import read_table
 from plinth.sources.text import parse_pages
 
 
+# Document ids per block of the blocked index.
+BLOCK_IDS = 1 << 16
+
+
 def terms_frame(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
     """The term list with its list position (the tie order of ``rank_terms``)."""
     return spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, list_pos int")
@@ -71,9 +75,18 @@ def inverted_index(docs: DataFrame, terms: Sequence[str], doc_id: str = "line_no
             .agg(F.array_sort(F.collect_set(doc_id)).alias("ids")))
 
 
+def index_blocks(docs: DataFrame, terms: Sequence[str], doc_id: str = "line_no") -> DataFrame:
+    """The inverted index in blocks of document ids, so that no row holds all
+    documents of a common term."""
+    block = F.floor(F.col(doc_id) / BLOCK_IDS).alias("block")
+    return (term_mentions(docs, terms, doc_id).groupBy("term", block)
+            .agg(F.collect_set(doc_id).alias("ids")))
+
+
 def rank_from_index(index: DataFrame, ids: str = "line_nos", term: str = "language") -> DataFrame:
-    """Ranking from an existing index, without rescanning the documents."""
-    counts = index.select(F.col(term).alias("term"), F.size(ids).cast("long").alias("doc_count"))
+    """Ranking from an existing index, whole or in blocks, without rescanning the documents."""
+    counts = (index.groupBy(F.col(term).alias("term"))
+              .agg(F.sum(F.size(ids)).cast("long").alias("doc_count")))
     ranked = rank_small(counts, [F.desc("doc_count"), F.asc("term")])
     return ranked.select(F.col("term").alias("language"), "doc_count",
                          F.col("rank").cast("int").alias("rank"))
@@ -127,7 +140,12 @@ def language_index_job(spark, root):
 
 def rank_from_index_job(spark, root):
     """Languages ranked by the size of their index entries."""
-    return rank_from_index(language_index_job(spark, root))
+    return rank_from_index(index_blocks(_pages(spark, root), LANGUAGES), "ids", "term")
+
+
+def term_doc_count_job(spark, root):
+    """Number of articles that mention Java."""
+    return term_doc_count(_pages(spark, root), "Java").select(F.lit("Java").alias("term"), "doc_count")
 
 
 def language_popularity_job(spark, root):
@@ -164,6 +182,11 @@ counts AS (SELECT language, count(*) AS doc_count FROM mentions GROUP BY languag
 
 PARSE_WIKI_DUMP_SQL = "WITH" + _PAGES_CTE + "\nSELECT line_no, title, text FROM pages\n"
 
+TERM_DOC_COUNT_SQL = "WITH" + _PAGES_CTE + """
+SELECT 'Java' AS term, count(*) FILTER (WHERE list_contains(string_split(text, ' '), 'Java')) AS doc_count
+FROM pages
+"""
+
 RANK_LANGUAGES_SQL = "WITH" + _PAGES_CTE + "," + _TERMS + "," + _MENTIONS + """
 SELECT t.language, CAST(coalesce(c.doc_count, 0) AS BIGINT) AS doc_count,
        CAST(row_number() OVER (ORDER BY coalesce(c.doc_count, 0) DESC, t.list_pos) AS INTEGER) AS rank

@@ -28,17 +28,19 @@ def hour_path(root: str, hour: datetime | str, order=YEAR_FIRST, shift_hours: in
 
 
 def read_hourly_json(spark: SparkSession, root: str, hour: datetime | str,
-                     schema: T.StructType = AD_EVENT_SCHEMA, order=YEAR_FIRST) -> DataFrame:
+                     schema: T.StructType = AD_EVENT_SCHEMA, order=YEAR_FIRST,
+                     missing_ok: bool = True) -> DataFrame:
     """One hour directory of JSON lines (plain or gzipped), local or remote.
 
-    A missing hour is an empty table; any other failure raises.  A malformed
+    A missing hour is an empty table, or an error without ``missing_ok``; any
+    other failure raises.  A malformed
     line becomes a row of nulls, which completeness filters drop.
     """
     path = hour_path(root, hour, order)
     try:
         return spark.read.schema(schema).json(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in (exc.getCondition() or "") or "Path does not exist" in str(exc):
+        if missing_ok and ("PATH_NOT_FOUND" in (exc.getCondition() or "") or "Path does not exist" in str(exc)):
             return spark.createDataFrame([], schema)
         raise
 

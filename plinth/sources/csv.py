@@ -21,10 +21,12 @@ def wide_numeric_schema(names: list[str]) -> T.StructType:
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """A survey export with a header: the header names the columns, the first
-    is a string id and the rest are doubles (typed by position)."""
+    is a string id and the rest are doubles (typed by position).  All files must
+    have the same header: one that differs fails the read instead of moving
+    values to other columns."""
     names = spark.read.option("header", True).csv(path).columns
     return (spark.read.schema(wide_numeric_schema(names))
-            .option("header", True).option("mode", "PERMISSIVE").csv(path))
+            .option("header", True).option("enforceSchema", False).csv(path))
 
 
 def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:

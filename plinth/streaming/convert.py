@@ -15,24 +15,24 @@ from pyspark.sql.streaming import StreamingQuery
 from plinth.plans.convert import converted
 from plinth.schemas import HOUR_PARTITION_SCHEMA, HOUR_PARTITIONS
 
+# By default Spark passes over files a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 def start_incremental_conversion(spark: SparkSession, src: str, dst: str, checkpoint: str,
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True,
-                                 processing_time: str | None = None,
-                                 max_file_age: str | None = None) -> StreamingQuery:
+                                 processing_time: str | None = None) -> StreamingQuery:
     """Start the stream; the caller decides how long it runs.
 
     ``max_files_per_trigger`` bounds a micro-batch (a backlog of many hours
-    is worked off in slices); ``max_file_age`` (e.g. ``"3d"``) bounds the set
-    of seen files the source keeps, which matters once the folder holds years
-    of hours.
+    is worked off in slices).  Files count however old their time stamps are:
+    copied logs often keep their original ones.  The folder ``dst`` belongs to
+    the stream; batch converters refuse it.
     """
-    reader = spark.readStream.schema(HOUR_PARTITION_SCHEMA).option("basePath", src)
+    reader = spark.readStream.schema(HOUR_PARTITION_SCHEMA).option("basePath", src).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     events = reader.json(src)
     writer = (converted(events).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)

@@ -132,3 +132,31 @@ def test_overflowing_st_does_not_fail(spark):
     rows = [event(st=2 ** 62), event(device_id="d2")]
     kept = clean_events(frame(spark, rows)).collect()
     assert sorted((r["device_id"], r["st"]) for r in kept) == [("d1", None), ("d2", 1700000100000)]
+
+
+def test_reports_use_the_copies_that_cleaning_keeps(spark):
+    import os
+    from plinth.plans.adreport import request_report_from_raw
+    from plinth.sources.adlogs import read_event_table
+    payload = {k: json.dumps({"A": {"1": ["t"] * n}}) for k, n in (("small", 1), ("large", 5))}
+    # Copies that tie on st and hour: the one with a filled version stays, though its payload sorts last.
+    tied = frame(spark, [event(version=None, props={"requests": payload["large"]}), event(props={"requests": payload["small"]}),
+                         event(device_id="d2", props={"requests": payload["large"]}), event(device_id="d2", props={"requests": payload["small"], "results": "{}"})])
+    stored = [read_event_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))]
+    for raw in [tied, *stored]:
+        for numeric in (False, True):
+            assert report_rows(request_report_from_raw(raw, numeric)) == report_rows(ad_request_report(clean_events(raw), numeric))
+    assert [r[3] for r in report_rows(request_report_from_raw(tied))] == [2]
+
+
+def test_hourly_reports_worked_by_hand(spark):
+    import datetime as dt
+    from plinth.plans.adreport import request_report_from_raw
+    hours = [dt.datetime(2027, 3, 1, h) for h in (0, 1)]
+    # One event, sent again within the hour and once more in the next one.
+    raw = frame(spark, [event(log_hour=hours[0]), event(log_hour=hours[0], st=1700000200), event(log_hour=hours[1], st=1700000300)])
+    hourly = request_report_from_raw(raw, per_hour=True)
+    assert sorted((r["log_hour"], r["placement"], r["request_count"]) for r in hourly.collect()) == [
+        (hours[0], "A", 2), (hours[0], "B", 0), (hours[1], "A", 2), (hours[1], "B", 0)]
+    merged = merge_reports(hourly.drop("log_hour"))
+    assert report_rows(merged) == [("app1", 1076000000, "A", 4, 0), ("app1", 1076000000, "B", 0, 0)]

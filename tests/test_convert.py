@@ -109,7 +109,7 @@ def test_with_hour_partition(spark):
     df = spark.createDataFrame([(dt.datetime(2027, 3, 5, 7),)], "log_hour timestamp")
     r = with_hour_partition(df, order=HOUR_FIRST).first()
     assert (r["year"], r["month"], r["day"], r["hour"]) == ("2027", "03", "05", "07")
-    assert r["hour_path"] == "hour=07/year=2027/month=03/day=05"
+    assert r["hour_path"] == "hour=07/day=05/month=03/year=2027"
 
 
 def test_malformed_line_becomes_nulls_and_cleaning_drops_it(spark, tmp_dir):
@@ -147,9 +147,9 @@ def test_hour_first_layout(spark, sf_small, tmp_dir):
     src, dst = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "dst")
     lines = read_table(spark, sf_small, "ad_events")
     lines = lines.withColumns(hour_partition_columns("log_hour")).drop("log_hour")
-    lines.write.partitionBy("hour", "year", "month", "day").json(src)
+    lines.write.partitionBy("hour", "day", "month", "year").json(src)
     path = convert_hour(spark, src, dst, "2027-03-05 13:00", order=HOUR_FIRST)
-    assert path.endswith("hour=13/year=2027/month=03/day=05")
+    assert path.endswith("hour=13/day=05/month=03/year=2027")
     assert read_converted(spark, path, with_partitions=False).count() == expected(spark, sf_small, "2027-03-05 13:00:00")
 
 
@@ -170,3 +170,40 @@ def test_stream_stopped_mid_run_then_finished(spark, sf_small, tmp_dir):
     backfill_hours(spark, src, full, "2027-03-01 00:00:00", "2027-03-16 00:00:00")
     rows = lambda df: Counter(tuple(r) for r in df.withColumn("props", F.to_json("props")).collect())
     assert rows(read_converted(spark, dst)) == rows(read_converted(spark, full))
+
+
+def test_stream_takes_files_with_old_time_stamps(spark, sf_small, tmp_dir):
+    import time
+    src, dst, ckpt = (os.path.join(tmp_dir, n) for n in ("src", "dst", "ckpt"))
+    stage(spark, sf_small, src, where=F.col("day") < "06")
+    convert_incremental(spark, src, dst, ckpt)
+    before = {os.path.join(d, n) for d, _, names in os.walk(src) for n in names}
+    stage(spark, sf_small, src, where=F.col("day") >= "06", mode="append")
+    old = time.time() - 10 * 86400
+    for d, _, names in os.walk(src):
+        for n in names:
+            if os.path.join(d, n) not in before:
+                os.utime(os.path.join(d, n), (old, old))
+    convert_incremental(spark, src, dst, ckpt)
+    assert read_converted(spark, dst).count() == expected(spark, sf_small)
+
+
+def test_batch_converters_refuse_a_stream_folder(spark, sf_small, tmp_dir):
+    src, dst, ckpt = (os.path.join(tmp_dir, n) for n in ("src", "dst", "ckpt"))
+    stage(spark, sf_small, src, where=F.col("day") == "05")
+    convert_incremental(spark, src, dst, ckpt)
+    with pytest.raises(ValueError):
+        backfill_hours(spark, src, dst, "2027-03-05 00:00", "2027-03-05 05:00")
+    with pytest.raises(ValueError):
+        convert_hour(spark, src, dst, "2027-03-05 13:00")
+
+
+def test_missing_source_hour_fails_and_can_be_retried(spark, sf_small, tmp_dir):
+    src, dst = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "dst")
+    stage(spark, sf_small, src, where=F.col("day") == "04")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        convert_hour(spark, src, dst, "2027-03-05 13:00")
+    assert not os.path.exists(dst)
+    stage(spark, sf_small, src, where=F.col("day") == "05", mode="append")
+    path = convert_hour(spark, src, dst, "2027-03-05 13:00")
+    assert read_converted(spark, path, with_partitions=False).count() == expected(spark, sf_small, "2027-03-05 13:00:00")

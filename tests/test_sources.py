@@ -21,3 +21,27 @@ def test_postings_short_and_quoted_lines(spark, tmp_dir):
         f.write('1,10,,,3,"C#, maybe"\n2,11,,10,4\n')
     rows = sorted(tuple(r) for r in read_postings_csv(spark, path).collect())
     assert rows == [(1, 10, None, None, 3, "C#, maybe"), (2, 11, None, 10, 4, None)]
+
+
+def test_survey_files_with_other_column_order_fail(spark, tmp_dir):
+    import os
+    import pytest
+    from plinth.sources.csv import read_survey_csv
+    for name, lines in (("a", "id,x,y\nr1,1,2\n"), ("b", "id,y,x\nr2,2,1\n")):
+        with open(os.path.join(tmp_dir, f"{name}.csv"), "w") as f:
+            f.write(lines)
+    assert read_survey_csv(spark, os.path.join(tmp_dir, "a.csv")).collect() == [("r1", 1.0, 2.0)]
+    with pytest.raises(Exception, match="(?i)header"):
+        read_survey_csv(spark, tmp_dir).collect()
+
+
+def test_feed_names_and_files_of_one_feed(spark, tmp_dir):
+    import os
+    from plinth.sources.feeds import read_post_feeds
+    # Made-up feed names with characters that paths escape.
+    names = ["a+b", "50%", "x y", "p/q", "50%25"]
+    rows = [(n, '[{"seq": %d, "user": "u", "text": "t", "retweets": 1.0}]' % i) for n in names for i in range(3)]
+    path = os.path.join(tmp_dir, "feeds")
+    spark.createDataFrame(rows, "feed string, value string").write.option("maxRecordsPerFile", 1).partitionBy("feed").text(path)
+    got = sorted((r["feed"], r["seq"]) for r in read_post_feeds(spark, path).collect())
+    assert got == sorted((n, i) for n in names for i in range(3))

@@ -70,3 +70,14 @@ def test_page_lines(spark, tmp_dir):
     with open(path, "w") as f:
         f.write("\n".join(lines) + "\n")
     assert sorted(r["title"] for r in read_tagged_pages(spark, path).collect()) == ["T1", "T2", "T3"]
+
+
+def test_popularity_and_blocked_index_worked_by_hand(spark):
+    from plinth.plans.terms import index_blocks, language_popularity, rank_from_index, term_doc_count
+    docs = spark.createDataFrame([(1, "Java and Java"), (70000, "Java, Scala"), (70001, "java Java Scala")], "line_no long, text string")
+    posts = spark.createDataFrame([(1, 7, "Java"), (1, 7, "Java"), (1, 8, "java"), (2, 9, "Scala")], "posting_type int, id long, tags string")
+    got = {r[0]: (r[1], r[2]) for r in language_popularity(docs, posts, ["Java", "Scala", "PHP"]).collect()}
+    assert got == {"Java": (2, 1), "Scala": (2, 0), "PHP": (0, 0)}
+    ranked = rank_from_index(index_blocks(docs, ["Java", "Scala", "PHP"]), "ids", "term")
+    assert sorted(tuple(r) for r in ranked.collect()) == [("Java", 2, 1), ("Scala", 2, 2)]
+    assert term_doc_count(docs, "Java").collect()[0][0] == 2
