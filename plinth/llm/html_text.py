@@ -197,9 +197,9 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Null and empty pages, and pages without text, give an empty text.  Broken
     markup is read as browsers mostly do: what is not a tag is text, and open
-    elements end with their parents.
+    elements end with their parents.  An existing column ``text`` is replaced.
     """
-    names = [c for c in pages.columns if c != html]
+    names = [c for c in pages.columns if c not in (html, "text")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +207,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
                 texts = [main_text(x.as_py() or "") for x in part.column(part.schema.get_field_index(html))]
                 yield pa.RecordBatch.from_arrays([*(part.column(part.schema.get_field_index(c)) for c in names), pa.array(texts, pa.string())], [*names, "text"])
 
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in pages.schema if f.name != html)
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in pages.schema if f.name in names)
     return pages.select(*names, html).mapInArrow(extract, f"{fields}text string")
 
 

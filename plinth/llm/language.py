@@ -15,7 +15,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.session import checkpoint_root
@@ -152,14 +152,15 @@ def learn_languages(docs: DataFrame, pieces: list[str], text: str = "text", lang
                     texts: int = TEXTS_PER_LANGUAGE, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
     """Piece probabilities of every language that ``docs`` are labelled with.
 
-    Learns from at most ``texts`` whole texts a language.  Null languages and texts
+    Learns from about ``texts`` whole texts a language, or all if there are fewer.  Null languages and texts
     are left out.
     """
     checkpoint_root(docs.sparkSession)
-    by_lang = Window.partitionBy("lang").orderBy("turn", "id")
-    chosen = (docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-              .select(F.col(lang).alias("lang"), F.col(ident).alias("id"), F.xxhash64(ident).alias("turn"))
-              .withColumn("rank", F.row_number().over(by_lang)).filter(F.col("rank") <= texts).select("id", "lang"))
+    labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(ident, text).alias("turn")).filter(
+        "lang IS NOT NULL AND text IS NOT NULL")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # A hash of id and text picks the same rows each time, about ``texts`` of every language.
+    drawn = F.pmod("turn", F.lit(1 << 20)) * F.col("n") < F.lit(texts << 20)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,8 +169,7 @@ def learn_languages(docs: DataFrame, pieces: list[str], text: str = "text", lang
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(words), pa.string()), pa.array(list(words), pa.string()),
                                                   pa.array(list(words.values()), pa.int64())], ["lang", "word", "times"])
 
-    sample = docs.select(F.col(ident).alias("id"), F.col(lang).alias("_lang"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    words = (sample.filter("_lang = lang").select("lang", "text").mapInArrow(count, "lang string, word string, times long")
+    words = (labelled.join(sizes, "lang").filter(drawn).select("lang", "text").mapInArrow(count, "lang string, word string, times long")
              .groupBy("lang", "word").agg(F.sum("times").alias("times")).checkpoint())
     languages = sorted(r[0] for r in words.select("lang").distinct().collect())
     table = PieceTable(pieces)
@@ -199,10 +199,11 @@ def identify_languages(docs: DataFrame, pieces: list[str], model: Mapping[str, n
     """``docs`` with ``text`` replaced by lang_pred and score (its share of the likelihood).
 
     Whole texts are scored.  A text without letters, and every text if the model has
-    no language, is ``und`` with score 0; so is null.
+    no language, is ``und`` with score 0; so is null.  Columns named like the new ones
+    are replaced.
     """
     languages = sorted(model)
-    names = [c for c in docs.columns if c != text]
+    names = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     table = PieceTable(pieces)
     chances = np.column_stack([model[x] for x in languages]) if languages else np.zeros((len(pieces) + 1, 0))
 
@@ -226,7 +227,7 @@ def identify_languages(docs: DataFrame, pieces: list[str], model: Mapping[str, n
                 yield pa.RecordBatch.from_arrays([*(part.column(part.schema.get_field_index(c)) for c in names), pa.array(best, pa.string()), pa.array(shares, pa.float64())],
                                                  [*names, "lang_pred", "score"])
 
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != text)
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in names)
     return docs.select(*names, text).mapInArrow(predict, f"{fields}lang_pred string, score double")
 
 

@@ -101,10 +101,11 @@ def match_clauses(docs: DataFrame, text: str = "text", stems: Sequence[str] = ()
 
     Whole texts are searched for insults, ``stems`` of further ones, and threats;
     texts with one run through the grammar.  Null and empty texts have no events.
+    An existing column ``events`` is replaced.
     """
     classes = {w: kind for kind, words in (("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS),
                                            ("threat", THREATS), ("insult", INSULTS)) for w in words}
-    names = [c for c in docs.columns if c != text]
+    names = [c for c in docs.columns if c not in (text, "events")]
     moves = compose_grammar()
     whole = "|".join(re.escape(w) for w, kind in classes.items() if kind in ("insult", "threat"))
     grave = rf"(?:^|[^\pL\pN])(?:(?:{whole})(?:[^\pL\pN]|$)" + "".join("|" + re.escape(x) for x in stems) + ")"
@@ -119,7 +120,7 @@ def match_clauses(docs: DataFrame, text: str = "text", stems: Sequence[str] = ()
             yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in names), pa.array(events, pa.list_(pa.int32()))],
                                              [*names, "events"])
 
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != text)
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in names)
     return docs.select(*names, text).mapInArrow(scan, f"{fields}events array<int>")
 
 
