@@ -32,10 +32,10 @@ from plinth.sources.tables import read_table
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 # Size of the table of frequent n-grams; it only shapes the order, so any size gives the same links.
-FREQUENT_NGRAMS = 1 << 17
+FREQUENT_NGRAMS = 1 << 19
 FRAGMENTS = 8
-# Rows of the broadcast table that preselects texts for verification.
-ID_SLOTS = 1 << 18
+# Most rows of the broadcast tables of hashed ids that preselect rows for a join.
+ID_SLOTS = 1 << 21
 SKETCH_WORDS = 32
 
 
@@ -54,13 +54,21 @@ def _node(grams: np.ndarray) -> int | None:
     return int(mix(np.array([spread.sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].view(np.int64))
 
 
-def _ordered(grams: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hint(frequent: np.ndarray) -> np.ndarray:
+    """Which leading bits frequent n-grams have, to spare most others the search."""
+    hint = np.zeros(1 << 22, bool)
+    hint[(frequent >> np.uint64(42)).astype(np.int64)] = True
+    return hint
+
+
+def _ordered(grams: np.ndarray, frequent: np.ndarray, rank: np.ndarray, hint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The set in the global order, and its keys in that order."""
     keys = grams >> np.uint64(1)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-        known = frequent[at] == grams
-        keys[known] = rank[at[known]] + np.uint64(1 << 63)
+    maybe = np.flatnonzero(hint[(grams >> np.uint64(42)).astype(np.int64)])
+    if len(maybe):
+        at = np.minimum(np.searchsorted(frequent, grams[maybe]), len(frequent) - 1)
+        known = frequent[at] == grams[maybe]
+        keys[maybe[known]] = rank[at[known]] + np.uint64(1 << 63)
     order = np.argsort(keys, kind="stable")
     return grams[order], keys[order]
 
@@ -89,11 +97,12 @@ def frequent_ngrams(docs: DataFrame, text: str, n: int, most: int = FREQUENT_NGR
 
 def _profiles(frequent: np.ndarray, rank: np.ndarray, n: int, percent: int) -> Callable:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hint = _hint(frequent)
         for batch in batches:
             sizes, nodes, prefixes, sketches = [], [], [], []
             for grams in _sets(batch.column(1), n):
                 size = len(grams)
-                ordered, _ = _ordered(grams, frequent, rank)
+                ordered, _ = _ordered(grams, frequent, rank, hint)
                 sizes.append(size)
                 nodes.append(_node(grams))
                 prefixes.append(ordered[:size - (size * percent + 99) // 100 + 1] if size else grams)
@@ -110,10 +119,11 @@ def _fragments(frequent: np.ndarray, rank: np.ndarray, n: int) -> Callable:
     cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 63) // (FRAGMENTS - 1)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hint = _hint(frequent)
         for batch in batches:
             nodes, numbers, parts = [], [], []
             for grams in _sets(batch.column(0), n):
-                ordered, keys = _ordered(grams, frequent, rank)
+                ordered, keys = _ordered(grams, frequent, rank, hint)
                 for i, part in enumerate(np.split(ordered, np.searchsorted(keys, cuts))):
                     if len(part):
                         nodes.append(_node(grams))
@@ -172,12 +182,18 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     base = (docs.select(F.col(ident).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
             .mapInArrow(_profiles(frequent, rank, n, percent),
                         f"id {id_type}, text_key long, size long, node long, prefix array<long>, sketch array<long>")
-            .checkpoint())
+            .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     whole = (base.filter("node is not null").groupBy("node")
              .agg(F.min("id").alias("id"), F.min("size").alias("size")))
-    # One profile per node: that of the row with the smallest id.
-    held = (base.filter("node is not null").join(whole.select("node", "id"), ["node", "id"], "left_semi")
-            .dropDuplicates(["node"]).select("node", "id", "size", "sketch", "prefix"))
+    # One profile per node.  Only rows that may have exact copies are moved to find it.
+    copied = (base.filter("node is not null").groupBy("node").agg(F.min("row").alias("kept"), F.count("*").alias("n"))
+              .filter("n > 1").select("node", "kept"))
+    slot = F.pmod("node", F.lit(ID_SLOTS))
+    slots = copied.select(slot.alias("slot")).distinct()
+    profiles = base.filter("node is not null").withColumn("slot", slot).select("slot", "node", "row", "prefix")
+    held = (profiles.join(F.broadcast(slots), "slot", "left_anti").select("node", "prefix")
+            .unionByName(profiles.join(F.broadcast(slots), "slot", "left_semi").join(copied, "node", "left")
+                         .filter("kept is null or kept = row").select("node", "prefix")))
     by_gram = Window.partitionBy("gram")
     shared = (held.select("node", F.explode("prefix").alias("gram"))
               .withColumn("first", F.min("node").over(by_gram)).withColumn("last", F.max("node").over(by_gram))
