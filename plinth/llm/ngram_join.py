@@ -9,10 +9,12 @@ separately, and the partial overlaps are summed per pair.
 Work follows the number of different texts, not of pairs:
 
 * texts with equal sets are one node, so exact copies are never paired;
-* all texts that share an n-gram are first compared with one of them only, and
-  what turns out to be linked becomes one component;
-* only n-grams that still touch several components pair the rest, and only
-  across components.  That step is complete, so no component misses a link.
+* n-grams that the same texts share count once, as one family of texts;
+* the texts of a family are first compared with one of them only, and what turns
+  out to be linked becomes one component;
+* only families that still touch several components pair the rest, and only
+  across components: first the likeliest pair of each two components, then all
+  pairs of those still apart.  That step is complete, so no component misses a link.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ FRAGMENTS = 8
 # Most rows of the broadcast tables of hashed ids that preselect rows for a join.
 ID_SLOTS = 1 << 21
 SKETCH_WORDS = 32
+# Texts of so many n-grams fill that sketch, so they have a wide one as well.
+LONG_TEXT = 2048
+WIDE_SKETCH_WORDS = 512
 
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -54,6 +59,14 @@ def _node(grams: np.ndarray) -> int | None:
     return int(mix(np.array([spread.sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].view(np.int64))
 
 
+def _sketch(grams: np.ndarray, words: int) -> np.ndarray:
+    """One bit per hash slot: whether an odd number of n-grams falls there."""
+    if not words:
+        return np.zeros(0, np.uint64)
+    slots = (grams >> np.uint64(7)).astype(np.int64) & (64 * words - 1)
+    return np.packbits((np.bincount(slots, minlength=64 * words) & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _hint(frequent: np.ndarray) -> np.ndarray:
     """Which leading bits frequent n-grams have, to spare most others the search."""
     hint = np.zeros(1 << 22, bool)
@@ -99,19 +112,19 @@ def _profiles(frequent: np.ndarray, rank: np.ndarray, n: int, percent: int) -> C
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hint = _hint(frequent)
         for batch in batches:
-            sizes, nodes, prefixes, sketches = [], [], [], []
+            sizes, nodes, prefixes, sketches, wides = [], [], [], [], []
             for grams in _sets(batch.column(1), n):
                 size = len(grams)
                 ordered, _ = _ordered(grams, frequent, rank, hint)
                 sizes.append(size)
                 nodes.append(_node(grams))
                 prefixes.append(ordered[:size - (size * percent + 99) // 100 + 1] if size else grams)
-                bits = np.bincount((grams >> np.uint64(7)).astype(np.int64) & (64 * SKETCH_WORDS - 1), minlength=64 * SKETCH_WORDS) & 1
-                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.uint64))
+                sketches.append(_sketch(grams, SKETCH_WORDS))
+                wides.append(_sketch(grams, WIDE_SKETCH_WORDS if size >= LONG_TEXT else 0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 list_column(prefixes), list_column(sketches)],
-                ["id", "text_key", "size", "node", "prefix", "sketch"])
+                 list_column(prefixes), list_column(sketches), list_column(wides)],
+                ["id", "text_key", "size", "node", "prefix", "sketch", "wide"])
     return profile
 
 
@@ -134,17 +147,34 @@ def _fragments(frequent: np.ndarray, rank: np.ndarray, n: int) -> Callable:
     return cut
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and parity sketches of a and b still allow the threshold.
+def _apart() -> Column:
+    """The least number of n-grams that only one of a and b has.
 
     Every n-gram flips one bit of its text's sketch, so two sketches differ in at
     most as many bits as the sets have n-grams apart.
     """
-    apart = sum((F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(1, SKETCH_WORDS)),
-                F.bit_count(F.col("sa")[0].bitwiseXOR(F.col("sb")[0])))
+    return sum((F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(1, SKETCH_WORDS)),
+               F.bit_count(F.col("sa")[0].bitwiseXOR(F.col("sb")[0])))
+
+
+def _near(apart: Column, percent: int) -> Column:
     total = F.col("na") + F.col("nb")
-    return ((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-            & ((total - apart) * 100 >= (total + apart) * percent))
+    return (total - apart) * 100 >= (total + apart) * percent
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches of a and b still allow the threshold."""
+    return (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & _near(_apart(), percent)
+
+
+def _narrowed(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """The pairs less those of long texts whose wide sketches rule a link out."""
+    wide = facts.filter(F.size("wide") > 0)
+    flipped = F.zip_with("wa", "wb", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+    return (pairs.join(wide.select(F.col("node").alias("a"), F.col("wide").alias("wa")), "a", "left")
+            .join(wide.select(F.col("node").alias("b"), F.col("wide").alias("wb")), "b", "left")
+            .filter(F.coalesce(_near(apart, percent), F.lit(True))).select(*pairs.columns))
 
 
 def _verified(docs: DataFrame, ident: str, text: str, pairs: DataFrame, cut: Callable, percent: int) -> DataFrame:
@@ -181,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     id_type = docs.schema[ident].dataType.simpleString()
     base = (docs.select(F.col(ident).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
             .mapInArrow(_profiles(frequent, rank, n, percent),
-                        f"id {id_type}, text_key long, size long, node long, prefix array<long>, sketch array<long>")
+                        f"id {id_type}, text_key long, size long, node long, prefix array<long>, sketch array<long>, wide array<long>")
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     whole = (base.filter("node is not null").groupBy("node")
              .agg(F.min("id").alias("id"), F.min("size").alias("size")))
@@ -195,10 +225,12 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
             .unionByName(profiles.join(F.broadcast(slots), "slot", "left_semi").join(copied, "node", "left")
                          .filter("kept is null or kept = row").select("node", "prefix")))
     by_gram = Window.partitionBy("gram")
+    family = ["first", "last", "texts"]
     shared = (held.select("node", F.explode("prefix").alias("gram"))
               .withColumn("first", F.min("node").over(by_gram)).withColumn("last", F.max("node").over(by_gram))
-              .filter(F.col("first") != F.col("last")).select("gram", "node", "first").checkpoint())
-    facts = base.filter("node is not null").select("node", "id", "size", "sketch").join(
+              .withColumn("texts", F.bit_xor(F.xxhash64("node")).over(by_gram))
+              .filter(F.col("first") != F.col("last")).select(*family, "node").distinct().checkpoint())
+    facts = base.filter("node is not null").select("node", "id", "size", "sketch", "wide").join(
         whole.select("node", "id"), ["node", "id"], "left_semi").dropDuplicates(["node"])
     facts = facts.join(shared.select("node").distinct(), "node", "left_semi").checkpoint()
     one = facts.select(F.col("node").alias("a"), F.col("id").alias("ia"), F.col("size").alias("na"), F.col("sketch").alias("sa"))
@@ -207,22 +239,37 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     cut = _fragments(frequent, rank, n)
 
     stars = shared.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stars.join(one, "a").join(two, "b").filter(_may_link(percent)).select(*wanted).checkpoint()
+    stars = stars.join(one, "a").join(two, "b").filter(_may_link(percent)).select(*wanted)
+    stars = _narrowed(stars, facts, percent).checkpoint()
     links = _verified(docs, ident, text, stars, cut, percent).checkpoint()
     labels = connected_components(links)
 
-    placed = (shared.select("gram", "node").join(labels, "node", "left")
-              .select("gram", "node", F.coalesce("component", "node").alias("component")))
-    open_grams = (placed.withColumn("low", F.min("component").over(by_gram))
-                  .withColumn("high", F.max("component").over(by_gram))
-                  .filter("low != high").select("gram", "node", "component").join(facts, "node"))
+    by_family = Window.partitionBy(*family)
+    still_open = (shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                  .withColumn("low", F.min("component").over(by_family))
+                  .withColumn("high", F.max("component").over(by_family))
+                  .filter("low != high").select(*family, "node", "component")
+                  .join(facts.drop("wide"), "node"))
+
     def side(x: str) -> DataFrame:
-        return open_grams.select(
-        "gram", F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("id").alias(f"i{x}"),
-        F.col("size").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
-    rest = (side("a").join(side("b"), "gram").filter((F.col("ca") < F.col("cb")) & _may_link(percent))
-            .select(*wanted).distinct().join(stars.select("a", "b"), ["a", "b"], "left_anti")
-            .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti").checkpoint())
+        return still_open.select(
+            *family, F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("id").alias(f"i{x}"),
+            F.col("size").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
+
+    rest = (side("a").join(side("b"), family).filter((F.col("ca") < F.col("cb")) & _may_link(percent))
+            .select("ca", "cb", (_apart() / (F.col("na") + F.col("nb"))).alias("distance"), *wanted).distinct()
+            .join(stars.select("a", "b"), ["a", "b"], "left_anti")
+            .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
+    rest = _narrowed(rest, facts, percent).checkpoint()
+    if not rest.isEmpty():
+        likely = (rest.groupBy("ca", "cb").agg(F.min(F.struct("distance", *wanted)).alias("pair"))
+                  .select("pair.*").select(*wanted).checkpoint())
+        links = links.unionByName(_verified(docs, ident, text, likely, cut, percent)).checkpoint()
+        labels = connected_components(links)
+        rest = (rest.select(*wanted).join(likely, ["a", "b"], "left_anti")
+                .join(labels.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
+                .join(labels.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
+                .filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select(*wanted).checkpoint())
     if not rest.isEmpty():
         links = links.unionByName(_verified(docs, ident, text, rest, cut, percent)).checkpoint()
         labels = connected_components(links)
