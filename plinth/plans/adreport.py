@@ -88,6 +88,26 @@ def request_report_from_raw(raw: DataFrame, count_numeric: bool = False,
     return ad_request_report(clean, count_numeric, by=within)
 
 
+def ad_result_report(raw: DataFrame) -> DataFrame:
+    """Ad requests beside the results delivered for them, per app, country and placement.
+
+    Both payloads are decoded by the same rules, and whole-number slots count as
+    that many.  An unusable one adds nothing, while the other still counts.  Of
+    copies that tie in time, the one with the first payload texts is kept, so only
+    these two texts travel through the deduplication shuffle.
+    """
+    props = F.col("props")
+    narrow = events_of_type(raw, "ad_request").select(
+        *EVENT_IDENTITY, "st", "log_hour", props["requests"].alias("requests"), props["results"].alias("results"))
+    clean = clean_events(narrow, ties=[F.col("requests"), F.col("results")]).transform(with_country_geo)
+    payloads = clean.select("crystal_id", "country_geo_id",
+                            F.posexplode(F.array("requests", "results")).alias("side", "requests"))
+    counts = explode_requests(payloads, count_numeric=True, keep=("crystal_id", "country_geo_id", "side"))
+    return counts.groupBy(*REPORT_KEYS).agg(*[
+        F.sum(F.when(F.col("side") == side, F.col("request_count")).otherwise(0)).alias(measure)
+        for side, measure in enumerate(REPORT_MEASURES)])
+
+
 def dominant_country_by_app(clean: DataFrame) -> DataFrame:
     """Per app, the country with the most events (ties to the lowest id), its
     percentage of the app's events and the app's event count."""
@@ -123,6 +143,11 @@ def ad_request_report_numeric_job(spark: SparkSession, root: str) -> DataFrame:
     return request_report_from_raw(read_event_table(spark, root), count_numeric=True)
 
 
+def ad_result_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and delivered results per app, country and placement."""
+    return ad_result_report(read_event_table(spark, root))
+
+
 def ad_request_report_self_merged_job(spark: SparkSession, root: str) -> DataFrame:
     """The request report merged with itself, every count doubled.
 
@@ -208,6 +233,24 @@ AD_REQUEST_REPORT_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad
 AD_REQUEST_REPORT_NUMERIC_SQL = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="", order=_ALL_TIES)
                                  + _REPORT_TAIL.format(within="", numeric=_NUMERIC))
 
+_PAYLOAD_CLEAN = "WITH " + _CLEAN_CTE.format(
+    type_filter="AND type = 'ad_request'", within="",
+    order="log_hour, props['requests'] NULLS LAST, props['results'] NULLS LAST")
+_COUNTED_TAIL = _REPORT_TAIL.format(within="", numeric=_NUMERIC)
+
+AD_RESULT_REPORT_SQL = """
+SELECT crystal_id, country_geo_id, placement, CAST(sum(requests) AS BIGINT) AS request_count,
+       CAST(sum(results) AS BIGINT) AS result_count
+FROM (
+  SELECT crystal_id, country_geo_id, placement, request_count AS requests, 0 AS results
+  FROM (""" + _PAYLOAD_CLEAN + _COUNTED_TAIL + """) requested
+  UNION ALL
+  SELECT crystal_id, country_geo_id, placement, 0, request_count
+  FROM (""" + _PAYLOAD_CLEAN + _COUNTED_TAIL.replace("props['requests']", "props['results']") + """) delivered
+) both_sides
+GROUP BY ALL
+"""
+
 _HOURLY_REPORTS = ("WITH " + _CLEAN_CTE.format(type_filter="AND type = 'ad_request'", within="log_hour,",
                                                order=_ALL_TIES)
                    + _REPORT_TAIL.format(within="log_hour,", numeric=""))

@@ -9,7 +9,7 @@ rows.  ``availableNow`` processes everything present, then stops.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plinth.plans.convert import converted
@@ -19,21 +19,28 @@ from plinth.schemas import HOUR_PARTITION_SCHEMA, HOUR_PARTITIONS
 ANY_AGE = "36500d"
 
 
+def arriving_events(spark: SparkSession, src: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The hourly JSON log files under ``src`` as a stream of events.
+
+    ``max_files_per_trigger`` bounds a micro-batch (a backlog of many hours is
+    worked off in slices).  Files count however old their time stamps are: copied
+    logs often keep their original ones.
+    """
+    reader = spark.readStream.schema(HOUR_PARTITION_SCHEMA).option("basePath", src).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(src)
+
+
 def start_incremental_conversion(spark: SparkSession, src: str, dst: str, checkpoint: str,
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True,
                                  processing_time: str | None = None) -> StreamingQuery:
     """Start the stream; the caller decides how long it runs.
 
-    ``max_files_per_trigger`` bounds a micro-batch (a backlog of many hours
-    is worked off in slices).  Files count however old their time stamps are:
-    copied logs often keep their original ones.  The folder ``dst`` belongs to
-    the stream; batch converters refuse it.
+    The folder ``dst`` belongs to the stream; batch converters refuse it.
     """
-    reader = spark.readStream.schema(HOUR_PARTITION_SCHEMA).option("basePath", src).option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.json(src)
+    events = arriving_events(spark, src, max_files_per_trigger)
     writer = (converted(events).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
               .partitionBy(*HOUR_PARTITIONS).outputMode("append"))
