@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -20,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from plinth.sources.tables import read_table
 
 # Elements that never hold main text.
-SKIPPED = set("""aside audio button canvas datalist dialog fieldset footer form head iframe input label map menu nav
+SKIPPED = set("""aside audio base button canvas datalist dialog fieldset footer form iframe input label map menu meta nav
     noscript object optgroup option select style script svg template textarea title video""".split())
-# Words in class, id or role that mark a part of the page that is not its article.
+# Whole names in class, id or role that mark a part of the page that is not its article.
 CHROME = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist cookie
     cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo
-    related responses share sharing sidebar sitemap social sponsor sponsored subscribe toolbar widget widgets""".split())
+    related responses share sharing sidebar sitemap social sponsor sponsored subscribe toolbar widget widgets
+    ad-banner ad-container ad-slot comment-body comment-form comment-list comment-respond comments-area comments-section cookie-banner
+    cookie-consent cookie-notice footer-nav left-sidebar main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup
+    page-footer post-navigation primary-menu related-articles related-posts right-sidebar share-buttons sidebar-left sidebar-right
+    site-footer site-nav site-navigation social-links social-share top-nav widget-area""".split())
 BLOCKS = set("""address article aside blockquote body br center dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -40,6 +45,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -56,12 +62,47 @@ class Node:
     total: float = 0.0
 
 
+def _is_chrome(attributes: str) -> bool:
+    """Whether a class, id or role is known not to be the article; numbers at its end don't count."""
+    return any(name.rstrip("-_0123456789") in CHROME for found in _MARKS.findall(attributes) for name in "".join(found).lower().split())
+
+
+def _article_holders(markup: list[re.Match]) -> set[int]:
+    """Where the elements begin that hold a main element or an article.
+
+    Articles inside another one, or marked as comments and the like, don't count.
+    """
+    holders: set[int] = set()
+    around: list[tuple[str, int]] = []
+    depth: Counter[str] = Counter()
+    for m in markup:
+        tag = (m[3] or "").lower()
+        if m[2]:
+            while depth[tag]:
+                closed = around.pop()[0]
+                depth[closed] -= 1
+                if closed == tag:
+                    break
+        elif tag and tag not in VOID and not m[4].endswith("/"):
+            if tag == "main" or (tag == "article" and not depth[tag] and not _is_chrome(m[4])):
+                for name, start in reversed(around):
+                    if start in holders:
+                        break
+                    if name != "p":  # it ended where the article began
+                        holders.add(start)
+            around.append((tag, m.start()))
+            depth[tag] += 1
+    return holders
+
+
 def parse(html: str) -> Node:
     """The page as a tree, without the parts that never hold main text."""
     root = node = Node("body")
     skipped: list[str] = []
     at = 0
-    for m in _MARKUP.finditer(html):
+    markup = list(_MARKUP.finditer(html))
+    holders = _article_holders(markup) if _ARTICLE.search(html) else set()
+    for m in markup:
         if m.start() > at and not skipped:
             node.parts.append(unescape(html[at:m.start()]))
         at = m.end()
@@ -85,14 +126,14 @@ def parse(html: str) -> Node:
             if above is not root:
                 node = above.parent
             continue
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):  # their tags may be missing, and what shows in a head is body text
             continue
         inside_article = False
         above = node
         while above is not root and not inside_article:
             inside_article, above = above.tag in ("article", "main"), above.parent
-        marks = {w for found in _MARKS.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        if tag in SKIPPED or (marks & CHROME and tag not in ("article", "main")) or (tag == "header" and not inside_article):
+        chrome = tag in SKIPPED or (tag not in ("article", "main") and _is_chrome(m[4])) or (tag == "header" and not inside_article)
+        if chrome and (tag in SKIPPED - {"form"} or m.start() not in holders):
             if tag not in VOID and not m[4].endswith("/"):
                 skipped.append(tag)
             continue

@@ -8,7 +8,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from plinth.llm.html_text import extract_text
+from plinth.llm.html_text import extract_text, main_text
 from plinth.llm.language import identify_languages, learn_languages, read_vocabulary
 from plinth.llm.licenses import license_digests, scan_licenses
 from plinth.llm.mixing import fair_queue, mixed_corpus
@@ -87,6 +87,25 @@ def test_main_text(spark):
     assert got == {1: "\n".join(["Title", long.replace("&amp;", "&").strip(), "a b c", "one", "two"]), 2: "", 3: "", 4: "no tags, 1 < 2"}
 
 
+def test_articles_are_never_skipped():
+    long = "Running text that a reader came for, with some commas and more. " * 3
+    article = f"<article><h1>Title</h1><p>{long}</p></article>"
+    whole = f"Title\n{long.strip()}"
+    for page in (
+        f"<html><head><meta charset=utf-8><title>x</title><body>{article}",
+        f"<head><title>x</title><link rel=icon href=x>{article}",
+        f'<div class="content has-sidebar">{article}</div>',
+        f'<div class="widget"><div>{article}</div></div>',
+        f'<form action="/"><div id="sidebar">{article}</div></form>',
+    ):
+        assert main_text(page) == whole, page
+    assert main_text(f'<head><title>x</title><body><div class="content has-sidebar"><p>{long}</p></div>') == long.strip()
+    # Made-up comments, each an article of its own, as some sites mark them.
+    comments = f'<div class="comments"><article class="comment-body"><p>{long}</p></article></div>'
+    assert main_text(f"<main>{article}{comments}</main>") == whole
+    assert main_text(f'<article><h1>Title</h1><p>{long}</p><div id="comments"><article><p>{long}</p></article></div></article>') == whole
+
+
 def test_archives_round_trip_and_revisits(spark, tmp_dir):
     pages = [(1, "http://a/ b", "é" * 60), (2, None, "é" * 60), (3, "u", "short"), (4, "u", "short"), (5, "u", None)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
