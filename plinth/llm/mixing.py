@@ -41,8 +41,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, passes:
     # The common level: what each unit of weight gets once all smaller sources are full.
     level = ((F.sum("source_size").over(everywhere) - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
              / F.sum("weight").over(after))
-    return (weighed.withColumn("level", level)
-            .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everywhere)["level"])
+    # The first source that the level doesn't fill sets it; equal sources have places of their own.
+    return (weighed.withColumn("level", level).withColumn("place", F.row_number().over(by_level))
+            .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(everywhere)["level"])
             .select("source", "source_size", F.least("most", F.coalesce(F.col("level") * F.col("weight"), "most")).alias("target")))
 
 

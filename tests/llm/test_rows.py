@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plinth.llm.html_text import extract_text, main_text
 from plinth.llm.language import identify_languages, learn_languages, read_vocabulary
 from plinth.llm.licenses import license_digests, scan_licenses
-from plinth.llm.mixing import fair_queue, mixed_corpus
+from plinth.llm.mixing import fair_queue, mixed_corpus, source_targets
 from plinth.llm.quality import clean_text, drop_low_quality, quality
 from plinth.llm.toxicity import PRIOR, drop_toxic, learn_toxicity, match_clauses, toxicity_score
 from plinth.llm.urls import filter_urls, rule_table
@@ -56,6 +56,14 @@ def test_mix_meets_targets(spark):
     assert fair_queue(docs.limit(0)).count() == 0
 
 
+def test_equal_sources_share_the_whole_budget(spark):
+    for sizes, weights in (([1000] * 20, (1, 2, 3)), ([100, 200, 300, 100], (1, 2, 3)), ([50] * 3, (1,))):
+        table = spark.createDataFrame([(f"s{i:02}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        targets = [r.target for r in source_targets(table, weights).orderBy("source").collect()]
+        each = sum(sizes) / sum(weights[i % len(weights)] for i in range(len(sizes)))
+        assert all(abs(t - each * weights[i % len(weights)]) < 1e-6 for i, t in enumerate(targets)), targets
+
+
 def test_address_rules_and_patterns(spark):
     urls = {
         "https://A.Example.org/en/12?x": ("a.example.org", "/en/12", "example.org/en/1", "block"),
