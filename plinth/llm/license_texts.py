@@ -1,4 +1,14 @@
-"""Known license texts and notices, as (name, text)."""
+"""Known license texts and notices, as (name, text).
+
+The longer texts are in the folder license_files, each in a file with its license's name.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+from itertools import product
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -16,7 +26,30 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+BSD_TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """The texts of license_files in the forms in which they are handed on."""
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        if name in BSD_TITLES:
+            # Conditions are numbered or not, and holders are also called owners.
+            bodies = product((text, re.sub(r"(?m)^ *\d\. ", "", text)), ("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"))
+            for (body, holder), title, claim in product(list(bodies), ("", BSD_TITLES[name] + "\n\n"), ("", "All rights reserved.\n\n")):
+                yield name, title + claim + re.sub(r"COPYRIGHT\s+HOLDER\s+OR", holder, body)
+            continue
+        yield name, text
+        # Who fills in the copyright line of the appendix, or leaves the appendix out, still has the whole license.
+        yield name, re.sub(r"(?m)^.*Copyright \[yyyy\].*$", "", text)
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            yield name, terms + end
+            yield name, terms
+
+
 LICENSES = [
+    *_full_texts(),
     ("MIT", MIT),
     ("MIT", "MIT License\n\n" + MIT),
     ("MIT", "The MIT License (MIT)\n\n" + MIT),

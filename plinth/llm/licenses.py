@@ -26,23 +26,37 @@ SPELLINGS = [
     (r"\bhttps?://", ""),
     (r"\bgnu gpl\b", "gnu general public license"),
 ]
-# Every known text holds one of these words, so documents without them can't match.
-HINT = r"(?i)licen[cs]|permission|rights reserved|public domain"
 
 
-def canonical(text: Column) -> Column:
-    """The words of a text without case, punctuation, copyright lines and variant spellings."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$", " ")
+# Lines that say who holds the copyright since when.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$"
+# Where one of these is missing, there is nothing to normalise.
+VARIANT = "|".join([r"copyright|\(c\)|©", *(pattern for pattern, _ in SPELLINGS)])
+
+
+def _respelled(lower: Column) -> Column:
+    """The lines of a lower-case text without copyright lines and variant spellings."""
+    plain = F.regexp_replace(lower, COPYRIGHT_LINE, "-")
     for pattern, new in SPELLINGS:
         plain = F.regexp_replace(plain, pattern, new)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return plain
+
+
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+
+
+def canonical(text: Column) -> Column:
+    """The words of a text without case, punctuation, copyright lines and variant spellings."""
+    return _words(_respelled(F.lower(text)))
 
 
 def license_digests(spark: SparkSession, licenses: Sequence[tuple[str, str]] = LICENSES) -> DataFrame:
-    """Canonical digests of (name, text) pairs: digest, license."""
+    """Canonical digests of (name, text) pairs: digest, license and size, the canonical length."""
     given = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in licenses))
     return (spark.range(1).select(F.inline(given))
-            .select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct())
+            .select(canonical(F.col("text")).alias("words"), "license")
+            .select(F.sha2("words", 256).alias("digest"), "license", F.length("words").alias("size")).distinct())
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, ident: str = "doc_id", text: str = "text") -> DataFrame:
@@ -54,12 +68,18 @@ def scan_licenses(docs: DataFrame, known: DataFrame, ident: str = "doc_id", text
     rows are judged alike.
     """
     rows = docs.select(F.col(ident).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
-    parts = F.array_distinct(F.concat(
-        F.array(F.struct("text", F.lit(True).alias("whole"))),
-        F.transform(F.filter(F.concat(F.split("text", r"\n[ \t\r]*\n"), F.split("text", "\n")), lambda x: x.rlike(HINT)),
-                    lambda x: F.struct(x.alias("text"), F.lit(False).alias("whole")))))
-    found = (rows.filter(F.col("text").rlike(HINT)).select("id", "key", F.explode(parts).alias("part"))
-             .select("id", "key", "part.whole", F.sha2(canonical(F.col("part.text")), 256).alias("digest"))
+    # Only parts as long as a known text can equal one.
+    sizes = [x["size"] for x in known.select("size").distinct().collect()]
+    blocks = F.filter(F.split("plain", r"\n[ \t\r]*\n"), lambda x: x.contains("\n"))  # the others are lines
+    parts = F.concat(F.array(F.struct(F.trim(F.regexp_replace("lines", r" ?\n[ \n]*", " ")).alias("words"), F.lit(True).alias("whole"))),
+                     F.transform(F.concat(F.transform(blocks, lambda x: _words(x)), F.transform(F.split("lines", "\n"), lambda x: F.trim(x))),
+                                 lambda x: F.struct(x.alias("words"), F.lit(False).alias("whole"))))
+    found = (rows.select("id", "key", F.lower("text").alias("lower"))
+             .select("id", "key", F.when(F.col("lower").rlike(VARIANT), _respelled(F.col("lower"))).otherwise(F.col("lower")).alias("plain"))
+             .select("id", "key", "plain", F.regexp_replace("plain", r"[^\p{L}\p{N}\n]+", " ").alias("lines"))
+             .select("id", "key", F.explode(F.filter(parts, lambda x: F.length(x["words"]).isin(sizes))).alias("part"))
+             .select("id", "key", "part.*")
+             .select("id", "key", "whole", F.sha2("words", 256).alias("digest"))
              .join(known.select("digest", "license"), "digest")
              .groupBy("id", "key").agg(F.sort_array(F.collect_set("license")).alias("licenses"),
                                        F.min(F.when(F.col("whole"), F.col("license"))).alias("whole_text"))

@@ -4,12 +4,14 @@ import gzip
 import hashlib
 import io
 import os
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from plinth.llm.html_text import extract_text, main_text
 from plinth.llm.language import identify_languages, learn_languages, read_vocabulary
+from plinth.llm.license_texts import LICENSES
 from plinth.llm.licenses import license_digests, scan_licenses
 from plinth.llm.mixing import fair_queue, mixed_corpus, source_targets
 from plinth.llm.quality import clean_text, drop_low_quality, quality
@@ -86,6 +88,20 @@ def test_license_spellings(spark):
     assert got == {0: (["MIT"], None), 1: (["Apache-2.0"], "Apache-2.0"), 2: ([], None), 3: ([], None), 4: ([], None)}
 
 
+def test_whole_license_texts(spark):
+    folder = files("plinth.llm").joinpath("license_files")
+    texts = {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in folder.iterdir()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    rows = [(name, text) for name, text in texts.items()]
+    rows.append(("BSD-3-Clause", "Copyright (c) 2020, A. N. Author\nAll rights reserved.\n\n" + texts["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")))
+    rows.append(("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. N. Author")))
+    # No license or permission is named in this one.
+    rows.append(("own", "Do as you like."))
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = scan_licenses(docs, license_digests(spark, [*LICENSES, ("own", "Do as you like!")])).collect()
+    assert len(found) == len(rows) and all(r.whole_text == r.doc_id for r in found), found
+
+
 def test_main_text(spark):
     long = "Running text that a reader came for, with some commas, &amp; more. " * 3
     page = (f'<body><nav><a href="/">Home</a></nav><header><h1>Site</h1></header><article><h1>Title</h1><p>{long}<p>a  <b>b</b>\n c'
