@@ -2,8 +2,9 @@
 
 Archives are sets of .warc.gz files with one gzip member per record.  A record whose
 payload an earlier page already has is stored as a revisit of that page's response.
-The reader checks every record.  Where a check fails it looks for the next gzip member
-or version line, goes on from there and reports the bytes it left out.
+The reader checks every record.  Where a check fails it looks for the next version line,
+or the next gzip member if the packed bytes are damaged, goes on from there and reports
+what it left out.  What a damaged member holds before the damage is read as well.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,6 +30,9 @@ from plinth.sources.tables import read_table
 # Shorter payloads are stored again rather than as a revisit.
 LEAST_REVISITED = 100
 CHUNK = 1 << 20
+PIECE = 1 << 16
+# Longer contents of a gzip member are unpacked to a temporary file.
+MOST_IN_MEMORY = 64 * CHUNK
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 
@@ -93,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, ident: str = "page_id", url: s
 class Window:
     """Bytes of a seekable file from ``start`` on, read as they are needed."""
 
-    file: pa.NativeFile
+    file: pa.NativeFile | BinaryIO
     start: int
     data: bytes = b""
 
@@ -124,24 +130,73 @@ def _parse(record: bytes) -> tuple[dict, int]:
     payload = block.partition(b"\r\n\r\n")[2] if is_http else block
     kind, digest = head.get("warc-type"), head.get("warc-payload-digest", "").removeprefix("sha256:") or None
     own = hashlib.sha256(payload).hexdigest()
-    if kind != "revisit" and digest and len(digest) == 64 and digest != own:
+    checked = kind != "revisit" and digest is not None and len(digest) == 64
+    if checked and digest != own:
         raise ValueError("wrong payload digest")
     bare = {k: v.strip("<>").removeprefix("urn:page:") for k, v in head.items() if k in ("warc-record-id", "warc-refers-to")}
-    return {"record_type": kind, "record_id": bare.get("warc-record-id"), "refers_to": bare.get("warc-refers-to"), "url": head.get("warc-target-uri"),
+    return {"checked": checked, "record_type": kind, "record_id": bare.get("warc-record-id"), "refers_to": bare.get("warc-refers-to"), "url": head.get("warc-target-uri"),
             "payload_digest": digest if kind == "revisit" else own, "payload": None if kind == "revisit" else payload,
             "payload_length": int(head.get("warc-payload-length", 0)) if kind == "revisit" else len(payload)}, size + 4
 
 
-def _member(window: Window) -> tuple[bytes, int]:
-    """The content and packed size of the gzip member at the start of ``window``."""
-    unpack, out, fed = zlib.decompressobj(31), [], 0
+def _member(file: pa.NativeFile, at: int, content: BinaryIO) -> tuple[int, str]:
+    """Unpack the gzip member at ``at`` into ``content``; returns its packed size and what is wrong with it, if anything.
+
+    Of a damaged member everything before the damage is unpacked.
+    """
+    file.seek(at)
+    unpack, fed = zlib.decompressobj(31), 0
     while not unpack.eof:
-        chunk = window.need(fed + 1)[fed:]
-        if not chunk:
-            raise ValueError("cut off")
-        out.append(unpack.decompress(chunk))
-        fed += len(chunk)
-    return b"".join(out), fed - len(unpack.unused_data)
+        piece = file.read(PIECE)
+        if not piece:
+            return fed, "cut off"
+        before = unpack.copy()
+        try:
+            content.write(unpack.decompress(piece))
+        except zlib.error as error:
+            for i in range(len(piece)):  # a failing call gives nothing, so the damage is approached by single bytes
+                try:
+                    content.write(before.decompress(piece[i:i + 1]))
+                except zlib.error:
+                    return fed + i, str(error)
+        fed += len(piece)
+    return fed - len(unpack.unused_data), ""
+
+
+def _packed_size(file: pa.NativeFile, at: int, size: int) -> int:
+    """How many bytes of the gzip member at ``at`` surely belong to the first ``size`` bytes of its content."""
+    file.seek(at)
+    unpack, fed = zlib.decompressobj(31), 0
+    size -= 1  # with the last byte, the end of the member might be checked as well
+    while size > 0:
+        piece = unpack.unconsumed_tail or file.read(PIECE)
+        made = unpack.decompress(piece, size)
+        if not piece and not made:
+            break
+        size -= len(made)
+        fed += len(piece) - len(unpack.unconsumed_tail)
+    return max(fed - 4, 1)  # up to four bytes are read ahead
+
+
+def _records(content: BinaryIO, wrong: str) -> Iterator[tuple[int, dict | str]]:
+    """The sound records of an unpacked member, each with its end, and a problem for every gap, with its start.
+
+    If something is ``wrong`` with the member, its last record needs a digest to count as sound.
+    """
+    done, total, in_gap = 0, content.seek(0, 2), False
+    while done < total:
+        try:
+            record, used = _plain(Window(content, done))
+            if wrong and done + used >= total and not record["checked"]:
+                raise ValueError(wrong)
+        except ValueError as error:
+            if not in_gap:
+                yield done, str(error)
+            in_gap = True
+            done = _next_start(content, done + 1, total, (VERSION,))
+            continue
+        done, in_gap = done + used, False
+        yield done, record
 
 
 def _plain(window: Window) -> tuple[dict, int]:
@@ -151,19 +206,19 @@ def _plain(window: Window) -> tuple[dict, int]:
         data = window.need(size)
         end = data.find(b"\r\n\r\n")
         length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d+)", data[:end]) if end >= 0 else None
-        if length or len(data) < size:
+        if end >= 0 or len(data) < size:
             return _parse(window.need(end + 8 + int(length[1])) if length else data)
         if size > 64 * CHUNK:
             raise ValueError("no record head")
         size *= 2
 
 
-def _next_start(file: pa.NativeFile, at: int, total: int) -> int:
+def _next_start(file: pa.NativeFile | BinaryIO, at: int, total: int, starts: tuple[bytes, ...] = (MEMBER, VERSION)) -> int:
     """Where the next gzip member or version line begins, or the end of the file."""
     while at < total:
         file.seek(at)
         data = file.read(CHUNK + len(VERSION))
-        found = [i for i in (data.find(MEMBER), data.find(VERSION)) if i >= 0]
+        found = [i for i in map(data.find, starts) if i >= 0]
         if found:
             return at + min(found)
         at += CHUNK
@@ -173,38 +228,65 @@ def _next_start(file: pa.NativeFile, at: int, total: int) -> int:
 def salvage(file: pa.NativeFile) -> Iterator[dict]:
     """All sound records of an archive, and a row with ``problem`` for every gap.
 
-    Memory follows the largest record, not the file.
+    Records of a gzip member, and gaps between them, have the offset and length of the
+    member, or of what could be unpacked of it.  Memory follows the largest record, not
+    the file.
     """
     at, total, gap, why = 0, file.size(), None, ""
+
+    def lost(start: int, length: int, problem: str) -> dict:
+        return {"record_type": "quarantined", "offset": start, "length": length, "problem": problem}
+
     while at < total:
-        window, found = Window(file, at), []
+        file.seek(at)
+        start = file.read(len(VERSION))
+        if start.startswith(MEMBER):
+            with SpooledTemporaryFile(MOST_IN_MEMORY) as content:
+                size, wrong = _member(file, at, content)
+                sound, problem = 0, ""
+                for end, found in _records(content, wrong):
+                    if isinstance(found, str):
+                        problem = found
+                        continue
+                    if gap is not None:
+                        yield lost(gap, at - gap, why)
+                        gap = None
+                    if problem:
+                        yield lost(at, size, problem)
+                        problem = ""
+                    sound = end
+                    yield found | {"offset": at, "length": size}
+            if wrong:
+                rest = at + _packed_size(file, at, sound) if sound else at
+                if gap is None:
+                    gap, why = rest, wrong
+                at = _next_start(file, max(rest, at + 1), total)
+                continue
+            if problem and sound:
+                yield lost(at, size, problem)
+            elif problem and gap is None:
+                gap, why = at, problem
+            elif gap is not None and not problem:
+                yield lost(gap, at - gap, why)
+                gap = None
+            at += size
+            continue
         try:
-            start = window.need(len(VERSION))
-            if start.startswith(MEMBER):
-                content, size = _member(window)
-                done = 0
-                while done < len(content):
-                    record, used = _parse(content[done:])
-                    found.append(record)
-                    done += used
-            elif start.startswith(VERSION):
-                record, size = _plain(window)
-                found.append(record)
-            else:
+            if not start.startswith(VERSION):
                 raise ValueError("no record start")
-        except (ValueError, zlib.error) as error:
+            record, size = _plain(Window(file, at))
+        except ValueError as error:
             if gap is None:
                 gap, why = at, str(error)
             at = _next_start(file, at + 1, total)
             continue
         if gap is not None:
-            yield {"record_type": "quarantined", "offset": gap, "length": at - gap, "problem": why}
+            yield lost(gap, at - gap, why)
             gap = None
-        for record in found:
-            yield record | {"offset": at, "length": size}
+        yield record | {"offset": at, "length": size}
         at += size
     if gap is not None:
-        yield {"record_type": "quarantined", "offset": gap, "length": total - gap, "problem": why}
+        yield lost(gap, total - gap, why)
 
 
 def read_archives(paths: DataFrame) -> DataFrame:

@@ -156,6 +156,29 @@ def test_salvage_skips_only_broken_bytes():
     assert kinds == ["response", "quarantined", "response", "response"]
 
 
+def test_salvage_of_one_member_with_many_records():
+    # Made-up records, deliberately damaged below.
+    bodies = [hashlib.sha512(b"%d" % i).hexdigest().encode() * 20 for i in range(50)]
+    records = [format_record(str(i), "u", body, hashlib.sha256(body).hexdigest(), None) for i, body in enumerate(bodies)]
+    last = gzip.compress(format_record("last", "u", b"x", hashlib.sha256(b"x").hexdigest(), None))
+
+    def ids(data):
+        rows = list(salvage(pa.PythonFile(io.BytesIO(data), "r")))
+        return [r.get("record_id") for r in rows]
+
+    names = [str(i) for i in range(50)]
+    plain = bytearray(b"".join(records))
+    plain[len(records[0]) + len(records[1]) - 20] ^= 1
+    assert ids(gzip.compress(bytes(plain)) + last) == ["0", None, *names[2:], "last"]
+    for level in (0, 6):  # stored and packed
+        whole = gzip.compress(b"".join(records), level)
+        for damaged in (whole[:len(whole) // 2], whole[:len(whole) // 2] + b"\xff" * 40):
+            got = ids(damaged + last)
+            assert got[-2:] == [None, "last"] and got[:-2] == names[:len(got) - 2] and len(got) > 20, got
+        assert ids(whole[:-8] + b"\0" * 8 + last) == [*names, None, "last"]
+        assert ids(whole[:-100]) == [*names[:49], None]
+
+
 def test_languages_on_held_out_sentences(spark):
     english = ["the house and the garden", "they were walking along the street", "this is what we thought", "nothing could be done about that"]
     german = ["das haus und der garten", "sie gingen die strasse entlang", "das ist was wir dachten", "daran war nichts zu machen"]
