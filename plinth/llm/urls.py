@@ -26,7 +26,8 @@ ADDRESS_RULES = [
 PATTERN_RULES = [
     (r"^[^/]*\badult\b", "adult", "block"),
     (r"^[^/]*\bads\b", "ads", "block"),
-    (r"^[^/]*\bbets?\b", "bets", "block"),
+    (r"^[^/]*\bbet\b", "bet", "block"),
+    (r"^[^/]*\bbets\b", "bets", "block"),
     (r"^[^/]*\bcasino\b", "casino", "block"),
     (r"^[^/]*\bpills\b", "pills", "block"),
     (r"^[^/]*\bporn\b", "porn", "block"),

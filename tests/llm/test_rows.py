@@ -16,7 +16,7 @@ from plinth.llm.licenses import license_digests, scan_licenses
 from plinth.llm.mixing import fair_queue, mixed_corpus, source_targets
 from plinth.llm.quality import clean_text, drop_low_quality, quality
 from plinth.llm.toxicity import PRIOR, drop_toxic, learn_toxicity, match_clauses, toxicity_score
-from plinth.llm.urls import filter_urls, rule_table
+from plinth.llm.urls import PATTERN_RULES, filter_urls, rule_table
 from plinth.llm.warc import format_record, read_archives, salvage, write_archives
 
 PROSE = "The mill by the river has stood for two hundred years. Its wheel still turns in spring."
@@ -88,6 +88,14 @@ def test_license_spellings(spark):
     assert got == {0: (["MIT"], None), 1: (["Apache-2.0"], "Apache-2.0"), 2: ([], None), 3: ([], None), 4: ([], None)}
 
 
+def test_every_pattern_is_found_by_its_word(spark):
+    # The index finds whole words only, so a pattern may fit no other form of its word.
+    assert [p for p, word, _ in PATTERN_RULES if p != rf"^[^/]*\b{word}\b"] == []
+    hosts = [f"best-{word}.example.com" for _, word, _ in PATTERN_RULES] + ["best-bet.example.com"]
+    pages = spark.createDataFrame([(f"https://{host}/",) for host in hosts], "url string")
+    assert {r.url_filter.verdict for r in filter_urls(pages, rule_table(spark)).collect()} == {"block"}
+
+
 def test_whole_license_texts(spark):
     folder = files("plinth.llm").joinpath("license_files")
     texts = {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in folder.iterdir()}
