@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plinth.llm.repeats import drop_repeats
 from plinth.session import checkpoint_root
 from plinth.sources.tables import read_table
 
@@ -96,10 +97,10 @@ def mixed_corpus(docs: DataFrame, ident: str = "doc_id", text: str = "text", sou
     queue = (fair_queue(docs, ident, text, source, weights, passes, seed).filter("taken > 0")
              .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_text")).agg(F.flatten(F.collect_list("offers")).alias("_offers")))
     # Identical repeated rows share their offers: one row of each stands for all.
-    own = docs.withColumn("_copy", F.xxhash64(text))
+    own = drop_repeats(docs, ident, text).withColumn("_copy", F.xxhash64(text))
     joined = own.join(queue, F.col(ident).eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_text")))
     return (joined.withColumn("_offer", F.explode("_offers"))
-            .select(*(docs[c] for c in docs.columns), F.col("_offer.pass").alias("mix_pass"),
+            .select(*docs.columns, F.col("_offer.pass").alias("mix_pass"),
                     F.col("_offer.finish").alias("mix_finish"), F.col("_offer.words").alias("mix_words"))
             .orderBy("mix_finish", ident))
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.llm.graph import connected_components
+from plinth.llm.repeats import drop_repeats
 from plinth.llm.words import SPACED, hash_words, list_column, mix, shingle_set, text_slices
 from plinth.session import checkpoint_root
 from plinth.sources.tables import read_table
@@ -291,11 +292,12 @@ def drop_near_duplicates(docs: DataFrame, ident: str = "doc_id", text: str = "te
     """The rows of ``docs`` less all but one document of each near-duplicate group.
 
     The document with the group's smallest id stays.  Rows without words stay:
-    they are linked with nothing.  Rows repeated under one id are one document.
-    A group in which no row has an id stays whole, for lack of a document to keep.
+    they are linked with nothing.  Of rows repeated with one id and text, one stays.
+    Otherwise a group in which no row has an id stays whole, for lack of a document to keep.
     """
     spare = (near_duplicate_groups(docs, ident, text)
              .filter(F.col("component_id").isNotNull() & ~F.col(ident).eqNullSafe(F.col("component_id")))
              .select(F.col(ident).alias("_spare_id"), F.col("text_key").alias("_spare_text")))
-    return docs.join(spare, docs[ident].eqNullSafe(spare["_spare_id"])
-                     & (F.xxhash64(docs[text]) == spare["_spare_text"]), "left_anti")
+    once = drop_repeats(docs, ident, text)
+    return once.join(spare, F.col(ident).eqNullSafe(F.col("_spare_id"))
+                     & (F.xxhash64(F.col(text)) == F.col("_spare_text")), "left_anti")

@@ -7,6 +7,7 @@ import pytest
 
 from plinth.llm.decontaminate import contamination, remove_contaminated
 from plinth.llm.graph import connected_components
+from plinth.llm.mixing import fair_queue, mixed_corpus
 from plinth.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 
 DOCS = "doc_id long, text string, node long, size string"
@@ -64,6 +65,16 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_kept_and_mixed_once(spark):
+    rows = [(1, "a b c d e f g h", "x"), (2, "i j k l m n", "x"), (3, None, "y"), (None, "o p q r s t", "y")]
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, source string")
+    assert sorted(map(str, drop_near_duplicates(docs).collect())) == sorted(map(str, spark.createDataFrame(rows, docs.schema).collect()))
+    mix = mixed_corpus(docs).collect()
+    queue = fair_queue(docs).collect()
+    assert len(mix) == sum(len(r.offers or []) for r in queue)
+    assert sum(r.mix_words for r in mix) == sum(r.taken for r in queue)
+
+
 def test_connected_components_of_a_long_path(spark):
     order = list(range(40))
     random.Random(1).shuffle(order)
