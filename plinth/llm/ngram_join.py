@@ -232,7 +232,8 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
               .withColumn("texts", F.bit_xor(F.xxhash64("node")).over(by_gram))
               .filter(F.col("first") != F.col("last")).select(*family, "node").distinct().checkpoint())
     facts = base.filter("node is not null").select("node", "id", "size", "sketch", "wide").join(
-        whole.select("node", "id"), ["node", "id"], "left_semi").dropDuplicates(["node"])
+        whole.select(F.col("node").alias("_node"), F.col("id").alias("_id")),
+        (F.col("node") == F.col("_node")) & F.col("id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["node"])
     facts = facts.join(shared.select("node").distinct(), "node", "left_semi").checkpoint()
     one = facts.select(F.col("node").alias("a"), F.col("id").alias("ia"), F.col("size").alias("na"), F.col("sketch").alias("sa"))
     two = facts.select(F.col("node").alias("b"), F.col("id").alias("ib"), F.col("size").alias("nb"), F.col("sketch").alias("sb"))

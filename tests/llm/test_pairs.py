@@ -65,6 +65,12 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copy_without_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (None, " ".join([*words[1:], "x"])), (2, " ".join([*words[2:], "x", "y"]))], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicate_groups(docs).collect()] == [1, 1, 1]
+
+
 def test_repeated_rows_are_kept_and_mixed_once(spark):
     rows = [(1, "a b c d e f g h", "x"), (2, "i j k l m n", "x"), (3, None, "y"), (None, "o p q r s t", "y")]
     docs = spark.createDataFrame(rows * 3, "doc_id long, text string, source string")
