@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
@@ -98,3 +99,15 @@ def list_column(parts: list[np.ndarray], kind: pa.DataType | None = None) -> pa.
     np.cumsum([len(p) for p in parts], out=offsets[1:])
     flat = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64), kind or pa.int64()))
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space of all ``texts``, and each text's bounds within them."""
+    pieces = pc.ascii_split_whitespace(texts)
+    if isinstance(pieces, pa.ChunkedArray):
+        pieces = pieces.combine_chunks()
+    flat = pieces.flatten()
+    real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
+    ends = pieces.offsets.to_numpy().astype(np.int64)
+    before = np.concatenate([[0], np.cumsum(real)])
+    return flat.filter(pa.array(real)), before[ends - ends[0]]
