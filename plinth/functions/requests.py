@@ -16,11 +16,12 @@ REQUESTS_TYPE = "map<string,map<string,variant>>"
 
 def parse_requests(payload: Column) -> Column:
     """Placement -> slot -> value map, or null for an unusable payload."""
-    # The parser stops after one value, so a second one behind the payload shows
-    # that it was read to its end.
-    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",{}]"))).try_cast(f"array<{REQUESTS_TYPE}>")
-    return F.get(F.filter(F.slice(pair, 1, 1), lambda placements: (F.size(pair) == 2) & ~F.exists(
-        F.map_values(placements), lambda slots: slots.isNull())), 0)
+    # The parser stops after one value.  Text behind the payload can complete a list or an
+    # object around it, but not both.
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).try_cast(f"array<{REQUESTS_TYPE}>")
+    keyed = F.try_parse_json(F.concat(F.lit('{"":'), payload, F.lit("}")))
+    return F.when(keyed.isNotNull(), F.get(F.filter(
+        listed, lambda placements: ~F.exists(F.map_values(placements), lambda slots: slots.isNull())), 0))
 
 
 def slot_requests(count_numeric: bool = False):

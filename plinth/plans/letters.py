@@ -68,7 +68,12 @@ def spellable_words(phrases: DataFrame, words: DataFrame, phrase: str = "phrase"
     letters.  Phrases emit one row per pair of their distinct characters,
     words join on their rarest pair with the length check in the join, and
     the surviving candidates are checked count by count.
+
+    There are only as many pairs as the alphabet allows, so phrases are also dealt
+    into groups, more of them where shuffles have more partitions, and every group
+    meets all words: a common pair then takes several tasks.
     """
+    groups = max(1, int(phrases.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
     ph = (phrases.select(F.col(phrase).alias("phrase")).distinct()
           .withColumn("_pc", F.filter(lower_code_points(F.col("phrase")),
                                       lambda c: ~c.rlike(r"^\s$")))
@@ -100,9 +105,9 @@ def spellable_words(phrases: DataFrame, words: DataFrame, phrase: str = "phrase"
     p_pairs = (pm.select("_psig", "_plen", F.posexplode("_pset").alias("i", "k1"), "_pset")
                .select("_psig", "_plen", "k1",
                        F.explode(F.slice("_pset", F.col("i") + 2, F.size("_pset"))).alias("k2")))
-    pk = p_single.unionByName(p_pairs).alias("pk")
-    wk = word_keys.alias("wk")
-    cands = pk.join(wk, (F.col("pk.k1") == F.col("wk.k1")) & (F.col("pk.k2") == F.col("wk.k2"))
+    pk = p_single.unionByName(p_pairs).withColumn("part", F.pmod(F.xxhash64("_psig"), F.lit(groups))).alias("pk")
+    wk = word_keys.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>"))).alias("wk")
+    cands = pk.join(wk, (F.col("pk.k1") == F.col("wk.k1")) & (F.col("pk.k2") == F.col("wk.k2")) & (F.col("pk.part") == F.col("wk.part"))
                     & (F.col("wk._wlen") <= F.col("pk._plen")), "inner").select("_psig", "_wsig")
     fits = (cands.join(pm.select("_psig", "_pcount"), "_psig")
             .join(wm.select("_wsig", "_wcount"), "_wsig")
@@ -178,6 +183,18 @@ def corpus_coded_size(texts: DataFrame, by: str = "feed", text: str = "text") ->
                              F.sum(F.col("n") * F.col("n_bits")).cast("long").alias("bits")))
 
 
+def coded_size_under(fitted: DataFrame, texts: DataFrame, by: str = "feed", text: str = "text") -> DataFrame:
+    """Characters and coded bits of new texts per group, under the code fitted to ``fitted``.
+
+    ``unknown`` counts the characters that the code lacks; they add no bits.
+    """
+    code = F.broadcast(symbol_code_lengths(fitted, text).select("symbol", "n_bits"))
+    return (symbol_counts(texts, by=[by], text=text).join(code, "symbol", "left")
+            .groupBy(by).agg(F.sum("n").alias("chars"),
+                             F.sum(F.when(F.col("n_bits").isNull(), F.col("n")).otherwise(0)).alias("unknown"),
+                             F.sum(F.col("n") * F.coalesce("n_bits", F.lit(0))).alias("bits")))
+
+
 # ---- jobs ----------------------------------------------------------------------
 
 def letter_signatures_job(spark, root):
@@ -216,6 +233,11 @@ def corpus_coded_size_job(spark, root):
     return corpus_coded_size(read_table(spark, root, "posts"))
 
 
+def later_feeds_coded_size_job(spark, root):
+    """What the code fitted to the earlier posts makes of newly delivered feeds."""
+    return coded_size_under(read_table(spark, root, "posts"), read_table(spark, root, "posts_later"))
+
+
 # ---- expected-result SQL (DuckDB dialect, over the raw tables as views) ------------------
 
 _SIGNATURES = """
@@ -307,3 +329,11 @@ FROM (SELECT feed, unnest(string_split(text, '')) AS symbol FROM posts WHERE tex
 JOIN lengths l USING (symbol)
 GROUP BY feed
 """
+
+LATER_FEEDS_CODED_SIZE_SQL = "WITH" + _CODE_CTES + """
+SELECT feed, count(*) AS chars, count(*) FILTER (l.symbol IS NULL) AS unknown,
+       CAST(coalesce(sum(l.n_bits), 0) AS BIGINT) AS bits
+FROM (SELECT feed, unnest(string_split(text, '')) AS symbol FROM posts_later WHERE text <> '') p
+LEFT JOIN lengths l USING (symbol)
+GROUP BY feed
+"""

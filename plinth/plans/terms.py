@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from plinth.functions.text import space_tokens
 from plinth.operators.ranking import rank_small
@@ -113,6 +113,22 @@ def language_popularity(docs: DataFrame, postings: DataFrame,
 
 # ---- jobs ----------------------------------------------------------------------
 
+def article_keywords(docs: DataFrame, k: int = 10, doc_id: str = "line_no", text: str = "text") -> DataFrame:
+    """The ``k`` most distinctive words of each document, weighed against all documents.
+
+    A word's score is its count in the document times ln(documents / documents with the
+    word), rounded to 6 decimals.  Words are counted within their row, so a long document moves
+    as one row per distinct word; words found everywhere are spread by document.
+    """
+    words = docs.select(doc_id, "title", F.explode(F.filter(space_tokens(F.col(text)), lambda w: w != "")).alias("word"))
+    counts = words.groupBy(doc_id, "title", "word").agg(F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("found_in"))
+    score = F.round(F.col("n") * F.log(F.lit(float(docs.count())) / F.col("found_in")), 6)
+    place = F.row_number().over(Window.partitionBy(doc_id).orderBy(F.desc("score"), "word"))
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", place)
+            .where(F.col("rank") <= k).select(doc_id, "title", "rank", "word", "score"))
+
+
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     return parse_pages(read_table(spark, root, "wiki_dump"))
 
@@ -153,6 +169,11 @@ def language_popularity_job(spark, root):
     return language_popularity(_pages(spark, root), read_table(spark, root, "postings"))
 
 
+def article_keywords_job(spark, root):
+    """The ten most distinctive words of every article."""
+    return article_keywords(_pages(spark, root))
+
+
 # ---- expected-result SQL (DuckDB dialect, over the raw tables as views) ------------------
 
 _PAGES_CTE = """
@@ -214,3 +235,16 @@ SELECT t.language, CAST(coalesce(c.doc_count, 0) AS BIGINT) AS doc_count,
        CAST(coalesce(q.question_count, 0) AS BIGINT) AS question_count
 FROM terms t LEFT JOIN counts c USING (language) LEFT JOIN questions q USING (language)
 """
+
+ARTICLE_KEYWORDS_SQL = "WITH" + _PAGES_CTE + """,
+words AS (
+  SELECT line_no, title, unnest(string_split(text, ' ')) AS word FROM pages
+), counts AS (
+  SELECT line_no, title, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL
+), scores AS (
+  SELECT line_no, title, word, round(n * ln((SELECT count(*) FROM pages)::DOUBLE / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT line_no, title, CAST(row_number() OVER (PARTITION BY line_no ORDER BY score DESC, word) AS INTEGER) AS rank, word, score
+FROM scores QUALIFY rank <= 10
+"""

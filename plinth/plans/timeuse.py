@@ -8,6 +8,7 @@ into hours.  All grouping afterwards is ordinary aggregation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -154,6 +155,29 @@ def survey_column_classes(survey: DataFrame) -> DataFrame:
     return survey.sparkSession.createDataFrame(rows, "column string, class string")
 
 
+def activity_participation(df: DataFrame) -> DataFrame:
+    """Population estimates per main activity and sex, from respondents weighted by ``tufnwgtp``.
+
+    ``doers`` spend any time on the activity; ``percent`` is their weighted share.
+    ``mean_hours`` is over everyone, ``doer_hours`` over doers.  All activities are
+    added up in one pass: a respondent becomes one small row per main activity.
+    """
+    mains: dict[str, list[str]] = {}
+    for name in df.columns:
+        if re.fullmatch("t[0-9]{6}", name):
+            mains.setdefault(name[:3], []).append(f"greatest(coalesce({_quoted(name)}, 0D), 0D)")
+    minutes = F.array(*[F.struct(F.lit(main).alias("activity"), F.expr(_balanced_sql_sum(cells)).alias("minutes"))
+                        for main, cells in sorted(mains.items())])
+    people = df.dropDuplicates(["tucaseid"]).where("tufnwgtp > 0").select(
+        label_demographics()["sex"].alias("sex"), F.col("tufnwgtp").alias("weight"), F.inline(minutes))
+    does = F.col("minutes") > 0
+    hours, weight = F.sum(F.col("weight") * F.col("minutes") / 60), F.sum("weight")
+    doing = F.sum(F.when(does, F.col("weight")))
+    return people.groupBy("activity", "sex").agg(
+        F.count_if(does).alias("doers"), (100 * F.coalesce(doing, F.lit(0.0)) / weight).alias("percent"),
+        (hours / weight).alias("mean_hours"), (hours / doing).alias("doer_hours"))
+
+
 # ---- jobs ----------------------------------------------------------------------
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
@@ -202,6 +226,11 @@ def survey_column_classes_job(spark, root):
     return survey_column_classes(read_table(spark, root, "survey"))
 
 
+def activity_participation_job(spark, root):
+    """Share of people doing each main activity on a day, and the hours it takes."""
+    return activity_participation(read_table(spark, root, "survey"))
+
+
 # ---- expected-result SQL (DuckDB dialect, over the raw survey table) ---------------------
 
 _PRIMARY = "t01|t03|t11|t1801|t1803"
@@ -249,3 +278,25 @@ SELECT column_name AS "column",
 FROM (DESCRIBE survey)
 WHERE regexp_matches(column_name, '{_PRIMARY}|{_WORK}|{_OTHER}')
 """
+
+ACTIVITY_PARTICIPATION_SQL = """
+WITH people AS (
+  SELECT DISTINCT ON (tucaseid) * FROM survey
+), cells AS (
+  UNPIVOT people ON COLUMNS('^t[0-9]{6}$') INTO NAME code VALUE minutes
+), sums AS (
+  SELECT tucaseid, left(code, 3) AS activity, sum(greatest(minutes, 0)) AS minutes FROM cells GROUP BY ALL
+), respondents AS (
+  SELECT tucaseid, tufnwgtp AS weight, CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex FROM people WHERE tufnwgtp > 0
+), activities AS (
+  SELECT DISTINCT left(column_name, 3) AS activity FROM (DESCRIBE survey) WHERE regexp_matches(column_name, '^t[0-9]{6}$')
+), days AS (
+  SELECT a.activity, r.sex, r.weight, coalesce(s.minutes, 0) AS minutes
+  FROM respondents r CROSS JOIN activities a LEFT JOIN sums s ON s.tucaseid = r.tucaseid AND s.activity = a.activity
+)
+SELECT activity, sex, count(*) FILTER (minutes > 0) AS doers,
+       100 * coalesce(sum(weight) FILTER (minutes > 0), 0) / sum(weight) AS percent,
+       sum(weight * minutes / 60) / sum(weight) AS mean_hours,
+       sum(weight * minutes / 60) / sum(weight) FILTER (minutes > 0) AS doer_hours
+FROM days GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["ad_events", "survey", "postings", "wiki_dump", "device_counts", "hourly_counts",
-          "posts", "vocab", "staff", "staff_changes"]
+          "posts", "posts_later", "vocab", "staff", "staff_changes"]
 
 
 def duck_frame(sql: str, root: str) -> pd.DataFrame:

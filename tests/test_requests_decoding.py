@@ -78,7 +78,9 @@ def test_generated_payloads(spark):
 
 
 def test_payloads_that_are_not_strict_json_objects_of_objects(spark):
-    bad = ['{"a":null}', '{"a":{"1":[1]}} tail', "{'a':{'1':[1]}}", '{"a":{"1":NaN}}', '{"a":{},"a":{"1":[1]}}', '{"a":{"1":[1]},"b":null}', "", None]
+    bad = ['{"a":null}', '{"a":{"1":[1]}} tail', "{'a':{'1':[1]}}", '{"a":{"1":NaN}}', '{"a":{},"a":{"1":[1]}}', '{"a":{"1":[1]},"b":null}', "", None,
+           # text behind the payload that completes a list, an object or both around it
+           '{"a":{"1":[1]}},{}]', '{"a":{"1":[1]}}]', '{"a":{"1":[1]}}}', '{"a":{"1":[1]}},{}', '{"a":{"1":[1]}},"b":{}', '{"a":{"1":[1]}}]}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate([*bad, '{"a":{"1":[1,2],"2":null}}'])], "crystal_id int, requests string") \
         .withColumn("country_geo_id", F.lit(0))
     assert [tuple(r) for r in explode_requests(df).select("crystal_id", "placement", "request_count").collect()] == [(len(bad), "a", 2)]
