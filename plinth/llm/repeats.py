@@ -18,7 +18,6 @@ def drop_repeats(docs: DataFrame, ident: str = "doc_id", text: str = "text") ->
     slot = F.pmod(key, F.lit(SLOTS))
     repeated = (docs.select(key.alias("key")).groupBy("key").count().filter("count > 1")
                 .select(F.pmod("key", F.lit(SLOTS)).alias("_slot")).distinct())
-    marked = docs.withColumn("_slot", slot)
-    single = marked.join(F.broadcast(repeated), "_slot", "left_anti").select(*docs.columns)
-    several = marked.join(F.broadcast(repeated), "_slot", "left_semi").select(*docs.columns)
+    single = docs.join(F.broadcast(repeated), slot == repeated["_slot"], "left_anti")
+    several = docs.join(F.broadcast(repeated), slot == repeated["_slot"], "left_semi")
     return single.unionByName(several.dropDuplicates([ident, text]))
