@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +26,9 @@ from plinth.llm.words import split_words, text_slices
 from plinth.sources.tables import read_table
 
 STANDARD_VOCABULARY = "word_bpe_49k.json"
-# White space beyond ASCII, which can stand within a word that was cut at ASCII white space.
-WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# Words of letters, digits and signs up to the end of the Latin Extended-B block.
+LATIN_END = 0x250
+LATIN_WORD = "^[!-~\xa1-\u024f]+$"
 NEVER = np.iinfo(np.int32).max
 
 
@@ -36,6 +38,17 @@ def read_definition(path: str | None = None) -> str:
         return file.read()
 
 
+def gather(values: np.ndarray, begins: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``values`` with the ``chosen`` numbers in turn, and their bounds."""
+    sizes = np.diff(begins)[chosen]
+    ends = np.append(0, np.cumsum(sizes))
+    return values[np.arange(ends[-1]) + np.repeat(begins[chosen] - ends[:-1], sizes)], ends
+
+
+def joined(words: pa.Array) -> str:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_py()
+
+
 class Vocabulary:
     """Merge table, symbols and token texts of one tokenizer definition."""
 
@@ -45,6 +58,9 @@ class Vocabulary:
         end = model.get("end_of_word_suffix")
         if model["type"] != "BPE" or not end or model.get("continuing_subword_prefix") or spec["decoder"]:
             raise ValueError("only BPE vocabularies with an end-of-word marker and no decoder are supported")
+        # NFC and the white space rule leave Latin words as they are.
+        if [rule["type"] for rule in spec["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"]:
+            raise ValueError("texts must be normalised by NFC, white space and lower case")
         if any(t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
             raise ValueError("added tokens must match their exact text")
         self.rules = Tokenizer.from_str(definition)
@@ -67,19 +83,23 @@ class Vocabulary:
         # The last entry, found by place -1, stands for pairs that don't merge.
         self.ranks = np.append(order, NEVER).astype(np.int32)
 
-        # The splitting pattern for ASCII words; a space stands between two of them.
+        # The splitting pattern for Latin words; a space stands between two of them.
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         if not split["invert"] or split["behavior"] != "Removed":
             raise ValueError("the splitting pattern must match the pieces")
-        pattern = split["pattern"]["Regex"].replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9")
-        self.ascii_pieces = re.compile(f"{pattern}| ", re.ASCII)
-
-        # Symbols by code point, within a word and at its end.
-        single = [text for text in ids if len(text) == 1]
-        self.inner = np.zeros(1 + max(map(ord, single)), np.int64)
-        self.final = self.inner.copy()
-        for text in single:
-            self.inner[ord(text)], self.final[ord(text)] = ids[text], ids[text + end]
+        pattern = split["pattern"]["Regex"]
+        latin = sorted({c for x in map(chr, range(LATIN_END)) for c in x + x.lower()})
+        for kind in "LN":
+            pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in latin if unicodedata.category(c)[0] == kind))
+        self.latin_pieces = re.compile(f"{pattern}| ", re.ASCII)
+
+        # Symbols by byte, within a word and at its end.  Vocabularies write printable
+        # bytes as the character of that number and the others as characters from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = (chr(256 + i) for i in range(256))
+        texts = [chr(byte) if byte in printable else next(others) for byte in range(256)]
+        self.inner = np.array([ids[text] for text in texts], np.int64)
+        self.final = np.array([ids[text + end] for text in texts], np.int64)
 
     def look_up(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Place in the pair table of the symbols at ``at`` and after them; -1 if they don't merge."""
@@ -115,48 +135,49 @@ class Vocabulary:
         order = np.argsort(words, kind="stable")
         return symbols[order], words[order]
 
-    def cut_plain(self, words: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
-        """Pieces of printable ASCII words: their joined text, their sizes and each one's word."""
-        pieces = self.ascii_pieces.findall(self.rules.normalizer.normalize_str(" ".join(words)))
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        gaps = np.fromiter((piece == " " for piece in pieces), bool, len(pieces))
-        return "".join(pieces).replace(" ", ""), sizes[~gaps], np.cumsum(gaps)[~gaps]
+    def cut_latin(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Pieces of words of common Latin characters, and each piece's word."""
+        pieces = pa.array(self.latin_pieces.findall(joined(words).lower()), pa.string())
+        gaps = pc.equal(pieces, " ").to_numpy(zero_copy_only=False)
+        return pieces.filter(pa.array(~gaps)), np.cumsum(gaps)[~gaps]
 
-    def cut_other(self, words: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+    def cut_other(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The same for words of any characters, as the definition's own rules cut them."""
-        joined = " ".join(words)
-        if WIDE_SPACE.search(joined):
-            normal = [self.rules.normalizer.normalize_str(word) for word in words]
-        else:
-            normal = self.rules.normalizer.normalize_str(joined).split(" ")
+        normal = [self.rules.normalizer.normalize_str(word) for word in words.to_pylist()]
         begins = np.cumsum([0, *(len(word) + 1 for word in normal)])
-        pieces = self.rules.pre_tokenizer.pre_tokenize_str(" ".join(normal))
-        sizes = np.array([len(piece) for piece, _ in pieces], np.int64)
-        return ("".join(piece for piece, _ in pieces), sizes,
-                np.searchsorted(begins, np.array([span[0] for _, span in pieces], np.int64), "right") - 1)
+        text = " ".join(normal)
+        spans = [span for _, span in self.rules.pre_tokenizer.pre_tokenize_str(text)]
+        return (pa.array([text[first:end] for first, end in spans], pa.string()),
+                np.searchsorted(begins, np.array([first for first, _ in spans], np.int64), "right") - 1)
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all ``words`` in one array, and where each word's begin (one bound more)."""
-        plain = np.fromiter((w.isascii() and w.isprintable() for w in words), bool, len(words))
-        special = np.array([i for i, w in enumerate(words) if w in self.added], np.int64)
-        plain[special] = False
-        other = ~plain
-        other[special] = False
-        points, sizes, owner = [], [], []
-        for cut, chosen in ((self.cut_plain, np.flatnonzero(plain)), (self.cut_other, np.flatnonzero(other))):
-            text, lengths, word = cut([words[i] for i in chosen])
-            points.append(np.frombuffer(text.encode("utf-32-le"), np.uint32))
-            sizes.append(lengths)
-            owner.append(chosen[word])
-        points, sizes, owner = map(np.concatenate, (points, sizes, owner))
-        symbols = self.inner[points]
-        last = np.cumsum(sizes) - 1
-        symbols[last] = self.final[points[last]]
-        tokens, piece = self.merge(symbols, np.repeat(np.arange(len(sizes)), sizes))
-        tokens = np.append(tokens, np.array([self.added[words[i]] for i in special], np.int64))
-        owner = np.append(owner[piece], special)
+        added = pc.index_in(words, pa.array(list(self.added), pa.string())).fill_null(-1).to_numpy()
+        latin = pc.match_substring_regex(words, LATIN_WORD).to_numpy(zero_copy_only=False)
+        special = np.flatnonzero(added >= 0)
+        cut = []
+        for method, chosen in ((self.cut_latin, latin), (self.cut_other, ~latin)):
+            chosen = np.flatnonzero(chosen & (added < 0))
+            pieces, owner = method(words.take(pa.array(chosen)))
+            cut.append((pieces, chosen[owner]))
+        coded = pa.concat_arrays([pieces for pieces, _ in cut]).dictionary_encode()
+        tokens, begins = self.encode_pieces(coded.dictionary)
+        # Special tokens follow as pieces of their own.
+        piece = np.append(coded.indices.to_numpy(), len(begins) - 1 + np.arange(len(special)))
+        tokens = np.append(tokens, np.array(list(self.added.values()), np.int64)[added[special]])
+        begins = np.append(begins, begins[-1] + 1 + np.arange(len(special)))
+        owner = np.concatenate([*(own for _, own in cut), special])
         order = np.argsort(owner, kind="stable")
-        return tokens[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
+        tokens, ends = gather(tokens, begins, piece[order])
+        return tokens, ends[np.searchsorted(owner[order], np.arange(len(words) + 1))]
+
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        bounds = np.frombuffer(pieces.buffers()[1], np.int32, len(pieces) + 1) if len(pieces) else np.zeros(1, np.int32)
+        data = np.frombuffer(pieces.buffers()[2], np.uint8)[:bounds[-1]] if bounds[-1] else np.zeros(0, np.uint8)
+        symbols = self.inner[data]
+        symbols[bounds[1:] - 1] = self.final[data[bounds[1:] - 1]]
+        tokens, piece = self.merge(symbols, np.repeat(np.arange(len(pieces)), np.diff(bounds)))
+        return tokens, np.searchsorted(piece, np.arange(len(pieces) + 1))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Packed token ids (little-endian unsigned 32-bit integers) of every text."""
@@ -164,11 +185,8 @@ class Vocabulary:
             texts = pc.replace_substring(texts, token, f" {token} ")
         words, bounds = split_words(texts)
         coded = words.dictionary_encode()
-        tokens, begins = self.encode_words(coded.dictionary.to_pylist())
-        word = coded.indices.to_numpy()
-        sizes = np.diff(begins)[word]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        flat = tokens.astype("<u4")[np.arange(ends[-1]) + np.repeat(begins[word] - ends[:-1], sizes)]
+        tokens, begins = self.encode_words(coded.dictionary)
+        flat, ends = gather(tokens.astype("<u4"), begins, coded.indices.to_numpy())
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends[bounds] * 4), pa.py_buffer(flat)])
 
     def decode(self, packed: pa.Array) -> pa.Array:
