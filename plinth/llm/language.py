@@ -169,7 +169,8 @@ def learn_languages(docs: DataFrame, pieces: list[str], text: str = "text", lang
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(words), pa.string()), pa.array(list(words), pa.string()),
                                                   pa.array(list(words.values()), pa.int64())], ["lang", "word", "times"])
 
-    words = (labelled.join(sizes, "lang").filter(drawn).select("lang", "text").mapInArrow(count, "lang string, word string, times long")
+    # One row a language, as in the model itself, so texts are not shuffled by language.
+    words = (labelled.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text").mapInArrow(count, "lang string, word string, times long")
              .groupBy("lang", "word").agg(F.sum("times").alias("times")).checkpoint())
     languages = sorted(r[0] for r in words.select("lang").distinct().collect())
     table = PieceTable(pieces)
@@ -214,8 +215,11 @@ def identify_languages(docs: DataFrame, pieces: list[str], model: Mapping[str, n
                 rows = [np.array([known.setdefault(w, len(known)) for w in _WORD.findall((x or "").lower())], np.int64)
                         for x in part.column(part.schema.get_field_index(text)).to_pylist()]
                 scores = word_scores(list(known), table, chances)
+                # Number signs such as fractions are no letters.
+                lettered = np.array([any(map(str.isalpha, word)) for word in known], bool)
                 best, shares = [], []
                 for row in rows:
+                    row = row[lettered[row]]
                     if not len(row) or not languages:
                         best.append(UNKNOWN)
                         shares.append(0.0)

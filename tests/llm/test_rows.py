@@ -195,9 +195,9 @@ def test_languages_on_held_out_sentences(spark):
     pieces = read_vocabulary()
     model = learn_languages(docs, pieces)
     assert sorted(model) == ["de", "en"]
-    new = spark.createDataFrame([(1, "the street and the house"), (2, "der garten und die strasse"), (3, None), (4, "12 !"), (5, "")], "doc_id long, text string")
+    new = spark.createDataFrame([(1, "the street and the house"), (2, "der garten und die strasse"), (3, None), (4, "12 !"), (5, ""), (6, "½ ² ①")], "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in identify_languages(new, pieces, model).collect()}
-    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und", 6: "und"}
     assert {r.lang_pred for r in identify_languages(new, pieces, {}).collect()} == {"und"}
 
 
