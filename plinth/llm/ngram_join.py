@@ -12,7 +12,9 @@ Work follows the number of different texts, not of pairs:
 * n-grams that the same texts share count once, as one family of texts;
 * the texts of a family are first compared with one of them only, and what turns
   out to be linked becomes one component;
-* only families that still touch several components pair the rest, and only
+* texts of families that still touch several components are compared with another
+  member of each family, and linked to the likeliest of these;
+* only what is left after that is paired, and only
   across components: first the likeliest pair of each two components, then all
   pairs of those still apart.  That step is complete, so no component misses a link.
 """
@@ -43,6 +45,10 @@ SKETCH_WORDS = 32
 # Texts of so many n-grams fill that sketch, so they have a wide one as well.
 LONG_TEXT = 2048
 WIDE_SKETCH_WORDS = 512
+# A task hands on fragments of about so many n-grams at once.
+HELD_NGRAMS = 1 << 18
+# How often the texts of a family are compared with one of them before all are paired.
+CENTRE_TURNS = 2
 
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -96,10 +102,9 @@ def frequent_ngrams(docs: DataFrame, text: str, n: int, most: int = FREQUENT_NGR
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), n)])
-            grams, texts = np.unique(grams, return_counts=True)
-            several = texts > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[several].view(np.int64)), pa.array(texts[several].astype(np.int64))], ["gram", "texts"])
+            grams.sort()
+            grams, more = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(more.astype(np.int64) + 1)], ["gram", "texts"])
 
     top = (docs.select(F.col(text)).mapInArrow(count, "gram long, texts long")
            .groupBy("gram").agg(F.sum("texts").alias("texts"))
@@ -134,17 +139,26 @@ def _fragments(frequent: np.ndarray, rank: np.ndarray, n: int) -> Callable:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hint = _hint(frequent)
+        nodes, numbers, parts, held = [], [], [], 0
+
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array(numbers, pa.int32()), list_column(parts)], ["node", "fragment", "grams"])
+
         for batch in batches:
-            nodes, numbers, parts = [], [], []
             for grams in _sets(batch.column(0), n):
                 ordered, keys = _ordered(grams, frequent, rank, hint)
+                node = _node(grams)
                 for i, part in enumerate(np.split(ordered, np.searchsorted(keys, cuts))):
                     if len(part):
-                        nodes.append(_node(grams))
+                        nodes.append(node)
                         numbers.append(i)
                         parts.append(part)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(numbers, pa.int32()), list_column(parts)], ["node", "fragment", "grams"])
+                held += len(grams)
+                if held > HELD_NGRAMS:
+                    yield table()
+                    nodes, numbers, parts, held = [], [], [], 0
+        yield table()
     return cut
 
 
@@ -247,19 +261,33 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     labels = connected_components(links)
 
     by_family = Window.partitionBy(*family)
-    still_open = (shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-                  .withColumn("low", F.min("component").over(by_family))
-                  .withColumn("high", F.max("component").over(by_family))
-                  .filter("low != high").select(*family, "node", "component")
-                  .join(facts.drop("wide"), "node"))
-
-    def side(x: str) -> DataFrame:
-        return still_open.select(
-            *family, F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("id").alias(f"i{x}"),
-            F.col("size").alias(f"n{x}"), F.col("sketch").alias(f"s{x}"))
-
-    rest = (side("a").join(side("b"), family).filter((F.col("ca") < F.col("cb")) & _may_link(percent))
-            .select("ca", "cb", (_apart() / (F.col("na") + F.col("nb"))).alias("distance"), *wanted).distinct()
+
+    def still_open() -> DataFrame:
+        """The texts of families that touch several components."""
+        return (shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                .withColumn("low", F.min("component").over(by_family))
+                .withColumn("high", F.max("component").over(by_family))
+                .filter("low != high").select(*family, "node", "component")
+                .join(facts.drop("wide"), "node"))
+
+    def side(x: str) -> list[Column]:
+        return [F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("id").alias(f"i{x}"),
+                F.col("size").alias(f"n{x}"), F.col("sketch").alias(f"s{x}")]
+
+    distance = (_apart() / (F.col("na") + F.col("nb"))).alias("distance")
+    for turn in range(CENTRE_TURNS):
+        texts = still_open().checkpoint()
+        drawn = F.min_by(F.struct("node", "component", "id", "size", "sketch"), F.xxhash64("node", "texts", F.lit(turn)))
+        centre = texts.groupBy(*family).agg(drawn.alias("centre")).select(*family, "centre.*").select(*family, *side("a"))
+        found = (texts.select(*family, *side("b")).join(centre, family).filter((F.col("ca") != F.col("cb")) & _may_link(percent))
+                 .groupBy("b").agg(F.min(F.struct(distance, *wanted)).alias("pair")).select("pair.*").select(*wanted))
+        found = _narrowed(found, facts, percent).checkpoint()
+        links = links.unionByName(_verified(docs, ident, text, found, cut, percent)).checkpoint()
+        labels = connected_components(links)
+
+    texts = still_open().checkpoint()
+    rest = (texts.select(*family, *side("a")).join(texts.select(*family, *side("b")), family).filter((F.col("ca") < F.col("cb")) & _may_link(percent))
+            .select("ca", "cb", distance, *wanted).distinct()
             .join(stars.select("a", "b"), ["a", "b"], "left_anti")
             .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     rest = _narrowed(rest, facts, percent).checkpoint()
