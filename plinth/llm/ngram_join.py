@@ -47,8 +47,6 @@ LONG_TEXT = 2048
 WIDE_SKETCH_WORDS = 512
 # A task hands on fragments of about so many n-grams at once.
 HELD_NGRAMS = 1 << 18
-# How often the texts of a family are compared with one of them before all are paired.
-CENTRE_TURNS = 2
 
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -267,25 +265,24 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
         return (shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
                 .withColumn("low", F.min("component").over(by_family))
                 .withColumn("high", F.max("component").over(by_family))
-                .filter("low != high").select(*family, "node", "component")
-                .join(facts.drop("wide"), "node"))
+                .filter("low != high").select(*family, "node", "component"))
 
     def side(x: str) -> list[Column]:
         return [F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("id").alias(f"i{x}"),
                 F.col("size").alias(f"n{x}"), F.col("sketch").alias(f"s{x}")]
 
     distance = (_apart() / (F.col("na") + F.col("nb"))).alias("distance")
-    for turn in range(CENTRE_TURNS):
-        texts = still_open().checkpoint()
-        drawn = F.min_by(F.struct("node", "component", "id", "size", "sketch"), F.xxhash64("node", "texts", F.lit(turn)))
-        centre = texts.groupBy(*family).agg(drawn.alias("centre")).select(*family, "centre.*").select(*family, *side("a"))
-        found = (texts.select(*family, *side("b")).join(centre, family).filter((F.col("ca") != F.col("cb")) & _may_link(percent))
-                 .groupBy("b").agg(F.min(F.struct(distance, *wanted)).alias("pair")).select("pair.*").select(*wanted))
-        found = _narrowed(found, facts, percent).checkpoint()
-        links = links.unionByName(_verified(docs, ident, text, found, cut, percent)).checkpoint()
-        labels = connected_components(links)
+    texts = still_open()
+    drawn = F.min_by(F.struct("node", "component"), F.xxhash64("node")).alias("centre")
+    found = (texts.join(texts.groupBy(*family).agg(drawn), family).filter("component != centre.component")
+             .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
+             .join(one, "a").join(two, "b").filter(_may_link(percent))
+             .groupBy("b").agg(F.min(F.struct(distance, *wanted)).alias("pair")).select("pair.*").select(*wanted))
+    found = _narrowed(found, facts, percent).checkpoint()
+    links = links.unionByName(_verified(docs, ident, text, found, cut, percent)).checkpoint()
+    labels = connected_components(links)
 
-    texts = still_open().checkpoint()
+    texts = still_open().join(facts.drop("wide"), "node")
     rest = (texts.select(*family, *side("a")).join(texts.select(*family, *side("b")), family).filter((F.col("ca") < F.col("cb")) & _may_link(percent))
             .select("ca", "cb", distance, *wanted).distinct()
             .join(stars.select("a", "b"), ["a", "b"], "left_anti")
