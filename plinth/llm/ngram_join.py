@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ FRAGMENTS = 8
 # Most rows of the broadcast tables of hashed ids that preselect rows for a join.
 ID_SLOTS = 1 << 21
 SKETCH_WORDS = 32
+FIRST_WORDS = 6
 # Texts of so many n-grams fill that sketch, so they have a wide one as well.
 LONG_TEXT = 2048
 WIDE_SKETCH_WORDS = 512
@@ -112,8 +114,9 @@ def frequent_ngrams(docs: DataFrame, text: str, n: int, most: int = FREQUENT_NGR
     return grams[order], np.arange(len(grams), 0, -1).astype(np.uint64)[order]
 
 
-def _profiles(frequent: np.ndarray, rank: np.ndarray, n: int, percent: int) -> Callable:
+def _profiles(order: Broadcast, n: int, percent: int) -> Callable:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, rank = order.value
         hint = _hint(frequent)
         for batch in batches:
             sizes, nodes, prefixes, sketches, wides = [], [], [], [], []
@@ -132,10 +135,11 @@ def _profiles(frequent: np.ndarray, rank: np.ndarray, n: int, percent: int) -> C
     return profile
 
 
-def _fragments(frequent: np.ndarray, rank: np.ndarray, n: int) -> Callable:
+def _fragments(order: Broadcast, n: int) -> Callable:
     cuts = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 63) // (FRAGMENTS - 1)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, rank = order.value
         hint = _hint(frequent)
         nodes, numbers, parts, held = [], [], [], 0
 
@@ -160,34 +164,41 @@ def _fragments(frequent: np.ndarray, rank: np.ndarray, n: int) -> Callable:
     return cut
 
 
-def _apart() -> Column:
+def _flipped(i: int) -> Column:
+    return F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i]))
+
+
+def _apart(a: str = "sa", b: str = "sb") -> Column:
     """The least number of n-grams that only one of a and b has.
 
     Every n-gram flips one bit of its text's sketch, so two sketches differ in at
     most as many bits as the sets have n-grams apart.
     """
-    return sum((F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(1, SKETCH_WORDS)),
-               F.bit_count(F.col("sa")[0].bitwiseXOR(F.col("sb")[0])))
+    flipped = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
 
 
 def _near(apart: Column, percent: int) -> Column:
-    total = F.col("na") + F.col("nb")
-    return (total - apart) * 100 >= (total + apart) * percent
+    return apart * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes and sketches of a and b still allow the threshold."""
-    return (F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & _near(_apart(), percent)
+    """Whether sizes and sketches of a and b still allow the threshold.
+
+    The first words of the sketches settle most pairs.  Only these are written out
+    one by one: a longer condition would be too large for the JVM to compile.
+    """
+    first = sum((_flipped(i) for i in range(1, FIRST_WORDS)), _flipped(0))
+    return ((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
+            & _near(first, percent) & _near(_apart(), percent))
 
 
 def _narrowed(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """The pairs less those of long texts whose wide sketches rule a link out."""
     wide = facts.filter(F.size("wide") > 0)
-    flipped = F.zip_with("wa", "wb", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
     return (pairs.join(wide.select(F.col("node").alias("a"), F.col("wide").alias("wa")), "a", "left")
             .join(wide.select(F.col("node").alias("b"), F.col("wide").alias("wb")), "b", "left")
-            .filter(F.coalesce(_near(apart, percent), F.lit(True))).select(*pairs.columns))
+            .filter(F.coalesce(_near(_apart("wa", "wb"), percent), F.lit(True))).select(*pairs.columns))
 
 
 def _verified(docs: DataFrame, ident: str, text: str, pairs: DataFrame, cut: Callable, percent: int) -> DataFrame:
@@ -220,10 +231,11 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    frequent, rank = frequent_ngrams(docs, text, n)
+    # At most FREQUENT_NGRAMS entries at every corpus size, sent to the workers once for all steps.
+    order = spark.sparkContext.broadcast(frequent_ngrams(docs, text, n))
     id_type = docs.schema[ident].dataType.simpleString()
     base = (docs.select(F.col(ident).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-            .mapInArrow(_profiles(frequent, rank, n, percent),
+            .mapInArrow(_profiles(order, n, percent),
                         f"id {id_type}, text_key long, size long, node long, prefix array<long>, sketch array<long>, wide array<long>")
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     whole = (base.filter("node is not null").groupBy("node")
@@ -250,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     one = facts.select(F.col("node").alias("a"), F.col("id").alias("ia"), F.col("size").alias("na"), F.col("sketch").alias("sa"))
     two = facts.select(F.col("node").alias("b"), F.col("id").alias("ib"), F.col("size").alias("nb"), F.col("sketch").alias("sb"))
     wanted = ["a", "b", "na", "nb", "ia", "ib"]
-    cut = _fragments(frequent, rank, n)
+    cut = _fragments(order, n)
 
     stars = shared.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     stars = stars.join(one, "a").join(two, "b").filter(_may_link(percent)).select(*wanted)
