@@ -41,9 +41,11 @@ SCOPES = {"ul", "ol", "dl", "table", "body", "article", "div", "section"}
 # A block in which links hold this share of the text, in at least so many links, is a menu.
 MENU_SHARE, MENU_LINKS = 0.7, 3
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+# Comments, elements whose content is no markup, declarations, and tags: slash, name, attributes, end.
+_OTHER = (r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"
+          r"|<(/?)([a-zA-Z][^\s/>]*+)")
+_MARKUP = re.compile(_OTHER + r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>?)", re.S | re.I)
+_UNQUOTED = re.compile(_OTHER + r"([^>]*+)(>?)", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 _SPACE = re.compile(r"\s+")
@@ -54,10 +56,15 @@ class Node:
     tag: str
     parent: Node | None = None
     parts: list[Node | str] = field(default_factory=list)
+    depth: int = 0
+    inside_article: bool = False
+    # Open elements around this one, itself included, that may end without an end tag, by name.
+    open_ended: dict[str, Node] = field(default_factory=dict)
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     links: int = 0
+    is_block: bool = True  # or holds blocks; others are part of a line
     density: float = 0.0
     total: float = 0.0
 
@@ -67,12 +74,30 @@ def _is_chrome(attributes: str) -> bool:
     return any(name.rstrip("-_0123456789") in CHROME for found in _MARKS.findall(attributes) for name in "".join(found).lower().split())
 
 
+def _markup(html: str) -> Iterator[re.Match]:
+    """All markup in page order, in one pass.
+
+    Where a quoted value runs to the end of the page, quotes are not trusted from
+    there on and a tag ends at the next >.  What follows the last > is text.
+    """
+    at = 0
+    for pattern in (_MARKUP, _UNQUOTED):
+        for m in pattern.finditer(html, at):
+            if m[5] == "":
+                at = m.start()
+                break
+            yield m
+        else:
+            return
+
+
 def _article_holders(markup: list[re.Match]) -> set[int]:
     """Where the elements begin that hold a main element or an article.
 
     Articles inside another one, or marked as comments and the like, don't count.
     """
     holders: set[int] = set()
+    passed: set[int] = set()
     around: list[tuple[str, int]] = []
     depth: Counter[str] = Counter()
     for m in markup:
@@ -86,8 +111,9 @@ def _article_holders(markup: list[re.Match]) -> set[int]:
         elif tag and tag not in VOID and not m[4].endswith("/"):
             if tag == "main" or (tag == "article" and not depth[tag] and not _is_chrome(m[4])):
                 for name, start in reversed(around):
-                    if start in holders:
+                    if start in passed:
                         break
+                    passed.add(start)
                     if name != "p":  # it ended where the article began
                         holders.add(start)
             around.append((tag, m.start()))
@@ -95,12 +121,36 @@ def _article_holders(markup: list[re.Match]) -> set[int]:
     return holders
 
 
+def _open(tag: str, parent: Node) -> Node:
+    """A new element at the end of ``parent``."""
+    child = Node(tag, parent, depth=parent.depth + 1, inside_article=parent.inside_article or tag in ("article", "main"))
+    if tag == "p" or tag in SELF_CLOSING:
+        child.open_ended = {**parent.open_ended, tag: child}
+    elif tag not in SCOPES:
+        child.open_ended = parent.open_ended
+    parent.parts.append(child)
+    return child
+
+
 def parse(html: str) -> Node:
-    """The page as a tree, without the parts that never hold main text."""
+    """The page as a tree, without the parts that never hold main text.
+
+    The time grows with the length of the page, however its elements are nested.
+    """
     root = node = Node("body")
+    depth: Counter[str] = Counter()  # open elements by name
+
+    def leave(last: Node) -> Node:
+        """End all open elements up to and with ``last``; returns the one around it."""
+        above = node
+        while above is not last.parent:
+            depth[above.tag] -= 1
+            above = above.parent
+        return above
+
     skipped: list[str] = []
     at = 0
-    markup = list(_MARKUP.finditer(html))
+    markup = list(_markup(html))
     holders = _article_holders(markup) if _ARTICLE.search(html) else set()
     for m in markup:
         if m.start() > at and not skipped:
@@ -120,39 +170,28 @@ def parse(html: str) -> Node:
                 skipped.append(tag)
             continue
         if m[2]:
-            above = node
-            while above is not root and above.tag != tag:
-                above = above.parent
-            if above is not root:
-                node = above.parent
+            if depth[tag]:
+                last = node
+                while last.tag != tag:
+                    last = last.parent
+                node = leave(last)
             continue
         if tag in ("html", "head", "body"):  # their tags may be missing, and what shows in a head is body text
             continue
-        inside_article = False
-        above = node
-        while above is not root and not inside_article:
-            inside_article, above = above.tag in ("article", "main"), above.parent
-        chrome = tag in SKIPPED or (tag not in ("article", "main") and _is_chrome(m[4])) or (tag == "header" and not inside_article)
+        chrome = tag in SKIPPED or (tag not in ("article", "main") and _is_chrome(m[4])) or (tag == "header" and not node.inside_article)
         if chrome and (tag in SKIPPED - {"form"} or m.start() not in holders):
             if tag not in VOID and not m[4].endswith("/"):
                 skipped.append(tag)
             continue
-        if tag in BLOCKS and tag != "br":
-            above = node  # a paragraph ends where a block begins
-            while above is not root and above.tag not in SCOPES and above.tag != "p":
-                above = above.parent
-            if above.tag == "p":
-                node = above.parent
-        if tag in SELF_CLOSING:
-            above = node
-            while above is not root and above.tag not in SCOPES | SELF_CLOSING[tag]:
-                above = above.parent
-            if above.tag in SELF_CLOSING[tag]:
-                node = above.parent
-        child = Node(tag, node)
-        node.parts.append(child)
+        if tag in BLOCKS and tag != "br" and "p" in node.open_ended:  # a paragraph ends where a block begins
+            node = leave(node.open_ended["p"])
+        ended = [node.open_ended[x] for x in SELF_CLOSING.get(tag, ()) if x in node.open_ended]
+        if ended:
+            node = leave(max(ended, key=lambda x: x.depth))
+        child = _open(tag, node)
         if tag not in VOID:
             node = child
+            depth[tag] += 1
     if at < len(html) and not skipped:
         node.parts.append(unescape(html[at:]))
     return root
@@ -172,6 +211,7 @@ def measure(root: Node) -> list[Node]:
     """Set densities and their sums on all nodes; menus are emptied first."""
     nodes = _in_order(root)
     for node in reversed(nodes):
+        node.is_block = node.tag in BLOCKS - {"br"} or any(isinstance(x, Node) and x.is_block for x in node.parts)
         for x in node.parts:
             if isinstance(x, str):
                 node.chars += len(_SPACE.sub("", x))
@@ -188,14 +228,14 @@ def measure(root: Node) -> list[Node]:
             links, plain = max(node.link_chars, 1), max(node.chars - node.link_chars, 1)
             base = math.log(node.chars / plain * node.link_chars + body_share * node.chars + math.e)
             node.density = node.chars / max(node.tags, 1) * math.log(node.chars / links * max(node.tags, 1) / max(node.links, 1) + 1) / base
-        node.total = sum(x.density for x in node.parts if isinstance(x, Node)) or node.density
+        node.total = sum(x.density for x in node.parts if isinstance(x, Node) and x.is_block) or node.density
     return nodes
 
 
 def main_text(html: str) -> str:
     """The blocks of the main text in page order, one per line; empty if there are none."""
     root = parse(html)
-    best = max(measure(root), key=lambda x: x.total)
+    best = max((x for x in measure(root) if x.is_block), key=lambda x: x.total)
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)

@@ -4,9 +4,11 @@ import gzip
 import hashlib
 import io
 import os
+import time
 from importlib.resources import files
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from plinth.llm.html_text import extract_text, main_text
@@ -119,6 +121,23 @@ def test_main_text(spark):
     assert got == {1: "\n".join(["Title", long.replace("&amp;", "&").strip(), "a b c", "one", "two"]), 2: "", 3: "", 4: "no tags, 1 < 2"}
 
 
+
+def test_main_text_without_article_element():
+    """A paragraph that is bold as a whole is no denser part of the page than its neighbours."""
+    parts = ["word and word " * 50, "A short end of the story.", "More of it follows here, in plain words."]
+    page = f"<body><nav><a href=/>Home</a></nav><div><h1>Title</h1><p><b>{parts[0]}</b></p><p>{parts[1]}</p><p>{parts[2]}</p></div></body>"
+    assert main_text(page) == "\n".join(["Title", *(x.strip() for x in parts)])
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 100_000 + "x", "<b>" * 50_000 + "</i>" * 50_000 + "x", "<h1>" * 100_000 + "x", "<td><li><dt>" * 30_000 + "x",
+    "<p>" * 50_000 + "<article>x</article>" * 2, "<a '" * 100_000 + "<p>x", "<p class='a\">" * 50_001 + "x"])
+def test_broken_pages_take_time_in_proportion(page):
+    start = time.process_time()
+    assert "x" in main_text(page)
+    assert time.process_time() - start < 20  # a walk over all open elements at each tag would take minutes
+
+
 def test_articles_are_never_skipped():
     long = "Running text that a reader came for, with some commas and more. " * 3
     article = f"<article><h1>Title</h1><p>{long}</p></article>"
