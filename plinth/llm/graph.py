@@ -32,11 +32,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .unionByName(joined.select("a", F.col("m").alias("b"))).filter("a > b").distinct())
         small = small.checkpoint()
         # One star per component: no node is both a centre and a point, and every point has one centre.
-        points = small.groupBy("a").agg(F.count("*").alias("n"))
-        crossed = points.filter("n > 1").select("a").unionByName(
-            small.select(F.col("b").alias("a")).join(points, "a", "left_semi"))
-        if crossed.isEmpty():
+        roles = (small.select(F.col("a").alias("node"), F.lit(1).alias("centres"), F.lit(0).alias("points"))
+                 .unionByName(small.select(F.col("b").alias("node"), F.lit(0).alias("centres"), F.lit(1).alias("points"))))
+        if (roles.groupBy("node").agg(F.sum("centres").alias("centres"), F.max("points").alias("points"))
+                .filter("centres + points > 1 and centres > 0").isEmpty()):
             break
         edges = small
     return small.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         small.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def merge_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``labels`` (node, component) of a graph after ``edges`` (a, b) have been added.
+
+    Only the components that the edges touch are worked on, each as one node.  Nodes
+    without a label are components of their own, and get one if an edge links them.
+    """
+    ends = edges.select("a", "b")
+    for end in ("a", "b"):
+        known = labels.select(F.col("node").alias(end), F.col("component").alias("_component"))
+        ends = ends.join(known, end, "left").withColumn(end, F.coalesce("_component", end)).drop("_component")
+    ends = ends.filter("a != b").distinct().checkpoint()
+    if ends.isEmpty():
+        return labels
+    merged = connected_components(ends).select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+    return (labels.join(merged, F.col("component") == F.col("_node"), "full")
+            .select(F.coalesce("node", "_node").alias("node"), F.coalesce("_component", "component").alias("component")).checkpoint())

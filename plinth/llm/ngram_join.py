@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plinth.llm.graph import connected_components
+from plinth.llm.graph import connected_components, merge_components
 from plinth.llm.repeats import drop_repeats
 from plinth.llm.words import SPACED, hash_words, list_column, mix, shingle_set, text_slices
 from plinth.session import checkpoint_root
@@ -267,8 +267,7 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     stars = shared.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     stars = stars.join(one, "a").join(two, "b").filter(_may_link(percent)).select(*wanted)
     stars = _narrowed(stars, facts, percent).checkpoint()
-    links = _verified(docs, ident, text, stars, cut, percent).checkpoint()
-    labels = connected_components(links)
+    labels = connected_components(_verified(docs, ident, text, stars, cut, percent))
 
     by_family = Window.partitionBy(*family)
 
@@ -291,8 +290,7 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
              .join(one, "a").join(two, "b").filter(_may_link(percent))
              .groupBy("b").agg(F.min(F.struct(distance, *wanted)).alias("pair")).select("pair.*").select(*wanted))
     found = _narrowed(found, facts, percent).checkpoint()
-    links = links.unionByName(_verified(docs, ident, text, found, cut, percent)).checkpoint()
-    labels = connected_components(links)
+    labels = merge_components(labels, _verified(docs, ident, text, found, cut, percent))
 
     texts = still_open().join(facts.drop("wide"), "node")
     rest = (texts.select(*family, *side("a")).join(texts.select(*family, *side("b")), family).filter((F.col("ca") < F.col("cb")) & _may_link(percent))
@@ -303,15 +301,13 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
     if not rest.isEmpty():
         likely = (rest.groupBy("ca", "cb").agg(F.min(F.struct("distance", *wanted)).alias("pair"))
                   .select("pair.*").select(*wanted).checkpoint())
-        links = links.unionByName(_verified(docs, ident, text, likely, cut, percent)).checkpoint()
-        labels = connected_components(links)
+        labels = merge_components(labels, _verified(docs, ident, text, likely, cut, percent))
         rest = (rest.select(*wanted).join(likely, ["a", "b"], "left_anti")
                 .join(labels.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
                 .join(labels.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
                 .filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select(*wanted).checkpoint())
     if not rest.isEmpty():
-        links = links.unionByName(_verified(docs, ident, text, rest, cut, percent)).checkpoint()
-        labels = connected_components(links)
+        labels = merge_components(labels, _verified(docs, ident, text, rest, cut, percent))
 
     smallest = (whole.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     ids = smallest.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from plinth.llm.decontaminate import contamination, remove_contaminated
-from plinth.llm.graph import connected_components
+from plinth.llm.graph import connected_components, merge_components
 from plinth.llm.mixing import fair_queue, mixed_corpus
 from plinth.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 
@@ -89,6 +89,14 @@ def test_connected_components_of_a_long_path(spark):
     assert got == {**dict.fromkeys(range(40), 0), 100: 100, 101: 100}
 
 
+def test_components_after_further_edges(spark):
+    labels = connected_components(spark.createDataFrame([(1, 2), (3, 4), (6, 5), (8, 9)], "a long, b long"))
+    more = spark.createDataFrame([(4, 2), (5, 7), (10, 11), (9, 8), (12, 12), (0, 10)], "a long, b long")
+    got = {r.node: r.component for r in merge_components(labels, more).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 5, 8: 8, 9: 8, 10: 0, 11: 0, 0: 0}
+    assert merge_components(labels, more.limit(0)).count() == 8
+
+
 @pytest.mark.parametrize("with_items", [True, False])
 def test_windows_match_direct_search(spark, with_items):
     rnd = random.Random(9)
