@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plinth.llm.decontaminate import remove_contaminated
 from plinth.llm.mixing import mixed_corpus
@@ -28,8 +29,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that keep most of their text under the line rules."""
-    return drop_low_quality(docs)
+    """Documents that keep most of their text under the line rules, without the lines that fail."""
+    return drop_low_quality(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
