@@ -21,8 +21,8 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 # A document is rejected when failed lines hold more than this share of its words.
 MAX_LOST_PERCENT = 40
-# Longer lines are prose even if they hold a phrase of site chrome.
-MAX_BOILERPLATE_CHARS = 160
+# A line is boilerplate if phrases of site chrome are at least this share of it.
+MIN_BOILERPLATE_PERCENT = 10
 
 # Phrases of site chrome, as they stand in lower-case text.
 BOILERPLATE = [
@@ -77,7 +77,9 @@ def bad_line(line: Column) -> Column:
     crumbs = line.rlike("(?:\\x20[|»›>•·]\\x20.*){2}")
     # The first test ends at the first small letter, so that prose costs nothing.
     shouted = (~line.rlike("^[^a-z]*[a-z]")) & (length >= 20) & (F.upper(line) == line) & (F.lower(line) != line)
-    phrases = (length <= MAX_BOILERPLATE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    chrome = "|".join(BOILERPLATE)
+    rest = F.length(F.regexp_replace(F.lower(line), chrome, ""))
+    phrases = F.lower(line).rlike(chrome) & ((length - rest) * 100 >= length * MIN_BOILERPLATE_PERCENT)
     return shouted | (marks * 20 > length) | crumbs | phrases
 
 
@@ -117,9 +119,13 @@ def clean_text(text: Column) -> Column:
 
 
 def drop_low_quality(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, as they are."""
-    judged = quality(docs.select(F.struct("*").alias("_row"), F.col(text).alias("text")))
-    return judged.filter("quality.kept").select("_row.*")
+    """The rows of ``docs`` that the quality rules keep, without the lines that failed.
+
+    Other columns stay as they are.
+    """
+    judged = quality(docs.select(F.struct("*").alias("_row"), F.col(text).alias("text"))).filter("quality.kept")
+    cleaned = F.when(F.col("quality.lost_words") > 0, clean_text(F.col("text"))).otherwise(F.col("text"))
+    return judged.select(*(cleaned.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:

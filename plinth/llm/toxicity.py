@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-Three small automata follow the words of a clause: one notes a target (you, they),
-one a negation that reaches over the next words, one reported speech.  Composed,
-they decide what an insult or threat means where it stands: aimed at someone,
+Three small transducers follow the words of a clause: one notes a target (you, they),
+one a negation that reaches over the next words, one reported speech.  Their composition
+decides what an insult or threat means where it stands: aimed at someone,
 plain, negated or reported.  A document's score is a weighted sum over its matched
 clauses, and the weights are fitted to labelled documents, starting from given ones.
 
@@ -45,8 +45,6 @@ EVENTS = ("aimed_insult", "insult", "threat", "negated", "reported")
 PRIOR = {"base": -3.5, "aimed_insult": 4.5, "insult": 3.5, "threat": 4.5, "negated": 0.5, "reported": 0.8}
 # Labelled documents used to learn stems and fit the weights.
 FIT_ROWS = 10_000
-# Clauses of one kind beyond this number add nothing to a score.
-MOST_CLAUSES = 20
 THRESHOLD = 0.7
 # Lengths of word stems, and how many toxic documents must show one that the list leaves unexplained.
 STEM_CHARS = range(3, 9)
@@ -57,24 +55,48 @@ STEM_RATIO = 15
 _TOKEN = re.compile(r"[^\W_]+|[.!?;\n]")
 
 
-def compose_grammar(reach: int = NEGATION_REACH) -> dict[tuple[tuple[bool, int, bool], str], tuple[tuple[bool, int, bool], str | None]]:
-    """The composed transducer: (state, word class) to (next state, event).
+KINDS = ("word", "target", "negation", "report", "insult", "threat")
+# (state, kind of word) to (next state, mark on the word)
+Transducer = dict[tuple[int, str], tuple[int, bool]]
 
-    A state holds whether the clause has a target, how many words a negation still
-    covers, and whether the clause reports what someone said.
+
+def target_transducer() -> Transducer:
+    """Marks words once the clause has shown a target."""
+    return {(seen, kind): (int(seen or kind == "target"), bool(seen)) for seen in (0, 1) for kind in KINDS}
+
+
+def negation_transducer(reach: int = NEGATION_REACH) -> Transducer:
+    """Marks the ``reach`` words after a negation; the state is how many are left."""
+    return {(left, kind): (reach if kind == "negation" else max(0, left - 1), left > 0) for left in range(reach + 1) for kind in KINDS}
+
+
+def report_transducer() -> Transducer:
+    """Marks words after a verb of saying."""
+    return {(said, kind): (int(said or kind == "report"), bool(said)) for said in (0, 1) for kind in KINDS}
+
+
+def judge_word(kind: str, aimed: bool, negated: bool, reported: bool) -> str | None:
+    """The event that a word with these marks stands for."""
+    if kind not in ("insult", "threat"):
+        return None
+    if reported or negated:
+        return "reported" if reported else "negated"
+    if kind == "threat":
+        return "threat" if aimed else None
+    return "aimed_insult" if aimed else "insult"
+
+
+def compose_grammar(*parts: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], str | None]]:
+    """One transducer that does the work of ``parts`` (target, negation, report) and judges each word.
+
+    Its states are the combinations of theirs: (states, kind of word) to (next states, event).
     """
+    parts = parts or (target_transducer(), negation_transducer(), report_transducer())
     moves = {}
-    for target, negated, reported in product((False, True), range(reach + 1), (False, True)):
-        rest = max(0, negated - 1)
-        blame = "reported" if reported else "negated" if negated else None
-        for kind, after, event in (
-                ("word", (target, rest, reported), None),
-                ("target", (True, rest, reported), None),
-                ("negation", (target, reach, reported), None),
-                ("report", (target, rest, True), None),
-                ("insult", (target, rest, reported), blame or ("aimed_insult" if target else "insult")),
-                ("threat", (target, rest, reported), blame or ("threat" if target else None))):
-            moves[(target, negated, reported), kind] = after, event
+    for states in product(*(sorted({state for state, _ in part}) for part in parts)):
+        for kind in KINDS:
+            steps = [part[state, kind] for part, state in zip(parts, states, strict=True)]
+            moves[states, kind] = tuple(after for after, _ in steps), judge_word(kind, *(mark for _, mark in steps))
     return moves
 
 
@@ -87,7 +109,7 @@ def clause_events(text: str, classes: Mapping[str, str], stems: tuple[str, ...],
             clause.append(classes.get(token) or ("insult" if token.startswith(stems) else "word"))
             continue
         if "insult" in clause or "threat" in clause:
-            state = ("target" in clause, 0, False)
+            state = (int("target" in clause), 0, 0)  # an insult may stand before its target
             for kind in clause:
                 state, event = moves[state, kind]
                 if event:
@@ -125,7 +147,8 @@ def match_clauses(docs: DataFrame, text: str = "text", stems: Sequence[str] = ()
 
 
 def _clauses(event: int) -> Column:
-    return F.least(F.col("events")[event], F.lit(MOST_CLAUSES))
+    """What the matches of one kind count: each doubling adds as much as the first match."""
+    return F.log2(F.col("events")[event] + 1)
 
 
 def repeated_stems(text: str, among: frozenset[str] | None = None) -> set[str]:

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import os
+import random
 import time
 from importlib.resources import files
 
@@ -17,7 +18,9 @@ from plinth.llm.license_texts import LICENSES
 from plinth.llm.licenses import license_digests, scan_licenses
 from plinth.llm.mixing import fair_queue, mixed_corpus, source_targets
 from plinth.llm.quality import clean_text, drop_low_quality, quality
-from plinth.llm.toxicity import PRIOR, drop_toxic, learn_toxicity, match_clauses, toxicity_score
+from plinth.llm.toxicity import (
+    KINDS, PRIOR, compose_grammar, drop_toxic, judge_word, learn_toxicity, match_clauses, negation_transducer, report_transducer,
+    target_transducer, toxicity_score)
 from plinth.llm.urls import PATTERN_RULES, filter_urls, rule_table
 from plinth.llm.warc import format_record, read_archives, salvage, write_archives
 
@@ -42,6 +45,12 @@ def test_quality_counts_and_verdicts(spark):
     assert cut == "a line of words that end well."
 
 
+def test_kept_documents_lose_their_failed_lines(spark):
+    letter = PROSE + " We use cookies, said the miller, when we bake for guests." + " The bread is good, and there is always some left."
+    docs = spark.createDataFrame([(1, f"Home | News | Shop | Help\n{PROSE}\n\nAll rights reserved.", 5), (2, letter, 6)], "doc_id long, text string, _row int")
+    assert [tuple(r) for r in drop_low_quality(docs).orderBy("doc_id").collect()] == [(1, PROSE + "\n", 5), (2, letter, 6)]
+
+
 def test_mix_meets_targets(spark):
     # Source a is so small that three passes cap it; null is a source of its own.
     rows = [(i, "w " * n, s) for i, (n, s) in enumerate([(5, "a"), (40, "b"), (60, "b"), (300, "c"), (0, "c"), (95, None)])] + [(9, None, "c")]
@@ -235,3 +244,14 @@ def test_clauses_and_learned_stems(spark):
     assert none == ([], PRIOR)
     scores = match_clauses(new, stems=stems).select(toxicity_score(weights).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scores)
+
+
+def test_composed_grammar_equals_its_parts_side_by_side():
+    parts, moves, rnd = (target_transducer(), negation_transducer(), report_transducer()), compose_grammar(), random.Random(3)
+    for _ in range(300):
+        together = alone = (rnd.randint(0, 1), 0, 0)
+        for kind in rnd.choices(KINDS, k=12):
+            steps = [part[state, kind] for part, state in zip(parts, alone, strict=True)]
+            alone = tuple(state for state, _ in steps)
+            together, event = moves[together, kind]
+            assert (together, event) == (alone, judge_word(kind, *(mark for _, mark in steps)))
