@@ -1,9 +1,10 @@
 """Hourly event counts that stay current while log files arrive.
 
-The stream remembers each event once, with the lowest receive time seen so far.
-A late or re-delivered copy therefore changes nothing, or moves its event to the
-hour in which it was first received.  Every micro-batch passes on only what it
-changed: +1 for the hour an event now belongs to, -1 for the one it leaves.
+What tells events apart is kept of every log line, with the time it was received.
+Each micro-batch compares its lines with those kept before: a late or re-delivered
+copy changes nothing, or moves its event to the hour in which it was first received.
+So a batch passes on only what it changed: +1 for the hour an event now belongs to,
+-1 for the one it leaves.
 
 The changes are added up per hour, app and type and appended under the number of
 their batch.  A batch that is repeated after a stop appends a second attempt with
@@ -13,11 +14,8 @@ the same changes, of which readers take the last, so none is lost or counted twi
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plinth.functions.geo import UNKNOWN_GEO
 from plinth.operators.cleaning import EVENT_IDENTITY, drop_incomplete
@@ -25,47 +23,58 @@ from plinth.streaming.convert import arriving_events
 
 COUNT_KEYS = ["hour", "crystal_id", "type"]
 CHANGES = "hour long, crystal_id string, type string, change long"
+LINES = "crystal_id string, device_id string, time long, type string, geo_id long, st long, batch long, attempt long"
 
 
-def _moved(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new copies of one event change in the hourly counts."""
-    lowest = min(int(batch["st"].min()) for batch in copies)
-    known = state.get[0] if state.exists else None
-    if known is not None and known <= lowest:
-        return
-    state.update((lowest,))
-    changes = [(lowest // 3600, 1)] + ([] if known is None else [(known // 3600, -1)])
-    event = dict(zip(EVENT_IDENTITY, key, strict=True))
-    yield pd.DataFrame({"hour": [hour for hour, _ in changes], "crystal_id": event["crystal_id"],
-                        "type": event["type"], "change": [change for _, change in changes]})
+def event_lines(events: DataFrame) -> DataFrame:
+    """Identity and receive time of raw log lines.
 
-
-def hourly_changes(events: DataFrame) -> DataFrame:
-    """Changes to the number of events per hour since the epoch, app and type.
-
-    ``events`` is a stream of raw log lines.  Incomplete ones are dropped, and a
-    missing geo id is the unknown one, as in the cleaned log.  State is one number
-    per event, spread over all tasks by the event's identity; it is kept for good,
-    because a copy counts once however late it comes.
+    Incomplete lines are dropped, and a missing geo id is the unknown one, as in
+    the cleaned log.
     """
     return (drop_incomplete(events)
             .withColumn("geo_id", F.coalesce("geo_id", F.lit(UNKNOWN_GEO).cast("long")))
-            .select(*EVENT_IDENTITY, "st").groupBy(*EVENT_IDENTITY)
-            .applyInPandasWithState(_moved, CHANGES, "st long", "append", GroupStateTimeout.NoTimeout))
+            .select(*EVENT_IDENTITY, "st"))
+
+
+def hourly_changes(lines: DataFrame, batch: int) -> DataFrame:
+    """What ``batch`` changes in the number of events per hour since the epoch, app and type.
+
+    ``lines`` holds the event lines of this batch and of all before it.
+    """
+    now = F.col("batch") == batch
+    moved = (lines.groupBy(*EVENT_IDENTITY)
+             .agg(F.min(F.when(now, F.col("st"))).alias("lowest"), F.min(F.when(~now, F.col("st"))).alias("known"))
+             .where("lowest < known OR (lowest IS NOT NULL AND known IS NULL)"))
+    steps = F.array(F.struct(F.col("lowest").alias("st"), F.lit(1).cast("long").alias("change")),
+                    F.struct(F.col("known").alias("st"), F.lit(-1).cast("long").alias("change")))
+    return (moved.select("crystal_id", "type", F.inline(steps)).where("st IS NOT NULL")
+            .withColumn("hour", F.expr("st div 3600 - if(st % 3600 < 0, 1, 0)"))
+            .groupBy(*COUNT_KEYS).agg(F.sum("change").alias("change")).where("change != 0"))
 
 
 def count_arrived(spark: SparkSession, src: str, dst: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Count the hourly JSON log files under ``src`` not yet processed, then stop.
 
-    ``dst`` and ``checkpoint`` belong together and to this stream alone.
+    ``dst`` and ``checkpoint`` belong together and to this stream alone.  Event lines
+    are kept for good, in the folder ``lines`` of the checkpoint, because a copy counts
+    once however late it comes.  Every batch reads them, so few large batches are faster.
     """
-    def add(changes: DataFrame, batch: int) -> None:
-        (changes.groupBy(*COUNT_KEYS).agg(F.sum("change").alias("change")).where("change != 0")
-         .withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(time.time_ns())})
-         .write.mode("append").partitionBy("batch", "attempt").parquet(dst))
+    kept = f"{checkpoint.rstrip('/')}/lines"
+
+    def add(events: DataFrame, batch: int) -> None:
+        attempt = time.time_ns()
+
+        def append(rows: DataFrame, path: str) -> None:
+            (rows.withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt)})
+             .write.mode("append").partitionBy("batch", "attempt").parquet(path))
+
+        append(event_lines(events), kept)
+        lines = spark.read.schema(LINES).parquet(kept).where((F.col("batch") < batch) | (F.col("attempt") == attempt))
+        append(hourly_changes(lines, batch), dst)
 
-    query = (hourly_changes(arriving_events(spark, src, max_files_per_trigger))
+    query = (arriving_events(spark, src, max_files_per_trigger)
              .writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

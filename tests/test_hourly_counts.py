@@ -3,7 +3,7 @@
 import json
 import os
 
-from plinth.streaming.hourly import count_arrived, read_hourly_counts
+from plinth.streaming.hourly import LINES, count_arrived, hourly_changes, read_hourly_counts
 
 HOUR = 1_772_323_200 // 3600 * 3600
 
@@ -46,3 +46,13 @@ def test_repeated_batch_counts_once(spark, tmp_path):
                                "hour long, crystal_id string, type string, change long, batch long, attempt long")
          .write.mode("append").partitionBy("batch", "attempt").parquet(dst))
     assert counts(spark, dst) == {(0, "a", "open"): 3}
+
+
+def test_changes_of_a_batch_need_no_python_per_event(spark):
+    # Made-up lines: device x moves back an hour, y is only repeated, z is new and from before 1970.
+    lines = spark.createDataFrame(
+        [("a", "x", 5, "open", 1, 7200, 0, 1), ("a", "x", 5, "open", 1, 3600, 1, 2), ("a", "x", 5, "open", 1, 9000, 1, 2),
+         ("a", "y", 5, "open", 1, 7200, 0, 1), ("a", "y", 5, "open", 1, 7300, 1, 2), ("a", "z", 5, "open", 1, -1, 1, 2)], LINES)
+    changes = hourly_changes(lines, 1)
+    assert {(r.hour, r.change) for r in changes.collect()} == {(1, 1), (2, -1), (-1, 1)}
+    assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
