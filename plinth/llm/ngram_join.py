@@ -49,6 +49,8 @@ LONG_TEXT = 2048
 WIDE_SKETCH_WORDS = 512
 # A task hands on fragments of about so many n-grams at once.
 HELD_NGRAMS = 1 << 18
+# So many earlier families of a text are remembered to tell whether a pair has been met.
+EARLIER_FAMILIES = 32
 
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -178,6 +180,10 @@ def _apart(a: str = "sa", b: str = "sb") -> Column:
     return F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
 
 
+def _distance() -> Column:
+    return (_apart() / (F.col("na") + F.col("nb"))).alias("distance")
+
+
 def _near(apart: Column, percent: int) -> Column:
     return apart * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)
 
@@ -201,6 +207,24 @@ def _narrowed(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
             .filter(F.coalesce(_near(_apart("wa", "wb"), percent), F.lit(True))).select(*pairs.columns))
 
 
+def _pairs_across(texts: DataFrame, family: list[str], percent: int) -> DataFrame:
+    """The pairs of texts from different components that share a family and may link.
+
+    Two texts often share dozens of families.  Their pair comes from the first of
+    them only; it can come again where a text is in over EARLIER_FAMILIES families.
+    """
+    in_order = Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_FAMILIES, -1)
+    texts = texts.withColumn("key", F.xxhash64(*family)).withColumn("earlier", F.collect_list("key").over(in_order))
+
+    def side(x: str) -> DataFrame:
+        return texts.select(*family, *(F.col(name).alias(short + x) for name, short in (
+            ("node", ""), ("component", "c"), ("id", "i"), ("size", "n"), ("sketch", "s"), ("earlier", "e"))))
+
+    return (side("a").join(side("b"), family)
+            .filter((F.col("ca") < F.col("cb")) & _may_link(percent) & ~F.arrays_overlap("ea", "eb"))
+            .select("ca", "cb", _distance(), "a", "b", "na", "nb", "ia", "ib"))
+
+
 def _verified(docs: DataFrame, ident: str, text: str, pairs: DataFrame, cut: Callable, percent: int) -> DataFrame:
     """The pairs (a, b, na, nb, ia, ib) that reach the threshold."""
     ids = pairs.select(F.explode(F.array("ia", "ib")).alias("id"))
@@ -278,23 +302,16 @@ def near_duplicate_groups(docs: DataFrame, ident: str = "doc_id", text: str = "t
                 .withColumn("high", F.max("component").over(by_family))
                 .filter("low != high").select(*family, "node", "component"))
 
-    def side(x: str) -> list[Column]:
-        return [F.col("node").alias(x), F.col("component").alias(f"c{x}"), F.col("id").alias(f"i{x}"),
-                F.col("size").alias(f"n{x}"), F.col("sketch").alias(f"s{x}")]
-
-    distance = (_apart() / (F.col("na") + F.col("nb"))).alias("distance")
     texts = still_open()
     drawn = F.min_by(F.struct("node", "component"), F.xxhash64("node")).alias("centre")
     found = (texts.join(texts.groupBy(*family).agg(drawn), family).filter("component != centre.component")
              .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
              .join(one, "a").join(two, "b").filter(_may_link(percent))
-             .groupBy("b").agg(F.min(F.struct(distance, *wanted)).alias("pair")).select("pair.*").select(*wanted))
+             .groupBy("b").agg(F.min(F.struct(_distance(), *wanted)).alias("pair")).select("pair.*").select(*wanted))
     found = _narrowed(found, facts, percent).checkpoint()
     labels = merge_components(labels, _verified(docs, ident, text, found, cut, percent))
 
-    texts = still_open().join(facts.drop("wide"), "node")
-    rest = (texts.select(*family, *side("a")).join(texts.select(*family, *side("b")), family).filter((F.col("ca") < F.col("cb")) & _may_link(percent))
-            .select("ca", "cb", distance, *wanted).distinct()
+    rest = (_pairs_across(still_open().join(facts.drop("wide"), "node"), family, percent).distinct()
             .join(stars.select("a", "b"), ["a", "b"], "left_anti")
             .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     rest = _narrowed(rest, facts, percent).checkpoint()

@@ -8,7 +8,7 @@ import pytest
 from plinth.llm.decontaminate import contamination, remove_contaminated
 from plinth.llm.graph import connected_components, merge_components
 from plinth.llm.mixing import fair_queue, mixed_corpus
-from plinth.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
+from plinth.llm.ngram_join import EARLIER_FAMILIES, _pairs_across, drop_near_duplicates, near_duplicate_groups
 
 DOCS = "doc_id long, text string, node long, size string"
 
@@ -71,6 +71,14 @@ def test_near_copy_without_id(spark):
     assert [r.component_id for r in near_duplicate_groups(docs).collect()] == [1, 1, 1]
 
 
+def test_pair_comes_once_for_all_families_that_it_shares(spark):
+    members = {f: (1, 2, 3) if f % 2 else (1, 2) for f in range(EARLIER_FAMILIES)} | {-1: (3, 4), -2: (4, 5)}
+    rows = [(f, n, n, n, 100, [7] * 32) for f, nodes in members.items() for n in nodes]
+    texts = spark.createDataFrame(rows, "family long, node long, component long, id long, size long, sketch array<long>")
+    pairs = _pairs_across(texts, ["family"], 80).select("a", "b").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (1, 3), (2, 3), (3, 4), (4, 5)]
+
+
 def test_repeated_rows_are_kept_and_mixed_once(spark):
     rows = [(1, "a b c d e f g h", "x"), (2, "i j k l m n", "x"), (3, None, "y"), (None, "o p q r s t", "y")]
     docs = spark.createDataFrame(rows * 3, "doc_id long, text string, source string")
