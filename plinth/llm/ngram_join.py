@@ -60,6 +60,16 @@ def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield shingle_set(words[bounds[i]:bounds[i + 1]], n)
 
 
+def _all_sets(column: pa.Array, n: int) -> np.ndarray:
+    """The sets of all texts one after another, held in memory only once."""
+    # A word and its separator take two bytes at least; memory that stays unused is never taken.
+    out, used = np.empty(column.nbytes // 2 + len(column), np.uint64), 0
+    for grams in _sets(column, n):
+        out[used:used + len(grams)] = grams
+        used += len(grams)
+    return out[:used]
+
+
 def _node(grams: np.ndarray) -> int | None:
     """Identity of a set: a hash of its sorted members."""
     if not len(grams):
@@ -103,9 +113,10 @@ def frequent_ngrams(docs: DataFrame, text: str, n: int, most: int = FREQUENT_NGR
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), n)])
+            grams = _all_sets(batch.column(0), n)
             grams.sort()
-            grams, more = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+            grams = grams[1:][grams[1:] == grams[:-1]]  # lets go of all others before the next copy is made
+            grams, more = np.unique(grams, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(more.astype(np.int64) + 1)], ["gram", "texts"])
 
     top = (docs.select(F.col(text)).mapInArrow(count, "gram long, texts long")

@@ -1,6 +1,6 @@
 """Words, word hashes and n-gram hashes of Arrow text batches, computed by numpy.
 
-A batch is worked through in slices of a few megabytes, so memory follows the
+A batch is worked through in slices of half a megabyte, so memory follows the
 longest single text, not the batch.  ASCII letters are lower-cased; separators
 are single bytes, so UTF-8 text never needs decoding.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)

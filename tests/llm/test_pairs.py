@@ -2,13 +2,15 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from plinth.llm.decontaminate import contamination, remove_contaminated
 from plinth.llm.graph import connected_components, merge_components
 from plinth.llm.mixing import fair_queue, mixed_corpus
-from plinth.llm.ngram_join import EARLIER_FAMILIES, _pairs_across, drop_near_duplicates, near_duplicate_groups
+from plinth.llm.ngram_join import EARLIER_FAMILIES, _pairs_across, _sets, drop_near_duplicates, near_duplicate_groups
 
 DOCS = "doc_id long, text string, node long, size string"
 
@@ -71,6 +73,15 @@ def test_near_copy_without_id(spark):
     assert [r.component_id for r in near_duplicate_groups(docs).collect()] == [1, 1, 1]
 
 
+def test_memory_for_shingles_does_not_follow_the_batch():
+    column = pa.array([" ".join(f"w{i * k % 9973}" for k in range(20000)) for i in range(1, 41)])
+    tracemalloc.start()
+    sizes = [len(grams) for grams in _sets(column, 5)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sizes) == 40 and peak < 32 << 20
+
+
 def test_pair_comes_once_for_all_families_that_it_shares(spark):
     members = {f: (1, 2, 3) if f % 2 else (1, 2) for f in range(EARLIER_FAMILIES)} | {-1: (3, 4), -2: (4, 5)}
     rows = [(f, n, n, n, 100, [7] * 32) for f, nodes in members.items() for n in nodes]
